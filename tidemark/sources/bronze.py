@@ -94,9 +94,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     VARIANT. Bodies that are empty, cut off or not arrays give no rows;
     array elements that are not objects are skipped.
     """
-    parsed = pages.withColumn(
-        "_items", F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
-    ).drop("body")
+    parsed = pages.withColumn("_items", body_items(F.col("body"))).drop("body")
     exploded = parsed.select(
         *[c for c in parsed.columns if c != "_items"],
         F.posexplode("_items").alias("position", "rec"),
@@ -105,7 +103,18 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 
 def _is_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    """True when a VARIANT holds a JSON object (an empty-struct cast succeeds only for objects)."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+
+
+def body_items(body: Column) -> Column:
+    """The elements of a JSON array body as ``array<variant>``; NULL when the body is not an array."""
+    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+
+
+def object_count(items: Column) -> Column:
+    """How many elements of an ``array<variant>`` are JSON objects."""
+    return F.size(F.filter(items, _is_object))
 
 
 def field_value(rec: Column, field: str) -> Column:
