@@ -165,6 +165,33 @@ def _merged_row(ct: Column) -> list[Column]:
     ]
 
 
+def key_changes(rows: DataFrame, snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFrame:
+    """Key-level change log of one merge: each key's change and its values after it.
+
+    ``rows`` is :func:`aligned_rows` of the same inputs. Unchanged keys are
+    left out; still_deleted keys are kept (with their stored values).
+    """
+    merged = rows.where(F.col("change_type") != UNCHANGED).select(
+        "change_type", "_run_id", *_merged_row(F.col("change_type"))
+    )
+    keyed = merged.groupBy("feed_id", "id").agg(
+        F.first("change_type").alias("change_type"),
+        F.first("_run_id").alias("run_id"),
+        F.min(F.struct(*VALUE_COLUMNS, "updated_at", "deleted_at")).alias("_v"),
+    )
+    keyed = keyed.select(
+        "feed_id", "id", "run_id", "change_type", *[F.col(f"_v.{c}").alias(c) for c in VALUE_COLUMNS],
+        F.col("_v.updated_at").alias("changed_at"), F.col("_v.deleted_at").isNotNull().alias("is_deleted"),
+    )
+    inserts = insert_rows(snapshot, state, runs).join(
+        runs.select("feed_id", "run_id"), "feed_id"
+    ).select(
+        "feed_id", "id", "run_id", F.lit(INSERT).alias("change_type"), *VALUE_COLUMNS,
+        F.col("created_at").alias("changed_at"), F.lit(False).alias("is_deleted"),
+    )
+    return keyed.unionByName(inserts)
+
+
 def insert_rows(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFrame:
     """New keys as state rows, created and updated at the run time."""
     return new_keys(snapshot, state, runs).select(
@@ -186,10 +213,10 @@ def changed_rows(snapshot: DataFrame, state: DataFrame, runs: DataFrame, change_
 def merge(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFrame:
     """The next state: every state row, changed as its key requires, plus new keys.
 
-    Ids of touched feeds are written lower-cased; untouched rows pass through.
+    Ids are written lower-cased; rows of feeds without a run pass through otherwise unchanged.
     """
     rows = aligned_rows(snapshot, state, runs).select(*_merged_row(F.col("change_type")))
-    untouched = _untouched_state(state, runs).select(*STATE_COLUMNS)
+    untouched = _untouched_state(state, runs).withColumn("id", F.lower("id")).select(*STATE_COLUMNS)
     return rows.unionByName(insert_rows(snapshot, state, runs)).unionByName(untouched)
 
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,7 +88,7 @@ def land_pages(pages: DataFrame, path: str) -> None:
     """
     rows = pages.select(*RAW_SCHEMA.fieldNames())
     spark = pages.sparkSession
-    if _exists(spark, path):
+    if path_exists(spark, path):
         landed = read_partitioned(spark, path, RAW_SCHEMA, ["feed_id", "run_id", "page"])
         rows = rows.join(landed.select("feed_id", "run_id", "page"), ["feed_id", "run_id", "page"], "left_anti")
     encoded = rows.select("*", *[partition_value(F.col(c)).alias(f"p_{c}") for c in ("feed_id", "run_id", "page")])
@@ -108,14 +107,18 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 # Append-only manifests ------------------------------------------------------
 
 
-def append_manifest(rows: DataFrame, path: str, keys: list[str]) -> int:
+def append_manifest(rows: DataFrame, path: str, keys: list[str], check: bool = True) -> int | None:
     """Append rows whose ``keys`` are not yet in the manifest; earlier rows are never rewritten.
 
-    Returns how many rows were appended.
+    Returns how many rows were appended. With ``check=False`` the caller
+    guarantees the keys are new and the rows are appended as they are.
     """
     spark = rows.sparkSession
+    if not check:
+        rows.coalesce(1).write.mode("append").parquet(path)
+        return None
     new = rows
-    if _exists(spark, path):
+    if path_exists(spark, path):
         have = spark.read.schema(rows.schema).parquet(path).select(*keys)
         new = rows.join(have, keys, "left_anti")
     new = new.cache()
@@ -129,7 +132,7 @@ def append_manifest(rows: DataFrame, path: str, keys: list[str]) -> int:
 
 
 def read_manifest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -177,6 +180,7 @@ class VersionedStore:
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as the next version (or the given one), then publish it."""
         v = (self.current_version() or 0) + 1 if version is None else version
+        known = version is not None
         path = self._version_path(v)
         counted = Observation(f"rows_v{v}")
         rows_df = df.select(*self.schema.fieldNames()).observe(counted, F.count(F.lit(1)).alias("rows"))
@@ -184,7 +188,7 @@ class VersionedStore:
         rows = counted.get["rows"]
         published = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame([(v, path, rows, published)], VERSION_SCHEMA)
-        append_manifest(entry, self.manifest_path, ["version"])
+        append_manifest(entry, self.manifest_path, ["version"], check=not known)
         return v
 
 
@@ -196,10 +200,9 @@ def write_aggregate(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet folder exists (reading its footer schema is cheap)."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
