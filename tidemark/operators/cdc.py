@@ -23,11 +23,10 @@ State ids are compared lower-cased; rows with a NULL id never match and pass
 through unchanged. A key stored twice is tombstoned if any copy is, and counts
 as changed only if every copy differs from the snapshot.
 
-The plan is one left join of state rows to the snapshot (state is the
-streamed side, so adaptive execution can split a skewed partition) plus one
-anti join for new keys. Both are partitioned by ``(feed_id, key)``; the key
-level flags are windows over that same partitioning, so no further shuffle
-happens.
+The plan stacks snapshot rows and state rows and evaluates one window per
+``(feed_id, key)``: each side is shuffled once, by key, and the snapshot is
+computed once. Key-level results group on that same partitioning, so no
+further shuffle happens.
 """
 
 from __future__ import annotations
@@ -54,20 +53,25 @@ def _snapshot_side(snapshot: DataFrame) -> DataFrame:
     return snapshot.select(
         "feed_id",
         F.col("id").alias("_key"),
-        F.col("run_id").alias("_b_run_id"),
-        F.col("run_ts").alias("_b_run_ts"),
-        *[F.col(c).alias(f"_b_{c}") for c in VALUE_COLUMNS],
-        F.lit(True).alias("_in_snapshot"),
+        F.col("run_id").alias("_run_id"),
+        F.col("run_ts").alias("_run_ts"),
+        F.struct(*[F.col(c) for c in VALUE_COLUMNS]).alias("_b"),
+        F.lit(True).alias("_is_b"),
     )
 
 
 def _state_side(state: DataFrame, runs: DataFrame) -> DataFrame:
-    """State rows with a key, of feeds that have a run to apply, carrying that run."""
+    """State rows with a key, of feeds that have a run to apply, carrying that run.
+
+    ``runs`` holds one row per feed; Spark broadcasts it when its measured
+    size is small and shuffles it otherwise.
+    """
     applied = runs.select("feed_id", F.col("run_id").alias("_run_id"), F.col("run_ts").alias("_run_ts"))
     return (
         state.where(F.col("id").isNotNull())
         .join(applied, "feed_id")
         .withColumn("_key", F.lower("id"))
+        .withColumn("_is_b", F.lit(False))
     )
 
 
@@ -78,30 +82,44 @@ def _untouched_state(state: DataFrame, runs: DataFrame) -> DataFrame:
     return other_feeds.unionByName(state.where(F.col("id").isNull()))
 
 
-def aligned_rows(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFrame:
-    """State rows of feeds with a run, each with its key's snapshot values and change type.
+def classified(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFrame:
+    """Snapshot rows and state rows of every key, side by side, with the key's change.
 
-    Adds ``_key``, ``_run_id``, ``_run_ts``, ``_in_snapshot``, ``_b_<col>``,
-    ``changed_columns`` (for this copy), ``state_deleted``, ``key_changed``
-    and ``change_type``.
+    Both sides are stacked and one window per ``(feed_id, key)`` gives every
+    row its key's snapshot values (``_b``), whether the key has state rows,
+    whether any copy is tombstoned and whether every copy differs. Each side
+    is shuffled once and the snapshot is evaluated once.
+
+    State rows (``_is_b`` false) carry ``change_type`` of their key; snapshot
+    rows carry 'insert' when the key has no state row and NULL otherwise.
     """
-    b = _snapshot_side(snapshot).drop("_b_run_id", "_b_run_ts")
+    b = _snapshot_side(snapshot)
     s = _state_side(state, runs)
-    rows = s.join(b, JOIN_KEYS, "left").withColumn(
-        "_in_snapshot", F.coalesce(F.col("_in_snapshot"), F.lit(False))
-    )
+    rows = b.unionByName(s, allowMissingColumns=True)
+    key = Window.partitionBy(*JOIN_KEYS)
+    snap = F.max("_b").over(key)
+    rows = rows.withColumn("_snap", snap).withColumn("_has_state", F.max(~F.col("_is_b")).over(key))
+    in_snapshot = F.col("_snap").isNotNull()
     rows = rows.withColumn(
         "changed_columns",
         F.when(
-            F.col("_in_snapshot"),
-            changed_columns((F.col(f"_b_{c}"), F.col(c)) for c in VALUE_COLUMNS),
+            ~F.col("_is_b") & in_snapshot,
+            changed_columns((F.col(f"_snap.{c}"), F.col(c)) for c in VALUE_COLUMNS),
         ),
     )
-    key = Window.partitionBy(*JOIN_KEYS)
-    rows = rows.withColumn("state_deleted", F.max(F.col("deleted_at").isNotNull()).over(key)).withColumn(
-        "key_changed", F.min("changed_columns").over(key) > 0
-    )
-    return rows.withColumn("change_type", _change_type(F.col("_in_snapshot"), F.col("state_deleted"), F.col("key_changed")))
+    rows = rows.withColumn(
+        "state_deleted", F.max(F.when(~F.col("_is_b"), F.col("deleted_at").isNotNull())).over(key)
+    ).withColumn("key_changed", F.min("changed_columns").over(key) > 0)
+    state_change = _change_type(in_snapshot, F.col("state_deleted"), F.col("key_changed"))
+    return rows.withColumn(
+        "change_type",
+        F.when(~F.col("_is_b"), state_change).when(~F.col("_has_state"), F.lit(INSERT)),
+    ).withColumn("_in_snapshot", in_snapshot)
+
+
+def aligned_rows(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFrame:
+    """State rows of feeds with a run, each with its key's snapshot values and change type."""
+    return classified(snapshot, state, runs).where(~F.col("_is_b"))
 
 
 def _change_type(in_snapshot: Column, deleted: Column, changed: Column) -> Column:
@@ -114,110 +132,103 @@ def _change_type(in_snapshot: Column, deleted: Column, changed: Column) -> Colum
     )
 
 
-def new_keys(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFrame:
-    """Snapshot rows whose key the feed's state does not hold (lower-cased ids compared)."""
-    b = _snapshot_side(snapshot)
-    state_keys = state.where(F.col("id").isNotNull()).select("feed_id", F.lower("id").alias("_key"))
-    return b.join(state_keys, JOIN_KEYS, "left_anti")
-
-
 def diff(snapshot: DataFrame, state: DataFrame, runs: DataFrame, keep_unchanged: bool = False) -> DataFrame:
     """The change set: one row per key needing attention.
 
     Columns: ``feed_id, id, change_type, run_id, run_ts``, the fifteen snapshot
     values (NULL when the key is absent from the snapshot) and
-    ``state_deleted``. Unchanged keys are left out unless ``keep_unchanged``.
+    ``state_deleted`` (NULL for new keys). Unchanged keys are left out unless
+    ``keep_unchanged``. The grouping reuses the window's partitioning.
     """
-    rows = aligned_rows(snapshot, state, runs)
+    rows = classified(snapshot, state, runs).where(F.col("change_type").isNotNull())
     keyed = rows.groupBy(*JOIN_KEYS).agg(
         F.first("change_type").alias("change_type"),
         F.first("_run_id").alias("run_id"),
         F.first("_run_ts").alias("run_ts"),
         F.first("state_deleted").alias("state_deleted"),
-        *[F.first(f"_b_{c}").alias(c) for c in VALUE_COLUMNS],
+        F.first("_snap").alias("_snap"),
     )
     if not keep_unchanged:
         keyed = keyed.where(F.col("change_type") != UNCHANGED)
-    inserts = new_keys(snapshot, state, runs).select(
-        *JOIN_KEYS,
-        F.lit(INSERT).alias("change_type"),
-        F.col("_b_run_id").alias("run_id"),
-        F.col("_b_run_ts").alias("run_ts"),
-        F.lit(None).cast("boolean").alias("state_deleted"),
-        *[F.col(f"_b_{c}").alias(c) for c in VALUE_COLUMNS],
+    return keyed.select(
+        "feed_id",
+        F.col("_key").alias("id"),
+        "change_type",
+        "run_id",
+        "run_ts",
+        F.when(F.col("change_type") != INSERT, F.col("state_deleted")).alias("state_deleted"),
+        *[F.col(f"_snap.{c}").alias(c) for c in VALUE_COLUMNS],
     )
-    return keyed.unionByName(inserts).withColumnRenamed("_key", "id")
 
 
-def _merged_row(ct: Column) -> list[Column]:
-    """Next-state columns of one aligned state row."""
-    takes_snapshot = ct.isin(UPDATE, REINSTATE)
+def _next_row(ct: Column) -> list[Column]:
+    """Next-state columns of one classified row (a state row, or a snapshot row of a new key)."""
+    is_b = F.col("_is_b")
+    takes_snapshot = is_b | ct.isin(UPDATE, REINSTATE)
     ts = F.col("_run_ts")
-    values = [F.when(takes_snapshot, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS]
+    values = [F.when(takes_snapshot, F.col(f"_snap.{c}")).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS]
     touched = ct.isin(UPDATE, REINSTATE, DELETE)
     return [
         F.col("_key").alias("id"),
         F.col("feed_id"),
         *values,
-        F.col("created_at"),
-        F.when(touched, ts).otherwise(F.col("updated_at")).alias("updated_at"),
-        F.when(ct == DELETE, ts).when(ct == REINSTATE, F.lit(None)).otherwise(F.col("deleted_at")).alias("deleted_at"),
+        F.when(is_b, ts).otherwise(F.col("created_at")).alias("created_at"),
+        F.when(is_b | touched, ts).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(is_b | (ct == REINSTATE), F.lit(None).cast("timestamp_ntz"))
+        .when(ct == DELETE, ts)
+        .otherwise(F.col("deleted_at"))
+        .alias("deleted_at"),
     ]
 
 
-def key_changes(rows: DataFrame, snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFrame:
-    """Key-level change log of one merge: each key's change and its values after it.
-
-    ``rows`` is :func:`aligned_rows` of the same inputs. Unchanged keys are
-    left out; still_deleted keys are kept (with their stored values).
-    """
-    merged = rows.where(F.col("change_type") != UNCHANGED).select(
-        "change_type", "_run_id", *_merged_row(F.col("change_type"))
-    )
-    keyed = merged.groupBy("feed_id", "id").agg(
-        F.first("change_type").alias("change_type"),
-        F.first("_run_id").alias("run_id"),
-        F.min(F.struct(*VALUE_COLUMNS, "updated_at", "deleted_at")).alias("_v"),
-    )
-    keyed = keyed.select(
-        "feed_id", "id", "run_id", "change_type", *[F.col(f"_v.{c}").alias(c) for c in VALUE_COLUMNS],
-        F.col("_v.updated_at").alias("changed_at"), F.col("_v.deleted_at").isNotNull().alias("is_deleted"),
-    )
-    inserts = insert_rows(snapshot, state, runs).join(
-        runs.select("feed_id", "run_id"), "feed_id"
-    ).select(
-        "feed_id", "id", "run_id", F.lit(INSERT).alias("change_type"), *VALUE_COLUMNS,
-        F.col("created_at").alias("changed_at"), F.lit(False).alias("is_deleted"),
-    )
-    return keyed.unionByName(inserts)
-
-
 def insert_rows(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFrame:
     """New keys as state rows, created and updated at the run time."""
-    return new_keys(snapshot, state, runs).select(
-        F.col("_key").alias("id"),
-        "feed_id",
-        *[F.col(f"_b_{c}").alias(c) for c in VALUE_COLUMNS],
-        F.col("_b_run_ts").alias("created_at"),
-        F.col("_b_run_ts").alias("updated_at"),
-        F.lit(None).cast("timestamp_ntz").alias("deleted_at"),
-    )
+    rows = classified(snapshot, state, runs).where(F.col("change_type") == INSERT)
+    return rows.select(*_next_row(F.col("change_type")))
 
 
 def changed_rows(snapshot: DataFrame, state: DataFrame, runs: DataFrame, change_type: str) -> DataFrame:
-    """State rows of one change type, as they read after the change (ids lower-cased)."""
-    rows = aligned_rows(snapshot, state, runs).where(F.col("change_type") == change_type)
-    return rows.select(*_merged_row(F.col("change_type")))
+    """Rows of one change type, as they read after the change (ids lower-cased)."""
+    rows = classified(snapshot, state, runs).where(F.col("change_type") == change_type)
+    return rows.select(*_next_row(F.col("change_type")))
 
 
 def merge(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFrame:
     """The next state: every state row, changed as its key requires, plus new keys.
 
-    Ids are written lower-cased; rows of feeds without a run pass through otherwise unchanged.
+    One projection of the classified rows; snapshot rows of keys already in
+    the state drop out. Ids are written lower-cased; rows of feeds without a
+    run pass through otherwise unchanged.
     """
-    rows = aligned_rows(snapshot, state, runs).select(*_merged_row(F.col("change_type")))
+    rows = classified(snapshot, state, runs).where(F.col("change_type").isNotNull())
     untouched = _untouched_state(state, runs).withColumn("id", F.lower("id")).select(*STATE_COLUMNS)
-    return rows.unionByName(insert_rows(snapshot, state, runs)).unionByName(untouched)
+    return rows.select(*_next_row(F.col("change_type"))).unionByName(untouched)
+
+
+def key_changes(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFrame:
+    """Key-level change log of one merge: each key's change and its values after it.
+
+    Unchanged keys are left out; still_deleted keys are kept with their stored
+    values. ``changed_at`` is the key's ``updated_at`` after the change.
+    """
+    rows = classified(snapshot, state, runs).where(
+        F.col("change_type").isNotNull() & (F.col("change_type") != UNCHANGED)
+    )
+    after = rows.select("change_type", "_run_id", *_next_row(F.col("change_type")))
+    keyed = after.groupBy("feed_id", "id").agg(
+        F.first("change_type").alias("change_type"),
+        F.first("_run_id").alias("run_id"),
+        F.min(F.struct(*VALUE_COLUMNS, "updated_at", "deleted_at")).alias("_v"),
+    )
+    return keyed.select(
+        "feed_id",
+        "id",
+        "run_id",
+        "change_type",
+        *[F.col(f"_v.{c}").alias(c) for c in VALUE_COLUMNS],
+        F.col("_v.updated_at").alias("changed_at"),
+        F.col("_v.deleted_at").isNotNull().alias("is_deleted"),
+    )
 
 
 def update_values(snapshot: DataFrame, state: DataFrame) -> DataFrame:
@@ -226,14 +237,14 @@ def update_values(snapshot: DataFrame, state: DataFrame) -> DataFrame:
     A NULL in the snapshot wins over a stored value. All other columns and all
     other rows are unchanged; no row is added or dropped.
     """
-    b = _snapshot_side(snapshot).drop("_b_run_id", "_b_run_ts")
+    b = _snapshot_side(snapshot).select(*JOIN_KEYS, "_b")
     keyed = state.where(F.col("id").isNotNull()).withColumn("_key", F.lower("id"))
     joined = keyed.join(b, JOIN_KEYS, "left")
-    hit = F.coalesce(F.col("_in_snapshot"), F.lit(False))
+    hit = F.col("_b").isNotNull()
     out = joined.select(
         "id",
         "feed_id",
-        *[F.when(hit, F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
+        *[F.when(hit, F.col(f"_b.{c}")).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
         *STATE_COLUMNS[-3:],
     )
     return out.unionByName(state.where(F.col("id").isNull()).select(*STATE_COLUMNS))

@@ -105,8 +105,7 @@ class Replay:
         for step in range(done + 1, steps + 1):
             step_runs = runs.where(F.col("run_seq") == step).select("feed_id", "run_id", "run_ts")
             snap = snapshots.where(F.col("run_seq") == step)
-            rows = cdc.aligned_rows(snap, current, step_runs)
-            changes = cdc.key_changes(rows, snap, current, step_runs)
+            changes = cdc.key_changes(snap, current, step_runs)
             changes.withColumn("step", F.lit(step)).write.mode("append").parquet(self.changes_path)
             self.states.write(cdc.merge(snap, current, step_runs), version=step)
             append_manifest(

@@ -46,15 +46,25 @@ class FeedData:
         """The last-landed copy of every page."""
         return counted_pages(self.tables.raw_pages)
 
+    def pages_of(self, runs: DataFrame) -> DataFrame:
+        """Counted pages of the given runs, with ``run_ts``.
+
+        Raw pages are narrowed to the runs first (a semi join on the run keys,
+        which are the grouping keys), so only their bodies are shuffled.
+        """
+        keys = runs.select(*RUN_KEYS, "run_ts")
+        wanted = self.tables.raw_pages.join(keys.select(*RUN_KEYS), RUN_KEYS, "left_semi")
+        return counted_pages(wanted).join(keys, RUN_KEYS)
+
     @cached_property
     def published_pages(self) -> DataFrame:
         """Counted pages of published runs, with ``run_ts``."""
-        return self.counted.join(self.published.select(*RUN_KEYS, "run_ts"), RUN_KEYS)
+        return self.pages_of(self.published)
 
     @cached_property
     def latest_pages(self) -> DataFrame:
         """Counted pages of each feed's latest published run, with ``run_ts``."""
-        return self.counted.join(self.latest.select(*RUN_KEYS, "run_ts"), RUN_KEYS)
+        return self.pages_of(self.latest)
 
     @cached_property
     def published_records(self) -> DataFrame:
