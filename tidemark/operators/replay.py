@@ -10,6 +10,7 @@ resumes after the last stored step.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,11 +19,20 @@ from pyspark.sql import types as T
 
 from tidemark.operators import cdc
 from tidemark.operators.snapshot import accept_keys
-from tidemark.schema import STATE_COLUMNS, VALUE_COLUMNS
+from tidemark.schema import STATE_COLUMNS, VALUE_COLUMNS, value_type
 from tidemark.sources.bronze import RUN_KEYS, ordered_runs
 from tidemark.sources.store import VersionedStore, append_manifest, path_exists, read_manifest
 
 
+CHANGE_SCHEMA = T.StructType(
+    [T.StructField("feed_id", T.LongType()), T.StructField("id", T.StringType()),
+     T.StructField("run_id", T.StringType()), T.StructField("change_type", T.StringType())]
+    + [T.StructField(c, value_type(c)) for c in VALUE_COLUMNS]
+    + [T.StructField("changed_at", T.TimestampNTZType()), T.StructField("is_deleted", T.BooleanType()),
+       T.StructField("step", T.IntegerType())]
+)
+
+
 def applied_runs(published: DataFrame, passing: DataFrame | None = None, as_of=None) -> DataFrame:
     """Runs to replay: published, passing the contract, up to ``as_of``; numbered per feed."""
     runs = published
@@ -39,14 +49,25 @@ def run_snapshots(records: DataFrame, runs: DataFrame) -> DataFrame:
     return accept_keys(recs, by=("feed_id", "run_id"), carry=("run_ts", "run_seq"))
 
 
-STEP_SCHEMA = T.StructType(
-    [T.StructField("step", T.IntegerType()), T.StructField("version", T.LongType())]
+APPLIED_SCHEMA = T.StructType(
+    [
+        T.StructField("feed_id", T.LongType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("run_ts", T.TimestampNTZType()),
+        T.StructField("step", T.IntegerType()),
+    ]
 )
 
 
 @dataclass
 class Replay:
-    """A replay folder: state versions, per-step change logs and live counts, and the step log."""
+    """A replay folder: state versions, per-step change logs, and the manifest of applied runs.
+
+    State version ``k`` is the state after step ``k``; version 0 is the
+    starting state. A run is recorded as applied only after its step's state
+    version is published, so a stopped replay resumes at the first step not
+    recorded, and a later call applies only runs that arrived since.
+    """
 
     spark: SparkSession
     root: str
@@ -55,83 +76,79 @@ class Replay:
     def states(self) -> VersionedStore:
         return VersionedStore(self.spark, f"{self.root}/state", ["feed_id"])
 
-    @property
-    def snapshots_path(self) -> str:
-        return f"{self.root}/snapshots"
-
     @property
     def changes_path(self) -> str:
         return f"{self.root}/changes"
 
     @property
-    def runs_path(self) -> str:
-        return f"{self.root}/runs"
+    def applied_path(self) -> str:
+        return f"{self.root}/_applied"
 
-    def runs(self) -> DataFrame:
-        return self.spark.read.parquet(self.runs_path)
+    def applied(self) -> DataFrame:
+        """``(feed_id, run_id, run_ts, step)`` of every applied run."""
+        return read_manifest(self.spark, self.applied_path, APPLIED_SCHEMA)
 
-    @property
-    def steps_path(self) -> str:
-        return f"{self.root}/_steps"
+    def runs(self) -> DataFrame:
+        return self.applied()
 
     def done_steps(self) -> int:
-        log = read_manifest(self.spark, self.steps_path, STEP_SCHEMA)
-        return log.agg(F.max("step")).collect()[0][0] or 0
+        return self.applied().agg(F.max("step")).collect()[0][0] or 0
 
     def changes(self) -> DataFrame:
-        return self.spark.read.parquet(self.changes_path)
+        if not path_exists(self.spark, self.changes_path):
+            return self.spark.createDataFrame([], CHANGE_SCHEMA)
+        return self.spark.read.schema(CHANGE_SCHEMA).parquet(self.changes_path)
 
     def run(self, state: DataFrame, records: DataFrame, runs: DataFrame) -> DataFrame:
-        """Fold every applied run into ``state``; returns the final state as stored.
+        """Fold every run of ``runs`` not yet applied into the stored state; return the final state.
 
-        ``records`` are typed records of published runs; ``runs`` is
-        :func:`applied_runs`. Completed steps found in the folder are skipped.
-        State version ``k`` is the state after step ``k``; version 0 is the
-        starting state.
+        ``records`` are typed records of published runs and ``runs`` is
+        :func:`applied_runs`. Pending runs of a feed are applied in run id
+        order, the k-th pending run of every feed in step ``done + k``.
         """
         spark = self.spark
-        if not path_exists(spark, self.runs_path):
-            runs.write.mode("overwrite").parquet(self.runs_path)
-        runs = self.runs()
-        if not path_exists(spark, self.snapshots_path):
-            snaps = run_snapshots(records, runs)
-            snaps.write.mode("overwrite").partitionBy("run_seq").parquet(self.snapshots_path)
-        snapshots = spark.read.parquet(self.snapshots_path)
-        steps = runs.agg(F.max("run_seq")).collect()[0][0] or 0
         done = self.done_steps()
         if done == 0 and self.states.current_version() is None:
             self.states.write(state, version=0)
+        pending = runs.select(*RUN_KEYS, "run_ts").join(self.applied().select(*RUN_KEYS), RUN_KEYS, "left_anti")
+        batch = f"{self.root}/batches/{uuid.uuid4().hex[:12]}"
+        ordered_runs(pending).write.parquet(f"{batch}/runs")
+        pending = spark.read.parquet(f"{batch}/runs")
+        steps = pending.agg(F.max("run_seq")).collect()[0][0] or 0
         current = self.states.read(done)
-        for step in range(done + 1, steps + 1):
-            step_runs = runs.where(F.col("run_seq") == step).select("feed_id", "run_id", "run_ts")
-            snap = snapshots.where(F.col("run_seq") == step)
+        if steps == 0:
+            return current.withColumn("id", F.lower("id")).select(*STATE_COLUMNS)
+        run_snapshots(records, pending).write.partitionBy("run_seq").parquet(f"{batch}/snapshots")
+        snapshots = spark.read.parquet(f"{batch}/snapshots")
+        for k in range(1, steps + 1):
+            step = done + k
+            step_runs = pending.where(F.col("run_seq") == k).select(*RUN_KEYS, "run_ts")
+            snap = snapshots.where(F.col("run_seq") == k)
             changes = cdc.key_changes(snap, current, step_runs)
-            changes.withColumn("step", F.lit(step)).write.mode("append").parquet(self.changes_path)
+            changes.write.mode("overwrite").parquet(f"{self.changes_path}/step={step}")
             self.states.write(cdc.merge(snap, current, step_runs), version=step)
-            append_manifest(
-                spark.createDataFrame([(step, step)], STEP_SCHEMA), self.steps_path, ["step"], check=False
-            )
+            append_manifest(step_runs.withColumn("step", F.lit(step)), self.applied_path, RUN_KEYS, check=False)
             current = self.states.read(step)
         return current.withColumn("id", F.lower("id")).select(*STATE_COLUMNS)
 
     def live_before(self) -> DataFrame:
         """Live rows of each feed just before each applied run, from the stored versions."""
-        runs = self.runs()
-        steps = runs.agg(F.max("run_seq")).collect()[0][0] or 0
+        applied = self.applied()
+        steps = applied.agg(F.max("step")).collect()[0][0] or 0
         parts = [
             self.states.read(step - 1)
             .where(F.col("deleted_at").isNull())
             .groupBy("feed_id")
             .agg(F.count(F.lit(1)).alias("live_before"))
-            .withColumn("run_seq", F.lit(step))
+            .withColumn("step", F.lit(step))
             for step in range(1, steps + 1)
         ]
         if not parts:
-            return runs.select(*RUN_KEYS, F.lit(0).cast("bigint").alias("live_before"))
+            return applied.select(*RUN_KEYS, F.lit(0).cast("bigint").alias("live_before"))
         live = parts[0]
         for p in parts[1:]:
             live = live.unionByName(p)
-        return runs.join(live, ["feed_id", "run_seq"], "left").select(
+        return applied.join(live, ["feed_id", "step"], "left").select(
             *RUN_KEYS, F.coalesce("live_before", F.lit(0)).cast("bigint").alias("live_before")
         )
 

@@ -53,7 +53,10 @@ def write_partitioned(
     spread: int = 16,
     max_records_per_file: int = 1_000_000,
 ) -> None:
-    """Write ``df`` as Parquet partitioned by encoded copies of ``partition_by``.
+    """Write ``df`` as Parquet partitioned by encoded copies of ``partition_by``, replacing ``path``.
+
+    Callers write only to folders that are not yet published, so replacing a
+    half-written attempt is safe.
 
     Rows are shuffled by the partition values plus a hash bucket of the whole
     row (``spread`` buckets), so one hot value is written by several tasks
@@ -64,7 +67,7 @@ def write_partitioned(
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
     (
         encoded.repartition(*[F.col(p) for p in parts], bucket)
-        .write.mode("errorifexists")
+        .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*parts)
         .parquet(path)
