@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import assert_same_bag, duck_for, duck_rows, spark_rows
-from tidemark.plans import cdc_queries, gold_queries
+from tidemark.plans import bronze_queries, cdc_queries, edit_queries, gold_queries
 from tidemark.plans import reference_sql as R
 
 CASES = [
@@ -15,6 +15,40 @@ CASES = [
     (gold_queries.count_by_category, R.COUNT_BY_CATEGORY_SQL),
     (gold_queries.count_by_country_state_city, R.COUNT_BY_COUNTRY_STATE_CITY_SQL),
     (gold_queries.gold_report, R.GOLD_SQL),
+    (cdc_queries.cdc_merge, R.CDC_MERGE_SQL),
+    (cdc_queries.cdc_insert, R.CDC_INSERT_SQL),
+    (cdc_queries.cdc_update, R.CDC_UPDATE_SQL),
+    (cdc_queries.cdc_soft_delete, R.CDC_SOFT_DELETE_SQL),
+    (cdc_queries.cdc_reinstate, R.CDC_REINSTATE_SQL),
+    (cdc_queries.diff_filter, R.DIFF_FILTER_SQL),
+    (cdc_queries.snapshot_outer_join, R.SNAPSHOT_OUTER_JOIN_SQL),
+    (cdc_queries.no_change_gate, R.NO_CHANGE_GATE_SQL),
+    (cdc_queries.row_count, R.ROW_COUNT_SQL),
+    (cdc_queries.row_changed, R.ROW_CHANGED_SQL),
+    (gold_queries.active_rows, R.ACTIVE_ROWS_SQL),
+    (cdc_queries.update_from_join, R.UPDATE_FROM_JOIN_SQL),
+    (cdc_queries.append_by_name, R.APPEND_BY_NAME_SQL),
+    (cdc_queries.latest_snapshot, R.LATEST_SNAPSHOT_SQL),
+    (bronze_queries.json_scan, R.JSON_SCAN_SQL),
+    (bronze_queries.meta_total, R.META_TOTAL_SQL),
+    (bronze_queries.page_plan, R.PAGE_PLAN_SQL),
+    (bronze_queries.run_id_format, R.RUN_ID_FORMAT_SQL),
+    (bronze_queries.fetch_with_retry, R.FETCH_WITH_RETRY_SQL),
+    (bronze_queries.retry_stats, R.RETRY_STATS_SQL),
+    (bronze_queries.late_pages, R.LATE_PAGES_SQL),
+    (bronze_queries.unpublished_pages, R.UNPUBLISHED_PAGES_SQL),
+    (bronze_queries.page_completeness, R.PAGE_COMPLETENESS_SQL),
+    (bronze_queries.run_commit, R.RUN_COMMIT_SQL),
+    (bronze_queries.key_validation, R.KEY_VALIDATION_SQL),
+    (bronze_queries.duplicate_keys, R.DUPLICATE_KEYS_SQL),
+    (bronze_queries.page_shift_detection, R.PAGE_SHIFT_DETECTION_SQL),
+    (bronze_queries.null_profile, R.NULL_PROFILE_SQL),
+    (bronze_queries.coordinate_checks, R.COORDINATE_CHECKS_SQL),
+    (gold_queries.ordered_report, R.ORDERED_REPORT_SQL),
+    (edit_queries.limit_rows, R.LIMIT_ROWS_SQL),
+    (edit_queries.limit_offset, R.LIMIT_OFFSET_SQL),
+    (edit_queries.delete_by_keys, R.DELETE_BY_KEYS_SQL),
+    (edit_queries.update_by_keys, R.UPDATE_BY_KEYS_SQL),
 ]
 
 
@@ -23,3 +57,23 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, folder, query, sql):
     root = f"{data_dir}/{folder}"
     assert_same_bag(spark_rows(query(spark, root)), duck_rows(duck_for(root), sql))
+
+
+STORE_CASES = [
+    ("partitioned_sink", R.STATE_ROWS_SQL),
+    ("partitioned_scan", R.STATE_ROWS_SQL),
+    ("location_partitioned_sink", R.STATE_ROWS_SQL),
+    ("aggregate_sink", R.GOLD_SQL),
+    ("raw_landing", R.RAW_LANDING_SQL),
+    ("stream_page_parse", R.JSON_SCAN_SQL),
+    ("stream_fetch_monitor", R.HOURLY_ATTEMPTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", STORE_CASES, ids=[n for n, _ in STORE_CASES])
+def test_stores_and_streams_round_trip(spark, data_dir, name, sql):
+    from tidemark.plans import jobs, stream_queries
+
+    query = getattr(jobs, name, None) or getattr(bronze_queries, name, None) or getattr(stream_queries, name)
+    root = f"{data_dir}/odd"
+    assert_same_bag(spark_rows(query(spark, root)), duck_rows(duck_for(root), sql))

@@ -152,3 +152,351 @@ FROM current_values WHERE deleted_at IS NULL GROUP BY state
 UNION ALL
 SELECT 'brewery_type', brewery_type, count(*) FROM current_values WHERE deleted_at IS NULL GROUP BY brewery_type
 """
+
+_V = _VALUES.split(", ")
+
+
+def _pick(cond: str, new: str, old: str) -> str:
+    return ", ".join(f"CASE WHEN {cond} THEN {new}.{c} ELSE {old}.{c} END AS {c}" for c in _V)
+
+
+# The next state of every stored row (ids lower-cased) plus the new keys.
+_MERGE_CTES = f"""
+merged AS (
+    SELECT lower(s.id) AS id, s.feed_id,
+        {_pick("d.change_type IN ('update', 'reinstate')", "d", "s")},
+        s.created_at,
+        CASE WHEN d.change_type IN ('update', 'reinstate', 'delete') THEN l.run_ts ELSE s.updated_at END
+            AS updated_at,
+        CASE WHEN d.change_type = 'delete' THEN l.run_ts WHEN d.change_type = 'reinstate' THEN NULL
+             ELSE s.deleted_at END AS deleted_at,
+        d.change_type
+    FROM current_values s
+    LEFT JOIN diff_all d ON d.feed_id = s.feed_id AND d.id = lower(s.id)
+    LEFT JOIN latest l ON l.feed_id = s.feed_id
+),
+inserted AS (
+    SELECT d.id, d.feed_id, {", ".join("d." + c for c in _V)}, l.run_ts AS created_at, l.run_ts AS updated_at,
+        NULL::TIMESTAMP AS deleted_at, 'insert' AS change_type
+    FROM diff_all d JOIN latest l USING (feed_id) WHERE d.change_type = 'insert'
+)
+"""
+
+_STATE_COLS = f"id, feed_id, {_VALUES}, created_at, updated_at, deleted_at"
+
+CDC_MERGE_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_DIFF_CTES}, {_MERGE_CTES}
+SELECT {_STATE_COLS} FROM merged UNION ALL SELECT {_STATE_COLS} FROM inserted
+"""
+
+CDC_INSERT_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_DIFF_CTES}, {_MERGE_CTES}
+SELECT {_STATE_COLS} FROM inserted
+"""
+
+CDC_UPDATE_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_DIFF_CTES}, {_MERGE_CTES}
+SELECT {_STATE_COLS} FROM merged WHERE change_type = 'update'
+"""
+
+CDC_SOFT_DELETE_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_DIFF_CTES}, {_MERGE_CTES}
+SELECT {_STATE_COLS} FROM merged WHERE change_type = 'delete'
+"""
+
+CDC_REINSTATE_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_DIFF_CTES}, {_MERGE_CTES}
+SELECT {_STATE_COLS} FROM merged WHERE change_type = 'reinstate'
+"""
+
+DIFF_FILTER_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_DIFF_CTES}
+SELECT feed_id, id FROM diff
+"""
+
+SNAPSHOT_OUTER_JOIN_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_DIFF_CTES}
+SELECT feed_id, id, change_type NOT IN ('delete', 'still_deleted') AS in_snapshot,
+    change_type <> 'insert' AS in_state, state_deleted
+FROM diff_all
+"""
+
+NO_CHANGE_GATE_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_DIFF_CTES}
+SELECT l.feed_id, l.run_id, count(d.id) AS changes, count(d.id) > 0 AS changed
+FROM latest l LEFT JOIN diff d ON d.feed_id = l.feed_id AND d.change_type <> 'still_deleted'
+GROUP BY l.feed_id, l.run_id
+"""
+
+ROW_COUNT_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_DIFF_CTES},
+feeds_seen AS (SELECT feed_id FROM current_values UNION SELECT feed_id FROM latest)
+SELECT f.feed_id,
+    (SELECT count(*) FROM current_values s WHERE s.feed_id = f.feed_id) AS state_rows,
+    (SELECT count(*) FROM current_values s WHERE s.feed_id = f.feed_id AND s.deleted_at IS NULL) AS live_rows,
+    (SELECT count(*) FROM diff d WHERE d.feed_id = f.feed_id) AS change_rows
+FROM feeds_seen f
+"""
+
+_DIFF_COUNT = " + ".join(f"(b.{c} IS DISTINCT FROM s.{c})::INT" for c in _V)
+
+ROW_CHANGED_SQL = f"""
+WITH {_SNAPSHOT_CTES}
+SELECT b.feed_id, b.id, min({_DIFF_COUNT})::INT AS changed_columns, min({_DIFF_COUNT}) > 0 AS changed
+FROM snap b JOIN current_values s ON s.feed_id = b.feed_id AND lower(s.id) = b.id
+GROUP BY b.feed_id, b.id
+"""
+
+ACTIVE_ROWS_SQL = f"SELECT {_STATE_COLS} FROM current_values WHERE deleted_at IS NULL"
+
+UPDATE_FROM_JOIN_SQL = f"""
+WITH {_SNAPSHOT_CTES}
+SELECT s.id, s.feed_id, {_pick("b.id IS NOT NULL", "b", "s")}, s.created_at, s.updated_at, s.deleted_at
+FROM current_values s LEFT JOIN snap b ON b.feed_id = s.feed_id AND b.id = lower(s.id)
+"""
+
+APPEND_BY_NAME_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_DIFF_CTES}, {_MERGE_CTES}
+SELECT {_STATE_COLS} FROM current_values UNION ALL SELECT {_STATE_COLS} FROM inserted
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH {_SNAPSHOT_CTES}
+SELECT c.feed_id, c.run_id, c.page, c.body FROM counted c JOIN latest USING (feed_id, run_id)
+"""
+
+JSON_SCAN_SQL = f"""
+WITH {_SNAPSHOT_CTES}
+SELECT feed_id, run_id, page, position, id, {_VALUES} FROM typed
+"""
+
+_META_CTES = """
+meta AS (
+    SELECT feed_id, run_id, arg_max(meta_body, started_at) AS meta_body
+    FROM fetch_runs WHERE meta_body IS NOT NULL GROUP BY feed_id, run_id
+),
+meta_json AS (
+    SELECT feed_id, run_id,
+        CASE WHEN json_valid(meta_body) THEN json(meta_body) END AS j FROM meta
+),
+meta_total AS (
+    SELECT r.feed_id, r.run_id,
+        CASE WHEN json_type(m.j) = 'OBJECT'
+              AND regexp_full_match(trim(json_extract_string(m.j, '$.total')), '-?[0-9]+')
+             THEN trim(json_extract_string(m.j, '$.total'))::BIGINT END AS total
+    FROM (SELECT DISTINCT feed_id, run_id FROM fetch_runs) r LEFT JOIN meta_json m USING (feed_id, run_id)
+)
+"""
+
+META_TOTAL_SQL = f"""
+WITH {_META_CTES}
+SELECT t.feed_id, t.run_id, t.total, ceil(t.total / f.per_page)::INT AS pages,
+    coalesce(t.total > 0, false) AS usable
+FROM meta_total t LEFT JOIN feeds f USING (feed_id)
+"""
+
+PAGE_PLAN_SQL = f"""
+WITH {_META_CTES}
+SELECT t.feed_id, t.run_id, unnest(range(1, ceil(t.total / f.per_page)::INT + 1))::INT AS page
+FROM meta_total t JOIN feeds f USING (feed_id) WHERE t.total > 0
+"""
+
+RUN_ID_FORMAT_SQL = """
+SELECT feed_id, run_id, try_strptime(run_id, '%Y%m%d-%H%M%S') AS run_ts,
+    coalesce(strftime(try_strptime(run_id, '%Y%m%d-%H%M%S'), '%Y%m%d-%H%M%S') = run_id, false) AS valid
+FROM (SELECT DISTINCT feed_id, run_id FROM fetch_runs)
+"""
+
+FETCH_WITH_RETRY_SQL = """
+SELECT feed_id, run_id, page, count(*)::INT AS attempts,
+    coalesce(bool_or(http_status = 200), false) AS succeeded,
+    arg_max(error, requested_at) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS last_error,
+    min(requested_at) AS first_at, max(requested_at) AS last_at
+FROM fetch_attempts GROUP BY feed_id, run_id, page
+"""
+
+RETRY_STATS_SQL = """
+WITH per_page AS (
+    SELECT feed_id, requested_at::DATE AS day, run_id, page, count(*) AS n,
+        count(*) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS failed,
+        bool_or(attempt > 1) AS retried, coalesce(bool_or(http_status = 200), false) AS ok,
+        max(elapsed_ms) AS max_elapsed
+    FROM fetch_attempts GROUP BY ALL
+)
+SELECT feed_id, day, sum(n)::BIGINT AS attempts, sum(failed)::BIGINT AS failures,
+    count(*) FILTER (WHERE retried) AS retried,
+    count(*) FILTER (WHERE failed >= 5 AND NOT ok) AS exhausted,
+    max(max_elapsed)::INT AS max_elapsed_ms
+FROM per_page GROUP BY feed_id, day
+"""
+
+LATE_PAGES_SQL = """
+WITH runs AS (
+    SELECT feed_id, run_id, max(ended_at) AS run_end, min(started_at) AS started FROM (
+        SELECT feed_id, run_id, ended_at, started_at FROM fetch_runs
+        UNION ALL SELECT DISTINCT feed_id, run_id, NULL, NULL FROM raw_pages) GROUP BY ALL
+),
+bounds AS (
+    SELECT r.*, (SELECT min(o.started) FROM runs o WHERE o.feed_id = r.feed_id AND o.run_id > r.run_id)
+        AS next_start FROM runs r
+)
+SELECT p.feed_id, p.run_id, p.page, p.landed_at,
+    date_diff('second', b.run_end, p.landed_at)::BIGINT AS lateness_s
+FROM raw_pages p JOIN bounds b USING (feed_id, run_id)
+WHERE p.landed_at > b.run_end OR p.landed_at > b.next_start
+"""
+
+UNPUBLISHED_PAGES_SQL = """
+SELECT feed_id, run_id, count(DISTINCT page)::INT AS pages, count(*) AS landed_rows
+FROM raw_pages p
+WHERE NOT EXISTS (SELECT 1 FROM fetch_runs r WHERE r.feed_id = p.feed_id AND r.run_id = p.run_id
+                  AND r.ended_at IS NOT NULL)
+GROUP BY feed_id, run_id
+"""
+
+PAGE_COMPLETENESS_SQL = f"""
+WITH {_SNAPSHOT_CTES},
+fe AS (SELECT feed_id, run_id, min(page) FILTER (WHERE body = '') AS first_empty_page FROM counted GROUP BY ALL)
+SELECT p.feed_id, p.run_id, fe.first_empty_page::INT AS first_empty_page,
+    (SELECT count(*) FROM counted c WHERE c.feed_id = p.feed_id AND c.run_id = p.run_id
+        AND (fe.first_empty_page IS NULL OR c.page < fe.first_empty_page))::INT AS kept_pages,
+    CASE WHEN fe.first_empty_page = 1 THEN 'failed' WHEN fe.first_empty_page IS NOT NULL THEN 'truncated'
+         ELSE 'ok' END AS status
+FROM published p LEFT JOIN fe USING (feed_id, run_id)
+"""
+
+RUN_COMMIT_SQL = f"""
+WITH {_SNAPSHOT_CTES},
+objs AS (SELECT feed_id, run_id, count(*) AS records FROM typed GROUP BY ALL),
+pages AS (SELECT feed_id, run_id, count(*) AS pages FROM counted GROUP BY ALL)
+SELECT p.feed_id, p.run_id, p.run_ts, p.committed_at, coalesce(g.pages, 0)::INT AS pages,
+    coalesce(o.records, 0) AS records
+FROM published p LEFT JOIN pages g USING (feed_id, run_id) LEFT JOIN objs o USING (feed_id, run_id)
+"""
+
+_KEY_RE = "'[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}'"
+
+KEY_VALIDATION_SQL = f"""
+WITH {_SNAPSHOT_CTES},
+conflicts AS (
+    SELECT feed_id, run_id, key FROM typed
+    WHERE key IS NOT NULL AND regexp_full_match(key, {_KEY_RE})
+    GROUP BY ALL HAVING count(DISTINCT ({_VALUES})) > 1
+)
+SELECT t.feed_id, t.run_id, t.page, t.position, t.id AS raw_id,
+    CASE WHEN t.id IS NULL THEN 'null' WHEN NOT regexp_full_match(t.key, {_KEY_RE}) THEN 'malformed'
+         ELSE 'conflict' END AS reason
+FROM typed t LEFT JOIN conflicts c USING (feed_id, run_id, key)
+WHERE t.id IS NULL OR NOT regexp_full_match(t.key, {_KEY_RE}) OR c.key IS NOT NULL
+"""
+
+DUPLICATE_KEYS_SQL = f"""
+WITH {_SNAPSHOT_CTES}
+SELECT feed_id, run_id, key AS id, count(*)::INT AS copies,
+    count(DISTINCT ({_VALUES})) = 1 AS identical, list_sort(list(DISTINCT page)) AS pages
+FROM typed WHERE key IS NOT NULL GROUP BY feed_id, run_id, key HAVING count(*) > 1
+"""
+
+PAGE_SHIFT_DETECTION_SQL = f"""
+WITH {_SNAPSHOT_CTES}
+SELECT feed_id, run_id, key AS id, min(page)::INT AS first_page, max(page)::INT AS last_page,
+    max(page) = min(page) + 1 AS adjacent
+FROM typed WHERE key IS NOT NULL GROUP BY feed_id, run_id, key HAVING min(page) <> max(page)
+"""
+
+_FIELDS = ["id", *_V]
+
+NULL_PROFILE_SQL = f"""
+WITH {_SNAPSHOT_CTES},
+flags AS (
+    SELECT feed_id, run_id, unnest([{", ".join(f"'{c}'" for c in _FIELDS)}]) AS column_name,
+        unnest([{", ".join(f"(r -> '$.{c}') IS NULL OR json_type(r -> '$.{c}') = 'NULL'" for c in _FIELDS)}]) AS is_null
+    FROM records WHERE json_type(r) = 'OBJECT'
+),
+cols AS (SELECT p.feed_id, p.run_id, unnest([{", ".join(f"'{c}'" for c in _FIELDS)}]) AS column_name FROM published p)
+SELECT c.feed_id, c.run_id, c.column_name, count(f.is_null) FILTER (WHERE f.is_null) AS nulls,
+    count(f.is_null) FILTER (WHERE NOT f.is_null) AS non_nulls,
+    count(f.is_null) FILTER (WHERE NOT f.is_null) = 0 AS all_null
+FROM cols c LEFT JOIN flags f USING (feed_id, run_id, column_name)
+GROUP BY c.feed_id, c.run_id, c.column_name
+"""
+
+COORDINATE_CHECKS_SQL = """
+SELECT id, feed_id, list_filter([
+    CASE WHEN (latitude IS NULL) <> (longitude IS NULL) THEN 'half_missing' END,
+    CASE WHEN latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180 THEN 'out_of_range' END,
+    CASE WHEN latitude = 0 AND longitude = 0 THEN 'zero_zero' END,
+    CASE WHEN latitude = floor(latitude) AND longitude = floor(longitude) THEN 'whole_numbers' END],
+    lambda x: x IS NOT NULL) AS flags
+FROM current_values
+WHERE (latitude IS NULL) <> (longitude IS NULL)
+   OR latitude < -90 OR latitude > 90 OR longitude < -180 OR longitude > 180
+   OR (latitude = floor(latitude) AND longitude = floor(longitude))
+"""
+
+ORDERED_REPORT_SQL = f"""
+WITH g AS ({GOLD_SQL})
+SELECT dimension, value, total_count,
+    row_number() OVER (PARTITION BY dimension ORDER BY value ASC NULLS LAST)::INT AS rank
+FROM g
+"""
+
+LIMIT_ROWS_SQL = """
+SELECT feed_id, id FROM (
+    SELECT feed_id, id, row_number() OVER (PARTITION BY feed_id ORDER BY id) AS rn
+    FROM (SELECT DISTINCT feed_id, id FROM current_values WHERE deleted_at IS NULL AND id IS NOT NULL))
+WHERE rn <= 2
+"""
+
+LIMIT_OFFSET_SQL = """
+SELECT feed_id, id FROM (
+    SELECT feed_id, id, row_number() OVER (PARTITION BY feed_id ORDER BY id) AS rn
+    FROM (SELECT DISTINCT feed_id, id FROM current_values WHERE id IS NOT NULL))
+WHERE rn BETWEEN 6 AND 7
+"""
+
+_FIRST_TWO = """
+    SELECT feed_id, id FROM (
+        SELECT feed_id, id, row_number() OVER (PARTITION BY feed_id ORDER BY id) AS rn
+        FROM (SELECT DISTINCT feed_id, id FROM current_values WHERE id IS NOT NULL {live}))
+    WHERE rn <= 2
+"""
+
+DELETE_BY_KEYS_SQL = f"""
+SELECT {_STATE_COLS} FROM current_values s
+WHERE NOT EXISTS (SELECT 1 FROM ({_FIRST_TWO.format(live="")}) k WHERE k.feed_id = s.feed_id AND k.id = s.id)
+"""
+
+UPDATE_BY_KEYS_SQL = f"""
+WITH k AS ({_FIRST_TWO.format(live="AND deleted_at IS NULL")})
+SELECT s.id, s.feed_id,
+    CASE WHEN k.id IS NOT NULL THEN 'TEST_UPDATED_' || s.name ELSE s.name END AS name,
+    s.brewery_type, s.address_1, s.address_2, s.address_3, s.city, s.state_province, s.postal_code, s.country,
+    s.longitude, s.latitude, s.phone, s.website_url,
+    CASE WHEN k.id IS NOT NULL THEN 'TEST_STATE_' || s.state ELSE s.state END AS state,
+    s.street, s.created_at, s.updated_at, s.deleted_at
+FROM current_values s LEFT JOIN k ON k.feed_id = s.feed_id AND k.id = s.id
+"""
+
+# The stored state as it is: what a partitioned store must read back.
+STATE_ROWS_SQL = f"SELECT {_STATE_COLS} FROM current_values"
+
+RAW_LANDING_SQL = f"""
+WITH {_SNAPSHOT_CTES}
+SELECT feed_id, run_id, page, landed_at, body FROM counted
+"""
+
+HOURLY_ATTEMPTS_SQL = """
+SELECT feed_id, date_trunc('hour', requested_at) AS window_start, count(*) AS attempts,
+    count(*) FILTER (WHERE http_status IS NULL OR http_status <> 200) AS failures
+FROM fetch_attempts GROUP BY ALL
+"""
+
+# Exact quantiles by nearest rank; the estimate must be within 1% of ranks of these.
+LATENCY_QUANTILES_SQL = """
+SELECT feed_id,
+    quantile_disc(elapsed_ms, 0.5)::INT AS p50,
+    quantile_disc(elapsed_ms, 0.95)::INT AS p95,
+    quantile_disc(elapsed_ms, 0.99)::INT AS p99
+FROM fetch_attempts WHERE http_status = 200 AND elapsed_ms IS NOT NULL GROUP BY feed_id
+"""
