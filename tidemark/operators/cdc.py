@@ -193,25 +193,28 @@ def changed_rows(snapshot: DataFrame, state: DataFrame, runs: DataFrame, change_
     return rows.select(*_next_row(F.col("change_type")))
 
 
-def merge(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFrame:
+def merge(snapshot: DataFrame, state: DataFrame, runs: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """The next state: every state row, changed as its key requires, plus new keys.
 
-    One projection of the classified rows; snapshot rows of keys already in
-    the state drop out. Ids are written lower-cased; rows of feeds without a
-    run pass through otherwise unchanged.
+    One projection of the classified rows (pass ``rows`` when they are
+    already computed); snapshot rows of keys already in the state drop out.
+    Ids are written lower-cased; rows of feeds without a run pass through
+    otherwise unchanged.
     """
-    rows = classified(snapshot, state, runs).where(F.col("change_type").isNotNull())
+    rows = classified(snapshot, state, runs) if rows is None else rows
+    rows = rows.where(F.col("change_type").isNotNull())
     untouched = _untouched_state(state, runs).withColumn("id", F.lower("id")).select(*STATE_COLUMNS)
     return rows.select(*_next_row(F.col("change_type"))).unionByName(untouched)
 
 
-def key_changes(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFrame:
+def key_changes(snapshot: DataFrame, state: DataFrame, runs: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Key-level change log of one merge: each key's change and its values after it.
 
     Unchanged keys are left out; still_deleted keys are kept with their stored
     values. ``changed_at`` is the key's ``updated_at`` after the change.
     """
-    rows = classified(snapshot, state, runs).where(
+    rows = classified(snapshot, state, runs) if rows is None else rows
+    rows = rows.where(
         F.col("change_type").isNotNull() & (F.col("change_type") != UNCHANGED)
     )
     after = rows.select("change_type", "_run_id", *_next_row(F.col("change_type")))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,9 +125,12 @@ class Replay:
             step = done + k
             step_runs = pending.where(F.col("run_seq") == k).select(*RUN_KEYS, "run_ts")
             snap = snapshots.where(F.col("run_seq") == k)
-            changes = cdc.key_changes(snap, current, step_runs)
+            # The classified rows feed both the change log and the new version.
+            rows = cdc.classified(snap, current, step_runs).persist(StorageLevel.MEMORY_AND_DISK)
+            changes = cdc.key_changes(snap, current, step_runs, rows)
             changes.write.mode("overwrite").parquet(f"{self.changes_path}/step={step}")
-            self.states.write(cdc.merge(snap, current, step_runs), version=step)
+            self.states.write(cdc.merge(snap, current, step_runs, rows), version=step)
+            rows.unpersist()
             append_manifest(step_runs.withColumn("step", F.lit(step)), self.applied_path, RUN_KEYS, check=False)
             current = self.states.read(step)
         return current.withColumn("id", F.lower("id")).select(*STATE_COLUMNS)

@@ -71,9 +71,14 @@ class FeedData:
         """Typed records of every published run (``rec`` kept for field-level checks)."""
         return page_records(self.published_pages)
 
+    @cached_property
+    def latest_raw_records(self) -> DataFrame:
+        """Records of each feed's latest published run, as VARIANTs (``rec``)."""
+        return page_records(self.latest_pages)
+
     @cached_property
     def latest_records(self) -> DataFrame:
-        return typed_records(page_records(self.latest_pages))
+        return typed_records(self.latest_raw_records)
 
     @cached_property
     def snapshot(self) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,10 +17,9 @@ from tidemark.operators import cdc, contracts, ingest
 from tidemark.operators.aggregates import count_by
 from tidemark.operators.snapshot import rejected_records
 from tidemark.plans import bronze_queries
-from tidemark.plans.cdc_queries import change_gate
 from tidemark.plans.context import FeedData
 from tidemark.plans.gold_queries import GOLD_DIMENSIONS, gold_rows
-from tidemark.schema import STATE_COLUMNS, STATE_SCHEMA, STILL_DELETED
+from tidemark.schema import ACTIONS, STATE_COLUMNS, STATE_SCHEMA, STILL_DELETED
 from tidemark.session import scratch_path
 from tidemark.sources import store
 from tidemark.sources.bronze import PAGE_KEYS, RUN_KEYS, typed_records
@@ -104,19 +104,35 @@ def silver(d: FeedData, wh: Warehouse, base: DataFrame | None = None) -> SilverR
     fully written.
     """
     state = d.state if base is None else base
-    check = contracts.drift_summary(bronze_queries.run_drift(d), d.published)
+    # The latest run's pages feed the contract check, the quarantine and the merge;
+    # they are read and de-duplicated once.
+    pages = d.latest_pages.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _silver(d, wh, state)
+    finally:
+        pages.unpersist()
+
+
+def _silver(d: FeedData, wh: Warehouse, state: DataFrame) -> SilverResult:
+    contract = contracts.contract_columns(d.tables.schema_contract, "snapshot")
+    drift = contracts.drift(contracts.profile(d.latest_raw_records), d.latest, contract)
+    check = contracts.drift_summary(drift, d.latest)
     runs = d.latest.join(check.where("passed").select(*RUN_KEYS), RUN_KEYS, "left_semi")
     snapshot = d.snapshot.join(runs.select("feed_id"), "feed_id", "left_semi")
     rejected = rejected_records(d.latest_records).join(runs.select(*RUN_KEYS), RUN_KEYS, "left_semi")
     rejected.select(*PAGE_KEYS, "position", "id", "reason").write.mode("append").parquet(wh.quarantine)
 
-    changes = cdc.diff(snapshot, state, runs)
-    gate = change_gate(runs, changes)
-    changed = gate.where("changed").limit(1).count() > 0
-    versions = store.VersionedStore(d.spark, wh.silver, ["state"])
-    if not changed:
-        return SilverResult(state.select(*STATE_COLUMNS), False, versions.current_version())
-    v = versions.write(cdc.merge(snapshot, state, runs))
+    # The classified rows feed both the change gate and the new version.
+    rows = cdc.classified(snapshot, state, runs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        actions = F.col("change_type").isin(*ACTIONS)
+        changed = rows.where(actions).limit(1).count() > 0
+        versions = store.VersionedStore(d.spark, wh.silver, ["state"])
+        if not changed:
+            return SilverResult(state.select(*STATE_COLUMNS), False, versions.current_version())
+        v = versions.write(cdc.merge(snapshot, state, runs, rows))
+    finally:
+        rows.unpersist()
     return SilverResult(versions.read(v), True, v)
 
 

@@ -15,6 +15,9 @@ from tidemark.functions import normalize_key, parse_run_id
 from tidemark.schema import DOUBLE_COLUMNS, RECORD_FIELDS
 
 RUN_KEYS = ["feed_id", "run_id"]
+
+# The sixteen contract fields read as text in one cast of a record.
+RECORD_TEXT = "struct<" + ",".join(f"{f}:string" for f in RECORD_FIELDS) + ">"
 PAGE_KEYS = ["feed_id", "run_id", "page"]
 
 
@@ -99,7 +102,10 @@ def page_records(pages: DataFrame) -> DataFrame:
         *[c for c in parsed.columns if c != "_items"],
         F.posexplode("_items").alias("position", "rec"),
     )
-    return exploded.where(_is_object(F.col("rec")))
+    # One cast reads all contract fields as text; it is NULL exactly when the element is not an object.
+    return exploded.withColumn("_fields", F.try_variant_get("rec", "$", RECORD_TEXT)).where(
+        F.col("_fields").isNotNull()
+    )
 
 
 def _is_object(v: Column) -> Column:
@@ -117,16 +123,14 @@ def object_count(items: Column) -> Column:
     return F.size(F.filter(items, _is_object))
 
 
-def field_value(rec: Column, field: str) -> Column:
-    """A contract field of a record: doubles widened from integers, text as given.
+def field_value(fields: Column, field: str) -> Column:
+    """A contract field of a record: doubles read from their number text, text as given.
 
-    A JSON number in a text field becomes its JSON text; a missing field or
-    JSON null becomes NULL.
+    A JSON number in a text field becomes its text; a missing field or JSON
+    null becomes NULL; text that is not a number in a double field becomes NULL.
     """
-    path = f"$.{field}"
-    if field in DOUBLE_COLUMNS:
-        return F.try_variant_get(rec, path, "double")
-    return F.try_variant_get(rec, path, "string")
+    value = fields.getField(field)
+    return value.try_cast("double") if field in DOUBLE_COLUMNS else value
 
 
 def typed_records(records: DataFrame) -> DataFrame:
@@ -135,14 +139,14 @@ def typed_records(records: DataFrame) -> DataFrame:
     ``key`` is the id trimmed and lower-cased; the raw ``id`` is kept as written.
     Extra fields stay only inside ``rec`` when it is kept.
     """
-    base = [c for c in records.columns if c != "rec"]
-    fields = [field_value(F.col("rec"), f).alias(f) for f in RECORD_FIELDS]
+    base = [c for c in records.columns if c not in ("rec", "_fields")]
+    fields = [field_value(F.col("_fields"), f).alias(f) for f in RECORD_FIELDS]
     return records.select(*base, *fields).withColumn("key", normalize_key("id"))
 
 
 def record_fields(records: DataFrame) -> DataFrame:
     """One row per (record, field) with the field's name and JSON value as a VARIANT."""
-    base = [c for c in records.columns if c != "rec"]
+    base = [c for c in records.columns if c not in ("rec", "_fields")]
     return records.select(
         *base,
         F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("field", "value"),

@@ -50,7 +50,7 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     partition_by: list[str],
-    spread: int = 16,
+    spread: int = 8,
     max_records_per_file: int = 1_000_000,
 ) -> None:
     """Write ``df`` as Parquet partitioned by encoded copies of ``partition_by``, replacing ``path``.
