@@ -49,6 +49,11 @@ CASES = [
     (edit_queries.limit_offset, R.LIMIT_OFFSET_SQL),
     (edit_queries.delete_by_keys, R.DELETE_BY_KEYS_SQL),
     (edit_queries.update_by_keys, R.UPDATE_BY_KEYS_SQL),
+    (bronze_queries.schema_profile, R.SCHEMA_PROFILE_SQL),
+    (bronze_queries.schema_diff, R.SCHEMA_DIFF_SQL),
+    (bronze_queries.quality_checks, R.QUALITY_CHECKS_SQL),
+    (bronze_queries.run_reconciliation, R.RUN_RECONCILIATION_SQL),
+    (bronze_queries.text_cleanup, R.TEXT_CLEANUP_SQL),
 ]
 
 
@@ -67,6 +72,7 @@ STORE_CASES = [
     ("raw_landing", R.RAW_LANDING_SQL),
     ("stream_page_parse", R.JSON_SCAN_SQL),
     ("stream_fetch_monitor", R.HOURLY_ATTEMPTS_SQL),
+    ("bronze_job", R.BRONZE_JOB_SQL),
 ]
 
 

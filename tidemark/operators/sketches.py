@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import is_uuid
@@ -45,15 +45,14 @@ def latency_quantiles(attempts: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def heavy_states(state: DataFrame, share: float = 0.01) -> DataFrame:
     """States holding at least ``share`` of live rows, with their counts.
 
-    Counting is a partial aggregate, so a hot state costs one row per task;
-    the share is taken over the small per-state result.
+    Counting is a partial aggregate, so a hot state costs one row per task.
+    The live row count is one number, computed first and used as a literal.
     """
-    counts = active(state).groupBy("state").agg(F.count(F.lit(1)).alias("estimated_count"))
-    total = F.sum("estimated_count").over(Window.partitionBy())
-    return (
-        counts.withColumn("_n", total)
-        .where(F.col("estimated_count") >= F.col("_n") * share)
-        .select("state", F.col("estimated_count").cast("bigint"))
+    live = active(state)
+    n = live.agg(F.count(F.lit(1))).collect()[0][0]
+    counts = live.groupBy("state").agg(F.count(F.lit(1)).alias("estimated_count"))
+    return counts.where(F.col("estimated_count") >= F.lit(n * share)).select(
+        "state", F.col("estimated_count").cast("bigint")
     )
 
 

@@ -500,3 +500,137 @@ SELECT feed_id,
     quantile_disc(elapsed_ms, 0.99)::INT AS p99
 FROM fetch_attempts WHERE http_status = 200 AND elapsed_ms IS NOT NULL GROUP BY feed_id
 """
+
+_PROFILE_CTES = """
+fields AS (
+    SELECT feed_id, run_id, r, unnest(json_keys(r)) AS field FROM records WHERE json_type(r) = 'OBJECT'
+),
+typed_fields AS (
+    SELECT feed_id, run_id, field,
+        CASE json_type(r -> ('$."' || field || '"'))
+            WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
+            WHEN 'HUGEINT' THEN 'integer' WHEN 'DOUBLE' THEN 'decimal' WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' END AS json_type
+    FROM fields
+),
+profile AS (SELECT feed_id, run_id, field, json_type, count(*) AS records FROM typed_fields GROUP BY ALL)
+"""
+
+SCHEMA_PROFILE_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_PROFILE_CTES}
+SELECT * FROM profile
+"""
+
+SCHEMA_DIFF_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_PROFILE_CTES},
+obs AS (
+    SELECT feed_id, run_id, field AS column_name,
+        string_agg(DISTINCT json_type, ',' ORDER BY json_type) FILTER (WHERE json_type <> 'null') AS actual,
+        list(DISTINCT json_type) AS types
+    FROM profile GROUP BY ALL
+),
+contract AS (SELECT DISTINCT column_name, type_name FROM schema_contract WHERE contract = 'snapshot'),
+expected AS (SELECT p.feed_id, p.run_id, c.column_name, c.type_name FROM published p CROSS JOIN contract c),
+cols AS (
+    SELECT coalesce(e.feed_id, o.feed_id) AS feed_id, coalesce(e.run_id, o.run_id) AS run_id,
+        coalesce(e.column_name, o.column_name) AS column_name, e.type_name AS expected, o.actual, o.types
+    FROM expected e FULL OUTER JOIN obs o
+        ON e.feed_id = o.feed_id AND e.run_id = o.run_id AND e.column_name = o.column_name
+),
+bad AS (
+    SELECT *, len(list_filter(types, lambda t: t <> 'null' AND NOT (
+        (expected IN ('UUID', 'VARCHAR', 'TIMESTAMP') AND t = 'string')
+        OR (expected = 'DOUBLE' AND t IN ('integer', 'decimal'))))) > 0 AS mistyped
+    FROM cols
+)
+SELECT feed_id, run_id, column_name, 'added' AS issue, NULL AS expected, actual FROM bad WHERE expected IS NULL
+UNION ALL
+SELECT feed_id, run_id, column_name, 'missing', expected, NULL FROM bad WHERE expected IS NOT NULL AND types IS NULL
+UNION ALL
+SELECT feed_id, run_id, column_name, 'type_mismatch', expected, actual FROM bad
+WHERE expected IS NOT NULL AND (types IS NULL OR mistyped)
+"""
+
+QUALITY_CHECKS_SQL = f"""
+WITH np AS ({NULL_PROFILE_SQL})
+SELECT feed_id, run_id, 'name_not_null' AS check_name, sum(nulls) FILTER (WHERE column_name = 'name') AS failures,
+    sum(nulls) FILTER (WHERE column_name = 'name') = 0 AS passed
+FROM np GROUP BY feed_id, run_id
+UNION ALL
+SELECT feed_id, run_id, 'no_all_null_column', count(*) FILTER (WHERE all_null), count(*) FILTER (WHERE all_null) = 0
+FROM np GROUP BY feed_id, run_id
+"""
+
+RUN_RECONCILIATION_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_META_CTES},
+claims AS (
+    SELECT p.feed_id, p.run_id, 'total' AS dimension, NULL::VARCHAR AS value, t.total AS claimed
+    FROM published p LEFT JOIN meta_total t USING (feed_id, run_id)
+    UNION ALL
+    SELECT feed_id, run_id, dimension, CASE WHEN e.key = 'None' THEN NULL ELSE e.key END, e.value
+    FROM (
+        SELECT m.feed_id, m.run_id, 'state' AS dimension,
+            unnest(map_entries(json_transform(m.j -> '$.by_state', '"MAP(VARCHAR, BIGINT)"'))) AS e
+        FROM meta_json m JOIN published USING (feed_id, run_id) WHERE json_type(m.j) = 'OBJECT'
+        UNION ALL
+        SELECT m.feed_id, m.run_id, 'brewery_type',
+            unnest(map_entries(json_transform(m.j -> '$.by_type', '"MAP(VARCHAR, BIGINT)"')))
+        FROM meta_json m JOIN published USING (feed_id, run_id) WHERE json_type(m.j) = 'OBJECT'
+    )
+),
+observed AS (
+    SELECT p.feed_id, p.run_id, 'total' AS dimension, NULL::VARCHAR AS value, count(t.feed_id) AS observed
+    FROM published p LEFT JOIN typed t USING (feed_id, run_id) GROUP BY ALL
+    UNION ALL SELECT feed_id, run_id, 'state', state, count(*) FROM typed GROUP BY ALL
+    UNION ALL SELECT feed_id, run_id, 'brewery_type', brewery_type, count(*) FROM typed GROUP BY ALL
+)
+SELECT coalesce(c.feed_id, o.feed_id) AS feed_id, coalesce(c.run_id, o.run_id) AS run_id,
+    coalesce(c.dimension, o.dimension) AS dimension, coalesce(c.value, o.value) AS value,
+    c.claimed, coalesce(o.observed, 0) AS observed, coalesce(o.observed, 0) - c.claimed AS difference
+FROM claims c FULL OUTER JOIN observed o
+    ON c.feed_id = o.feed_id AND c.run_id = o.run_id AND c.dimension = o.dimension
+   AND c.value IS NOT DISTINCT FROM o.value
+"""
+
+BRONZE_JOB_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_META_CTES},
+runs AS (
+    SELECT feed_id, run_id, try_strptime(run_id, '%Y%m%d-%H%M%S') AS run_ts,
+        max(ended_at) IS NOT NULL AS published
+    FROM fetch_runs GROUP BY feed_id, run_id
+),
+health AS (
+    SELECT feed_id, run_id, page, body = '' AS empty,
+        CASE WHEN json_valid(body) THEN json(body) END AS j
+    FROM counted
+),
+page_stats AS (
+    SELECT feed_id, run_id, page, empty, coalesce(json_type(j) = 'ARRAY', false) AS is_array,
+        CASE WHEN json_type(j) = 'ARRAY'
+             THEN len(list_filter(json_extract(j, '$[*]'), lambda x: json_type(x) = 'OBJECT')) ELSE 0 END AS objects
+    FROM health
+),
+planned AS (
+    SELECT t.feed_id, t.run_id, t.total, ceil(t.total / f.per_page)::INT AS pages
+    FROM meta_total t LEFT JOIN feeds f USING (feed_id)
+)
+SELECT r.feed_id, r.run_id, r.run_ts, r.published, pl.total,
+    (SELECT count(DISTINCT page) FROM raw_pages x WHERE x.feed_id = r.feed_id AND x.run_id = r.run_id)::INT AS pages,
+    coalesce((SELECT sum(objects) FROM page_stats s WHERE s.feed_id = r.feed_id AND s.run_id = r.run_id), 0)::BIGINT
+        AS records,
+    r.published AND coalesce(pl.total > 0, false) AND coalesce(pl.pages = (
+        SELECT count(*) FROM page_stats s WHERE s.feed_id = r.feed_id AND s.run_id = r.run_id
+            AND s.page BETWEEN 1 AND pl.pages AND s.is_array AND NOT s.empty), false) AS complete
+FROM runs r LEFT JOIN planned pl USING (feed_id, run_id)
+"""
+
+_WS = r"'[\s\x0B\x{85}\p{Z}]+'"
+
+
+def _clean(c: str) -> str:
+    return f"regexp_replace(regexp_replace({c}, {_WS}, ' ', 'g'), '^ | $', '', 'g') AS {c}"
+
+
+TEXT_CLEANUP_SQL = "SELECT id, feed_id, " + ", ".join(
+    _clean(c) if c not in ("longitude", "latitude") else c for c in _V
+) + ", created_at, updated_at, deleted_at FROM current_values"

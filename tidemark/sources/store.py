@@ -96,7 +96,7 @@ def land_pages(pages: DataFrame, path: str) -> None:
         rows = rows.join(landed.select("feed_id", "run_id", "page"), ["feed_id", "run_id", "page"], "left_anti")
     encoded = rows.select("*", *[partition_value(F.col(c)).alias(f"p_{c}") for c in ("feed_id", "run_id", "page")])
     (
-        encoded.repartition("p_feed_id", "p_run_id")
+        encoded.repartition("p_feed_id", "p_run_id", "p_page")
         .write.mode("append")
         .partitionBy("p_feed_id", "p_run_id", "p_page")
         .parquet(path)
