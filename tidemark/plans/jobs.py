@@ -268,8 +268,8 @@ def state_bootstrap(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_daily_report(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and day: runs, the published run, its records, completeness, contract and changes."""
-    from tidemark.operators.replay import change_counts
-    from tidemark.plans.replay_queries import replayed
+    from tidemark.operators import history
+    from tidemark.plans.replay_queries import history_of
 
     d = FeedData(spark, root)
     summary = bronze_queries.run_summary(d).withColumn("day", F.to_date("run_ts"))
@@ -278,9 +278,8 @@ def feed_daily_report(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.when(F.col("published"), F.col("run_id"))).alias("published_run"),
     )
     check = contracts.drift_summary(bronze_queries.run_drift(d), d.published)
-    r, _ = replayed(spark, root)
     changes = (
-        change_counts(r.changes())
+        history.change_counts(history_of(spark, root))
         .where(F.col("change_type") != STILL_DELETED)
         .groupBy(*RUN_KEYS)
         .agg(F.sum("rows").cast("bigint").alias("changes"))
