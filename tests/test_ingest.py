@@ -71,13 +71,13 @@ def test_retry_gives_up_after_five_failures():
 
 
 def test_paged_source_reads_recorded_pages(spark, tmp_path):
-    from tidemark.sources.paged import PagedSource
+    from tidemark.sources.paged import register
 
     for page in (1, 2, 3):
         folder = tmp_path / f"page={page}"
         folder.mkdir()
         (folder / "part-0.txt").write_text(f'[{{"id": "{page}"}}]\n')
-    spark.dataSource.register(PagedSource)
+    register(spark)
     df = (
         spark.read.format("paged_json")
         .option("pages", 3)

@@ -7,7 +7,7 @@ sort order and the page size, with up to ``attempts`` tries ``retry_delay``
 seconds apart on any request error or HTTP 4xx/5xx; the last failure is
 raised. Rows are ``(page, body, attempts, status)`` with the body unparsed.
 
-Register it once with ``spark.dataSource.register(PagedSource)`` and read
+Register it once with :func:`register` and read
 with ``spark.read.format("paged_json").options(...).load()``. Options:
 ``url``, ``pages``, ``per_page`` (200), ``sort`` (``id:asc``), ``headers``
 (a JSON object), ``partitions``, ``attempts`` (5), ``retry_delay`` (3),
@@ -116,6 +116,20 @@ class PagedReader(DataSourceReader):
             yield page, body, used, status
 
 
+def register(spark) -> None:
+    """Register ``paged_json`` with the session.
+
+    The module is shipped to the Python workers by value, so executors need
+    no installed copy of this package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(PagedSource)
+
+
 class PagedSource(DataSource):
     """``paged_json``: one row per page of a paged JSON collection."""
 
