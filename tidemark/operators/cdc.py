@@ -94,10 +94,15 @@ def classified(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFr
     rows carry 'insert' when the key has no state row and NULL otherwise.
     """
     b = _snapshot_side(snapshot)
-    s = _state_side(state, runs)
+    s = _state_side(state, runs).repartition(*JOIN_KEYS)
     rows = b.unionByName(s, allowMissingColumns=True)
-    key = Window.partitionBy(*JOIN_KEYS)
-    snap = F.max("_b").over(key)
+    # One window spec (ordered snapshot row first) serves every key-level value, so Spark sorts once.
+    key = (
+        Window.partitionBy(*JOIN_KEYS)
+        .orderBy(F.col("_is_b").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    snap = F.first("_b", ignorenulls=True).over(key)
     rows = rows.withColumn("_snap", snap).withColumn("_has_state", F.max(~F.col("_is_b")).over(key))
     in_snapshot = F.col("_snap").isNotNull()
     rows = rows.withColumn(
@@ -110,11 +115,21 @@ def classified(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFr
     rows = rows.withColumn(
         "state_deleted", F.max(F.when(~F.col("_is_b"), F.col("deleted_at").isNotNull())).over(key)
     ).withColumn("key_changed", F.min("changed_columns").over(key) > 0)
+    rows = rows.withColumn(
+        "_key_row", F.row_number().over(Window.partitionBy(*JOIN_KEYS).orderBy(F.col("_is_b").desc())) == 1
+    )
     state_change = _change_type(in_snapshot, F.col("state_deleted"), F.col("key_changed"))
-    return rows.withColumn(
-        "change_type",
-        F.when(~F.col("_is_b"), state_change).when(~F.col("_has_state"), F.lit(INSERT)),
-    ).withColumn("_in_snapshot", in_snapshot)
+    return (
+        rows.withColumn(
+            "change_type",
+            F.when(~F.col("_is_b"), state_change).when(~F.col("_has_state"), F.lit(INSERT)),
+        )
+        .withColumn(
+            "_key_change",
+            F.when(F.col("_is_b") & ~F.col("_has_state"), F.lit(INSERT)).otherwise(state_change),
+        )
+        .withColumn("_in_snapshot", in_snapshot)
+    )
 
 
 def aligned_rows(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFrame:
@@ -138,15 +153,15 @@ def diff(snapshot: DataFrame, state: DataFrame, runs: DataFrame, keep_unchanged:
     Columns: ``feed_id, id, change_type, run_id, run_ts``, the fifteen snapshot
     values (NULL when the key is absent from the snapshot) and
     ``state_deleted`` (NULL for new keys). Unchanged keys are left out unless
-    ``keep_unchanged``. The grouping reuses the window's partitioning.
+    ``keep_unchanged``. One row per key is picked from the classified rows
+    (its snapshot row, else its first state row), so no further grouping runs.
     """
-    rows = classified(snapshot, state, runs).where(F.col("change_type").isNotNull())
-    keyed = rows.groupBy(*JOIN_KEYS).agg(
-        F.first("change_type").alias("change_type"),
-        F.first("_run_id").alias("run_id"),
-        F.first("_run_ts").alias("run_ts"),
-        F.first("state_deleted").alias("state_deleted"),
-        F.first("_snap").alias("_snap"),
+    keyed = (
+        classified(snapshot, state, runs)
+        .where("_key_row")
+        .select(*JOIN_KEYS, F.col("_key_change").alias("change_type"), "_run_id", "_run_ts", "state_deleted", "_snap")
+        .withColumnRenamed("_run_id", "run_id")
+        .withColumnRenamed("_run_ts", "run_ts")
     )
     if not keep_unchanged:
         keyed = keyed.where(F.col("change_type") != UNCHANGED)
