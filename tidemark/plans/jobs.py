@@ -224,7 +224,7 @@ def location_partitioned_sink(spark: SparkSession, root: str) -> DataFrame:
     """Write the state partitioned by country, state and city; read it back intact."""
     path = scratch_path(spark, "state-by-location")
     cols = ["country", "state", "city"]
-    store.write_partitioned(FeedData(spark, root).state.select(*STATE_COLUMNS), path, cols, spread=2)
+    store.write_partitioned(FeedData(spark, root).state.select(*STATE_COLUMNS), path, cols)
     return store.read_partitioned(spark, path, STATE_SCHEMA, cols)
 
 

@@ -50,23 +50,21 @@ def write_partitioned(
     df: DataFrame,
     path: str,
     partition_by: list[str],
-    spread: int = 8,
     max_records_per_file: int = 1_000_000,
 ) -> None:
     """Write ``df`` as Parquet partitioned by encoded copies of ``partition_by``, replacing ``path``.
 
+    The rows are rebalanced by the partition values: adaptive execution
+    sizes the write tasks from the measured shuffle, splitting a value that
+    holds a large share of the rows over several tasks and merging small
+    ones, so file sizes follow the data instead of a fixed bucket count.
     Callers write only to folders that are not yet published, so replacing a
     half-written attempt is safe.
-
-    Rows are shuffled by the partition values plus a hash bucket of the whole
-    row (``spread`` buckets), so one hot value is written by several tasks
-    instead of one, and each task writes few folders.
     """
     parts = [f"p_{c}" for c in partition_by]
     encoded = df.select("*", *[partition_value(F.col(c)).alias(f"p_{c}") for c in partition_by])
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
     (
-        encoded.repartition(*[F.col(p) for p in parts], bucket)
+        encoded.hint("rebalance", *parts)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*parts)
