@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.functions import format_run_id, json_total, parse_run_id
 from tidemark.operators import ingest

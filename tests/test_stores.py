@@ -1,6 +1,5 @@
 """Stores round-trip awkward partition values, replace versions whole, and streams equal batches."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 

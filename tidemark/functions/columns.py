@@ -62,7 +62,7 @@ def json_total(body: Column | str) -> Column:
     NULL when the body is NULL, not a JSON object, or has no usable total.
     """
     v = F.try_parse_json(_col(body))
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    is_object = F.try_variant_get(v, "$", "struct<>").isNotNull()
     as_text = F.trim(F.try_variant_get(v, "$.total", "string"))
     return F.when(is_object & as_text.rlike(r"^-?[0-9]+$"), as_text.cast("bigint"))
 

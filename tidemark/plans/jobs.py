@@ -18,7 +18,7 @@ from tidemark.operators.aggregates import count_by
 from tidemark.operators.snapshot import rejected_records
 from tidemark.plans import bronze_queries
 from tidemark.plans.context import FeedData
-from tidemark.plans.gold_queries import GOLD_DIMENSIONS, gold_rows
+from tidemark.plans.gold_queries import GOLD_DIMENSIONS
 from tidemark.schema import ACTIONS, STATE_COLUMNS, STATE_SCHEMA, STILL_DELETED
 from tidemark.session import scratch_path
 from tidemark.sources import store
