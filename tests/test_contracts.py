@@ -6,6 +6,7 @@ from tidemark.operators import contracts
 from tidemark.schema import RECORD_FIELDS
 from tidemark.sources.bronze import page_records
 
+# A made-up record with every contract field; tests drop, add or retype fields of it.
 BASE = {f: "x" for f in RECORD_FIELDS}
 BASE.update(longitude=1.5, latitude=2)
 
