@@ -65,3 +65,27 @@ def test_enforce_names_every_kind(spark, contract):
     summary = contracts.drift_summary(contracts.drift(contracts.profile(page_records(pages)), runs, contract), runs)
     with pytest.raises(contracts.SchemaDriftError, match="missing=1 added=1 mismatched=2"):
         contracts.enforce(summary)
+
+
+def test_allowed_addition_is_carried_into_the_state(spark, contract):
+    from tidemark.schema import STATE_SCHEMA
+
+    text = body(rating_hint=4, id="00000000-0000-4000-8000-000000000001")
+    pages = spark.createDataFrame([(1, "r", 1, text)], "feed_id bigint, run_id string, page int, body string")
+    runs = pages.select("feed_id", "run_id").distinct()
+    records = page_records(pages)
+    issues = contracts.drift(contracts.profile(records), runs, contract)
+    added = issues.where("issue = 'added'").groupBy("feed_id", "run_id").agg(
+        contracts.F.sort_array(contracts.F.collect_list("column_name")).alias("added_columns")
+    )
+    evolution = added.withColumn("accepted", contracts.F.lit(True))
+    names = contracts.accepted_additions(evolution, ["rating_hint"])
+    assert names == ["rating_hint"]
+    # Made-up stored rows: one key the run carries, one it does not.
+    state = spark.createDataFrame(
+        [("00000000-0000-4000-8000-000000000001", 1), ("00000000-0000-4000-8000-000000000002", 1)],
+        "id string, feed_id bigint",
+    )
+    state = spark.createDataFrame([], STATE_SCHEMA).unionByName(state, allowMissingColumns=True)
+    out = {r["id"][-1]: r["rating_hint"] for r in contracts.carry_added_fields(state, records, names).collect()}
+    assert out == {"1": "4", "2": None}

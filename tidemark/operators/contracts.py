@@ -154,3 +154,33 @@ def enforce(summary: DataFrame, label: str = "snapshot") -> None:
         raise SchemaDriftError(
             f"{label} drifted from its contract (missing columns, added columns, type mismatches): " + "; ".join(lines)
         )
+
+
+def accepted_additions(evolution: DataFrame, allowed: list[str]) -> list[str]:
+    """Allowed fields that some accepted run adds; a short list read on the driver."""
+    rows = evolution.where("accepted").select(F.explode("added_columns").alias("c")).distinct().collect()
+    return sorted(r["c"] for r in rows if r["c"] in allowed)
+
+
+def carry_added_fields(state: DataFrame, records: DataFrame, names: list[str]) -> DataFrame:
+    """The state with each added field as a new text column.
+
+    A stored key present in ``records`` (parsed records with ``rec`` of the
+    accepted runs) takes the field's value from its record; every other row,
+    older ones included, gets NULL. Copies of a key in several records
+    contribute their greatest value.
+    """
+    if not names:
+        return state
+    values = (
+        records.select(
+            "feed_id",
+            F.lower(F.trim(F.col("_fields.id"))).alias("_key"),
+            *[F.try_variant_get("rec", f"$.{n}", "string").alias(n) for n in names],
+        )
+        .where(F.col("_key").isNotNull())
+        .groupBy("feed_id", "_key")
+        .agg(*[F.max(n).alias(n) for n in names])
+    )
+    keyed = state.withColumn("_key", F.lower("id"))
+    return keyed.join(values, ["feed_id", "_key"], "left").select(*state.columns, *names)

@@ -278,11 +278,16 @@ def feed_daily_report(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.when(F.col("published"), F.col("run_id"))).alias("published_run"),
     )
     check = contracts.drift_summary(bronze_queries.run_drift(d), d.published)
-    changes = (
-        history.change_counts(history_of(spark, root))
+    h = history_of(spark, root)
+    counted = (
+        history.change_counts(h)
         .where(F.col("change_type") != STILL_DELETED)
         .groupBy(*RUN_KEYS)
-        .agg(F.sum("rows").cast("bigint").alias("changes"))
+        .agg(F.sum("rows").alias("_changes"))
+    )
+    # Applied runs that changed nothing report 0; runs never applied report NULL.
+    changes = h.runs.select(*RUN_KEYS).join(counted, RUN_KEYS, "left").select(
+        *RUN_KEYS, F.coalesce("_changes", F.lit(0)).cast("bigint").alias("changes")
     )
     run_cols = summary.select(F.col("feed_id"), F.col("run_id").alias("published_run"), "records", "complete")
     return (
