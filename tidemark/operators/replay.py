@@ -22,7 +22,7 @@ from tidemark.operators import cdc
 from tidemark.operators.snapshot import accept_keys
 from tidemark.schema import STATE_COLUMNS, VALUE_COLUMNS, value_type
 from tidemark.sources.bronze import RUN_KEYS, ordered_runs
-from tidemark.sources.store import VersionedStore, append_manifest, path_exists, read_manifest
+from tidemark.sources.store import CommitLog, VersionedStore, append_manifest, read_manifest
 
 
 CHANGE_SCHEMA = T.StructType(
@@ -95,10 +95,15 @@ class Replay:
     def done_steps(self) -> int:
         return self.applied().agg(F.max("step")).collect()[0][0] or 0
 
+    @property
+    def change_log(self) -> CommitLog:
+        return CommitLog(self.spark, self.changes_path)
+
     def changes(self) -> DataFrame:
-        if not path_exists(self.spark, self.changes_path):
+        paths = self.change_log.latest()
+        if not paths:
             return self.spark.createDataFrame([], CHANGE_SCHEMA)
-        return self.spark.read.schema(CHANGE_SCHEMA).parquet(self.changes_path)
+        return self.spark.read.schema(CHANGE_SCHEMA).parquet(*paths)
 
     def run(self, state: DataFrame, records: DataFrame, runs: DataFrame) -> DataFrame:
         """Fold every run of ``runs`` not yet applied into the stored state; return the final state.
@@ -127,8 +132,11 @@ class Replay:
             snap = snapshots.where(F.col("run_seq") == k)
             # The classified rows feed both the change log and the new version.
             rows = cdc.classified(snap, current, step_runs).persist(StorageLevel.MEMORY_AND_DISK)
-            changes = cdc.key_changes(snap, current, step_runs, rows)
-            changes.write.mode("overwrite").parquet(f"{self.changes_path}/step={step}")
+            changes = cdc.key_changes(snap, current, step_runs, rows).withColumn("step", F.lit(step))
+            name = f"step{step:06d}"
+            target = self.change_log.new_path(name)
+            changes.write.parquet(target)
+            self.change_log.commit(name, target)
             self.states.write(cdc.merge(snap, current, step_runs, rows), version=step)
             rows.unpersist()
             append_manifest(step_runs.withColumn("step", F.lit(step)), self.applied_path, RUN_KEYS, check=False)

@@ -150,7 +150,7 @@ def gold(state: DataFrame, wh: Warehouse) -> DataFrame:
     for dim in GOLD_DIMENSIONS:
         store.write_aggregate(count_by(state, [dim]), wh.gold(dim))
     parts = [
-        spark.read.parquet(wh.gold(dim)).select(
+        store.read_aggregate(spark, wh.gold(dim)).select(
             F.lit(dim).alias("dimension"), F.col(dim).cast("string").alias("value"), "total_count"
         )
         for dim in GOLD_DIMENSIONS

@@ -8,12 +8,15 @@ value such as '007' or ' Ærvik' comes back exactly as written.
 
 Publishing is append-only: a version or run becomes visible only when its
 manifest row is appended after the data is fully written, so a failed or
-stopped write leaves the previous version readable.
+stopped write leaves the previous version readable. Every attempt writes to a
+folder of its own; nothing is ever deleted or overwritten, and an abandoned
+attempt is simply never committed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -58,14 +61,13 @@ def write_partitioned(
     sizes the write tasks from the measured shuffle, splitting a value that
     holds a large share of the rows over several tasks and merging small
     ones, so file sizes follow the data instead of a fixed bucket count.
-    Callers write only to folders that are not yet published, so replacing a
-    half-written attempt is safe.
+    ``path`` must be new: every attempt writes a folder of its own.
     """
     parts = [f"p_{c}" for c in partition_by]
     encoded = df.select("*", *[partition_value(F.col(c)).alias(f"p_{c}") for c in partition_by])
     (
         encoded.hint("rebalance", *parts)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*parts)
         .parquet(path)
@@ -173,16 +175,21 @@ class VersionedStore:
         v = self.current_version() if version is None else version
         if v is None:
             return None
-        return read_partitioned(self.spark, self._version_path(v), self.schema, self.partition_by)
+        return read_partitioned(self.spark, self.path_of(v), self.schema, self.partition_by)
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
+    def path_of(self, version: int) -> str:
+        """Folder of a published version; the latest commit wins if a version was written twice."""
+        rows = self.versions().where(F.col("version") == version)
+        return rows.agg(F.max_by("path", "published_at")).collect()[0][0]
+
+    def _new_path(self, version: int) -> str:
+        return f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as the next version (or the given one), then publish it."""
         v = (self.current_version() or 0) + 1 if version is None else version
         known = version is not None
-        path = self._version_path(v)
+        path = self._new_path(v)
         counted = Observation(f"rows_v{v}")
         rows_df = df.select(*self.schema.fieldNames()).observe(counted, F.count(F.lit(1)).alias("rows"))
         write_partitioned(rows_df, path, self.partition_by)
@@ -193,12 +200,56 @@ class VersionedStore:
         return v
 
 
+class CommitLog:
+    """An append-only log of completed writes: which folder holds each named piece.
+
+    Writers put each attempt in a new folder and commit it afterwards;
+    readers see only committed folders, the latest commit per name.
+    """
+
+    SCHEMA = T.StructType(
+        [
+            T.StructField("name", T.StringType()),
+            T.StructField("path", T.StringType()),
+            T.StructField("committed_at", T.TimestampNTZType()),
+        ]
+    )
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def new_path(self, name: str) -> str:
+        return f"{self.root}/{name}-{uuid.uuid4().hex[:12]}"
+
+    def commit(self, name: str, path: str) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = self.spark.createDataFrame([(name, path, now)], self.SCHEMA)
+        append_manifest(row, f"{self.root}/_commits", ["name"], check=False)
+
+    def latest(self) -> list[str]:
+        """The committed folder of every name (a short list, one entry per name)."""
+        log = read_manifest(self.spark, f"{self.root}/_commits", self.SCHEMA)
+        latest = log.groupBy("name").agg(F.max_by("path", "committed_at").alias("path"))
+        return [r["path"] for r in latest.collect()]
+
+
 def write_aggregate(df: DataFrame, path: str) -> None:
-    """Store an aggregate as a single Parquet file at a fixed path, replacing the previous one.
+    """Store an aggregate as a single Parquet file at the fixed location ``path``.
 
-    Aggregates hold one row per group, so a single file is small by construction.
+    Each write adds a new one-file folder under ``path`` and commits it, so
+    :func:`read_aggregate` returns exactly the latest aggregate and readers
+    never see a half-written one. Aggregates hold one row per group, so a
+    single file is small by construction.
     """
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    log = CommitLog(df.sparkSession, path)
+    target = log.new_path("aggregate")
+    df.coalesce(1).write.parquet(target)
+    log.commit("aggregate", target)
+
+
+def read_aggregate(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(*CommitLog(spark, path).latest())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sources.store import CommitLog
+
 
 def hourly_attempts(attempts: DataFrame) -> DataFrame:
     """Attempts and failures per feed and tumbling hour of ``requested_at`` (start inclusive).
@@ -28,8 +30,13 @@ def start_monitor(attempts: DataFrame, sink: str, checkpoint: str, available_now
     grows with feeds times hours, not with events.
     """
 
+    log = CommitLog(attempts.sparkSession, sink)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        # Each batch holds the whole table; the latest commit is the current one.
+        target = log.new_path("counts")
+        batch.write.parquet(target)
+        log.commit("counts", target)
 
     writer = (
         hourly_attempts(attempts)
@@ -39,3 +46,8 @@ def start_monitor(attempts: DataFrame, sink: str, checkpoint: str, available_now
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_counts(spark, sink: str) -> DataFrame:
+    """The hourly counts as of the latest completed batch."""
+    return spark.read.parquet(*CommitLog(spark, sink).latest())

@@ -1,9 +1,10 @@
 """Parsing landed pages continuously.
 
 Each micro-batch picks the last-landed copy of every page it holds, parses
-it, and writes the records to a folder named after the batch id. Replaying a
-batch after a restart rewrites the same folder, so the sink is idempotent,
-and the checkpoint ensures no batch is lost or applied twice. When reading
+it, writes the records to a new folder and commits that folder under the
+batch id. A batch replayed after a restart writes and commits again; readers
+take one commit per batch id, so nothing is lost or counted twice, and the
+checkpoint ensures every batch is processed. When reading
 the result, each page keeps only the records of its newest copy across all
 batches, so a later copy replaces an earlier one however late it lands.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.schema import RECORD_FIELDS
 from tidemark.sources.bronze import PAGE_KEYS, RUN_KEYS, counted_pages, page_records, typed_records
-from tidemark.sources.store import path_exists
+from tidemark.sources.store import CommitLog
 
 
 def parse_batch(pages: DataFrame) -> DataFrame:
@@ -29,8 +30,13 @@ def parse_batch(pages: DataFrame) -> DataFrame:
 def start_page_parser(pages: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """Start a streaming query that parses a stream of raw pages into ``sink``."""
 
+    log = CommitLog(pages.sparkSession, sink)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parse_batch(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        name = f"batch{batch_id:09d}"
+        target = log.new_path(name)
+        parse_batch(batch).withColumn("batch", F.lit(batch_id)).write.parquet(target)
+        log.commit(name, target)
 
     writer = pages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -39,9 +45,10 @@ def start_page_parser(pages: DataFrame, sink: str, checkpoint: str, available_no
 
 def parsed_records(spark: SparkSession, sink: str) -> DataFrame:
     """Records of the newest copy of each page across all batches written to ``sink``."""
-    if not path_exists(spark, sink):
+    paths = CommitLog(spark, sink).latest()
+    if not paths:
         return None
-    records = spark.read.parquet(sink)
+    records = spark.read.parquet(*paths)
     newest = records.groupBy(*PAGE_KEYS).agg(
         F.max(F.struct("landed_at", "requested_at", "batch")).alias("_w")
     ).select(*PAGE_KEYS, F.col("_w.landed_at").alias("landed_at"), F.col("_w.requested_at").alias("requested_at"),
