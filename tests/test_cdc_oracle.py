@@ -56,6 +56,28 @@ CASES = [
     (bronze_queries.text_cleanup, R.TEXT_CLEANUP_SQL),
 ]
 
+REPLAY_CASES = [
+    ("state_bootstrap", R.STATE_BOOTSTRAP_SQL),
+    ("entity_lifetimes", R.ENTITY_LIFETIMES_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql", REPLAY_CASES, ids=[n for n, _ in REPLAY_CASES])
+def test_run_level_reports_match_reference_sql(spark, data_dir, folder, name, sql):
+    from tidemark.plans import jobs, replay_queries
+
+    query = getattr(jobs, name, None) or getattr(replay_queries, name)
+    root = f"{data_dir}/{folder}"
+    assert_same_bag(spark_rows(query(spark, root)), duck_rows(duck_for(root), sql))
+
+
+def test_scenario_edits_give_every_change_kind(spark, data_dir):
+    rows = edit_queries.inject_changes(spark, f"{data_dir}/sf0.01").collect()
+    assert sorted((r["change_type"], r["rows"]) for r in rows) == [
+        ("delete", 2), ("insert", 2), ("reinstate", 3), ("update", 2)
+    ]
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])

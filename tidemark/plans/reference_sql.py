@@ -521,8 +521,7 @@ WITH {_SNAPSHOT_CTES}, {_PROFILE_CTES}
 SELECT * FROM profile
 """
 
-SCHEMA_DIFF_SQL = f"""
-WITH {_SNAPSHOT_CTES}, {_PROFILE_CTES},
+_DRIFT_CTES = """
 obs AS (
     SELECT feed_id, run_id, field AS column_name,
         string_agg(DISTINCT json_type, ',' ORDER BY json_type) FILTER (WHERE json_type <> 'null') AS actual,
@@ -542,13 +541,45 @@ bad AS (
         (expected IN ('UUID', 'VARCHAR', 'TIMESTAMP') AND t = 'string')
         OR (expected = 'DOUBLE' AND t IN ('integer', 'decimal'))))) > 0 AS mistyped
     FROM cols
+),
+drift AS (
+    SELECT feed_id, run_id, column_name, 'added' AS issue, NULL AS expected, actual FROM bad WHERE expected IS NULL
+    UNION ALL
+    SELECT feed_id, run_id, column_name, 'missing', expected, NULL FROM bad
+    WHERE expected IS NOT NULL AND types IS NULL
+    UNION ALL
+    SELECT feed_id, run_id, column_name, 'type_mismatch', expected, actual FROM bad
+    WHERE expected IS NOT NULL AND (types IS NULL OR mistyped)
+),
+passing AS (
+    SELECT p.feed_id, p.run_id, p.run_ts,
+        row_number() OVER (PARTITION BY p.feed_id ORDER BY p.run_id) AS seq
+    FROM published p WHERE NOT EXISTS (SELECT 1 FROM drift d WHERE d.feed_id = p.feed_id AND d.run_id = p.run_id)
 )
-SELECT feed_id, run_id, column_name, 'added' AS issue, NULL AS expected, actual FROM bad WHERE expected IS NULL
-UNION ALL
-SELECT feed_id, run_id, column_name, 'missing', expected, NULL FROM bad WHERE expected IS NOT NULL AND types IS NULL
-UNION ALL
-SELECT feed_id, run_id, column_name, 'type_mismatch', expected, actual FROM bad
-WHERE expected IS NOT NULL AND (types IS NULL OR mistyped)
+"""
+
+SCHEMA_DIFF_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_PROFILE_CTES}, {_DRIFT_CTES}
+SELECT * FROM drift
+"""
+
+STATE_BOOTSTRAP_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_PROFILE_CTES}, {_DRIFT_CTES},
+first_run AS (
+    SELECT * FROM passing WHERE seq = 1
+      AND feed_id IN (SELECT feed_id FROM feeds) AND feed_id NOT IN (SELECT feed_id FROM current_values)
+)
+SELECT a.id, a.feed_id, {", ".join("a." + c for c in _V)}, f.run_ts AS created_at, f.run_ts AS updated_at,
+    NULL::TIMESTAMP AS deleted_at
+FROM accepted a JOIN first_run f USING (feed_id, run_id)
+"""
+
+ENTITY_LIFETIMES_SQL = f"""
+WITH {_SNAPSHOT_CTES}, {_PROFILE_CTES}, {_DRIFT_CTES}
+SELECT a.feed_id, a.id, min(p.run_ts) AS first_seen, max(p.run_ts) AS last_seen, count(*)::INT AS runs_present,
+    (max(p.seq) - min(p.seq) + 1 - count(*))::INT AS gaps
+FROM accepted a JOIN passing p USING (feed_id, run_id)
+GROUP BY a.feed_id, a.id
 """
 
 QUALITY_CHECKS_SQL = f"""
