@@ -20,8 +20,9 @@ no       tombstone    -             still_deleted
 ======== ============ ============= ===============
 
 State ids are compared lower-cased; rows with a NULL id never match and pass
-through unchanged. A key stored twice is tombstoned if any copy is, and counts
-as changed only if every copy differs from the snapshot.
+through unchanged. A key stored twice is tombstoned only if every copy is (so
+after a merge the live keys are exactly the snapshot's), and counts as changed
+only if every copy differs from the snapshot.
 
 The plan stacks snapshot rows and state rows and evaluates one window per
 ``(feed_id, key)``: each side is shuffled once, by key, and the snapshot is
@@ -112,9 +113,12 @@ def classified(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFr
             changed_columns((F.col(f"_snap.{c}"), F.col(c)) for c in VALUE_COLUMNS),
         ),
     )
-    rows = rows.withColumn(
-        "state_deleted", F.max(F.when(~F.col("_is_b"), F.col("deleted_at").isNotNull())).over(key)
-    ).withColumn("key_changed", F.min("changed_columns").over(key) > 0)
+    stored_deleted = F.when(~F.col("_is_b"), F.col("deleted_at").isNotNull())
+    rows = (
+        rows.withColumn("state_deleted", F.min(stored_deleted).over(key))
+        .withColumn("_any_deleted", F.max(stored_deleted).over(key))
+        .withColumn("key_changed", F.min("changed_columns").over(key) > 0)
+    )
     rows = rows.withColumn(
         "_key_row", F.row_number().over(Window.partitionBy(*JOIN_KEYS).orderBy(F.col("_is_b").desc())) == 1
     )
@@ -152,14 +156,17 @@ def diff(snapshot: DataFrame, state: DataFrame, runs: DataFrame, keep_unchanged:
 
     Columns: ``feed_id, id, change_type, run_id, run_ts``, the fifteen snapshot
     values (NULL when the key is absent from the snapshot) and
-    ``state_deleted`` (NULL for new keys). Unchanged keys are left out unless
+    ``state_deleted`` (whether some stored copy is tombstoned; NULL for new keys). Unchanged keys are left out unless
     ``keep_unchanged``. One row per key is picked from the classified rows
     (its snapshot row, else its first state row), so no further grouping runs.
     """
     keyed = (
         classified(snapshot, state, runs)
         .where("_key_row")
-        .select(*JOIN_KEYS, F.col("_key_change").alias("change_type"), "_run_id", "_run_ts", "state_deleted", "_snap")
+        .select(
+            *JOIN_KEYS, F.col("_key_change").alias("change_type"), "_run_id", "_run_ts",
+            F.col("_any_deleted").alias("state_deleted"), "_snap",
+        )
         .withColumnRenamed("_run_id", "run_id")
         .withColumnRenamed("_run_ts", "run_ts")
     )

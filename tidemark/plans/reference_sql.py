@@ -87,7 +87,8 @@ st AS (
 ),
 state_keys AS (
     SELECT s.feed_id, s.key,
-        bool_or(s.deleted_at IS NOT NULL) AS state_deleted,
+        bool_and(s.deleted_at IS NOT NULL) AS state_deleted,
+        bool_or(s.deleted_at IS NOT NULL) AS any_deleted,
         min(CASE WHEN b.id IS NULL THEN NULL ELSE ({_DISTINCT})::INT END) AS any_diff,
         bool_or(b.id IS NOT NULL) AS in_snapshot
     FROM st s LEFT JOIN snap b ON b.feed_id = s.feed_id AND b.id = s.key
@@ -101,7 +102,7 @@ diff_all AS (
              WHEN b.id IS NOT NULL THEN 'unchanged'
              WHEN k.state_deleted THEN 'still_deleted'
              ELSE 'delete' END AS change_type,
-        k.state_deleted,
+        k.any_deleted AS state_deleted,
         {", ".join("b." + c for c in _VALUES.split(", "))}
     FROM snap b FULL OUTER JOIN state_keys k ON b.feed_id = k.feed_id AND b.id = k.key
 ),
