@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.sources.tables import read_table
 
@@ -33,3 +34,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "tier",
         "step_id",
     )
+
+
+def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates(spark, read_table(spark, folder, "documents"))

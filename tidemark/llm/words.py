@@ -97,3 +97,21 @@ def shingles(words: np.ndarray, firsts: np.ndarray, size: int = SHINGLE_WORDS) -
     kept = np.minimum(np.maximum(counts - size + 1, 1), counts)
     rank = np.arange(len(words)) - np.repeat(firsts[:-1], counts)
     return mix(rolled[rank < np.repeat(kept, counts)]), np.concatenate(([0], np.cumsum(kept)))
+
+
+def counted_shingles(
+    words: np.ndarray, firsts: np.ndarray, size: int = SHINGLE_WORDS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each text in ascending order, how often each occurs, and each text's first index.
+
+    Shingles are 44-bit hashes here, so that one sort of plain numbers groups them by text (at most a
+    million texts at once).
+    """
+    values, firsts = shingles(words, firsts, size)
+    text = np.repeat(np.arange(len(firsts) - 1, dtype=np.uint64), np.diff(firsts))
+    keys = np.sort(text << np.uint64(44) | values >> np.uint64(20))
+    edges = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    counts = np.diff(edges, append=len(keys))
+    distinct = keys[edges]
+    bounds = np.arange(len(firsts), dtype=np.uint64) << np.uint64(44)
+    return distinct & np.uint64((1 << 44) - 1), counts, np.searchsorted(distinct, bounds)
