@@ -11,8 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.byte_models import predict_language, predict_quality
+from tidemark.llm.decontamination import contaminated
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import pack_documents
+from tidemark.llm.secrets import secret_spans
+from tidemark.llm.toxicity import predict_toxicity
+from tidemark.llm.training import held_out
 from tidemark.sources.tables import read_table
 
 
@@ -39,3 +44,50 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates(spark, read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document that holds a benchmark passage, with the item and the passage's place."""
+    return contaminated(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts by kind, all spans, and a digest of those that stand alone."""
+    found = secret_spans(read_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    alone = F.filter("spans", lambda span: span["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(listed(alone).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, judged by its nearest labelled examples."""
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
+    scores = predict_toxicity(read_table(spark, folder, "documents"), labels.where(~held_out(5, 0)))
+    return scores.select(
+        "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "nearest"
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the declared languages of part of them."""
+    documents = read_table(spark, folder, "documents")
+    labels = documents.select("doc_id", F.col("lang").alias("label")).where(~held_out(4, 2))
+    found = predict_language(documents, labels)
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned from labelled ones."""
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    scores = predict_quality(read_table(spark, folder, "documents"), labels.where(~held_out(5, 0)))
+    return scores.select(
+        "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )

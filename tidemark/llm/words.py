@@ -40,10 +40,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def hashed_words(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: Iterable[str | None], letters: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text the index of its first word (plus the end).
 
-    A null text has no words.
+    With ``letters``, words are cut to their first letters, a stemmer for any language. A null text has
+    no words.
     """
     lowered = [(text or "").lower() for text in texts]
     lengths = np.fromiter((len(text) + 1 for text in lowered), np.int64, len(lowered))
@@ -64,6 +65,8 @@ def hashed_words(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
             codes, inside = codes[: gaps[-1] + 1], inside[: gaps[-1] + 1]
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts, ends = edges[::2], edges[1::2]
+        if letters:
+            ends = np.minimum(ends, starts + letters)
         if len(starts):
             # A polynomial hash of each word from one running sum over the window.
             forward = _powers(size, _BASE)
