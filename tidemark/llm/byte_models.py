@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,31 @@ def predict_language(documents: DataFrame, labels: DataFrame, sample_rows: int =
     letter gets ``und`` with score 0, and so does every text when nothing is labelled. Other columns are
     ignored; repeated rows are scored each time; an empty table gives an empty result.
     """
+    return _scored(documents, _language_model(documents, labels, sample_rows), {"lang_pred": "string", "score": "double"})
+
+
+def with_known_language(documents: DataFrame, least_score: float = 0.5, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The rows of ``documents`` whose language can be told with a probability of at least ``least_score``.
+
+    Learns from the rows with a declared ``lang`` and fills it in where it is null; nothing else changes. If no
+    row declares a language, no language can be told and no row is left.
+    """
+    predict = _language_model(documents, documents.select("doc_id", F.col("lang").alias("label")), sample_rows)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, at = batch["text"].to_pylist(), batch.schema.get_field_index("lang")
+            for start, end in text_batches(texts):
+                languages, scores = predict(texts[start:end])
+                part = batch.slice(start, end - start)
+                part = part.set_column(at, part.schema.field(at), pc.coalesce(part["lang"], languages.cast(part["lang"].type)))
+                keep = pc.and_(pc.greater_equal(scores, least_score), pc.not_equal(languages, UNDETERMINED))
+                yield part.filter(keep)
+
+    return documents.mapInArrow(known, documents.schema)
+
+
+def _language_model(documents: DataFrame, labels: DataFrame, sample_rows: int) -> Callable[[list[str | None]], list[pa.Array]]:
     model = TextClassifier(text_slices(labelled_sample(documents, labels, sample_rows), 2 * LANGUAGE_WINDOW), LANGUAGE_WINDOW)
 
     def predicted(texts: list[str | None]) -> list[pa.Array]:
@@ -61,7 +87,7 @@ def predict_language(documents: DataFrame, labels: DataFrame, sample_rows: int =
         names = [str(model.names[at]) if sure else UNDETERMINED for at, sure in zip(best, known)]
         return [pa.array(names, pa.string()), pa.array(np.where(known, found.max(axis=1), 0.0).astype(float))]
 
-    return _scored(documents, predicted, {"lang_pred": "string", "score": "double"})
+    return predicted
 
 
 def predict_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:

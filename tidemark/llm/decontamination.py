@@ -15,6 +15,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,33 +147,56 @@ def contaminated(
     Items are read in blocks of bounded size, and each block is looked for in one pass over all documents.
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null")
-    rows = items.where("text is not null").distinct().toLocalIterator(prefetchPartitions=True)
     schema = "doc_id long, item_id long, similarity double, first_word long"
     result = spark.createDataFrame([], schema)
-    while block := list(islice(rows, items_at_once)):
-        shared = spark.sparkContext.broadcast(([row.item_id for row in block], [row.text for row in block]))
+    for shared in _item_blocks(spark, benchmark, items_at_once):
 
         def passages(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index = Items(*shared.value)
-            for batch in batches:
-                texts = batch["text"].to_pylist()
-                for start, end in text_batches(texts):
-                    found = _verified(texts[start:end], index, similarity, radius)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            batch["doc_id"].take(pa.array([start + row[0] for row in found], pa.int64())),
-                            pa.array([row[1] for row in found], pa.int64()),
-                            pa.array([row[2] for row in found], pa.float64()),
-                            pa.array([row[3] for row in found], pa.int64()),
-                        ],
-                        ["doc_id", "item_id", "similarity", "first_word"],
-                    )
+            for batch, found in _searched(batches, shared, similarity, radius):
+                rows, items, similarities, starts = zip(*found) if found else ([], [], [], [])
+                columns = [pa.array(items, pa.int64()), pa.array(similarities, pa.float64()), pa.array(starts, pa.int64())]
+                doc_ids = batch["doc_id"].take(pa.array(rows, pa.int64()))
+                yield pa.RecordBatch.from_arrays([doc_ids, *columns], ["doc_id", "item_id", "similarity", "first_word"])
 
         result = result.union(documents.mapInArrow(passages, schema))
     return result
 
 
+def without_benchmark(
+    spark: SparkSession, documents: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS
+) -> DataFrame:
+    """The rows of ``documents`` that hold no passage of ``benchmark``, as :func:`contaminated` finds them."""
+    schema = documents.schema
+    for shared in _item_blocks(spark, benchmark, ITEMS_AT_ONCE):
+
+        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch, found in _searched(batches, shared, similarity, radius):
+                keep = np.ones(len(batch), bool)
+                keep[[row[0] for row in found]] = False
+                yield batch.filter(pa.array(keep))
+
+        documents = documents.mapInArrow(clean, schema)
+    return documents
+
+
+def _item_blocks(spark: SparkSession, benchmark: DataFrame, items_at_once: int) -> Iterator[Broadcast]:
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    rows = items.where("item_id is not null and text is not null").distinct().toLocalIterator(prefetchPartitions=True)
+    while block := list(islice(rows, items_at_once)):
+        yield spark.sparkContext.broadcast(([row.item_id for row in block], [row.text for row in block]))
+
+
+def _searched(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, similarity: float, radius: int
+) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, int, float, int]]]]:
+    """Parts of the batches with their passages: (row, item_id, similarity, first word)."""
+    items = Items(*shared.value)
+    for batch in batches:
+        texts = [text or "" for text in batch["text"].to_pylist()]
+        for start, end in text_batches(texts):
+            yield batch.slice(start, end - start), _verified(texts[start:end], items, similarity, radius)
+
+
 def _verified(texts: list[str], items: Items, similarity: float, radius: int) -> list[tuple[int, int, float, int]]:
     """(text, item_id, similarity, first word) of the best passage of each item in each text."""
     words, firsts = hashed_words(texts)

@@ -82,6 +82,21 @@ def near_duplicates(
     return rows.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
+def without_near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``documents`` with only the first document (by doc_id) of each near-duplicate class; columns stay as they are.
+
+    Of rows that repeat a doc_id, one stays.
+    """
+    classes = _stored(spark, near_duplicates(spark, documents, similarity), "classes")
+    repeated = classes.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    dropped = classes.where("doc_id <> class_id").select("doc_id")
+    kept = documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").union(once.select(documents.columns))
+
+
 def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """Write rows to the shared work folder and read them back, so that lost executors cost no rework."""
     path = scratch_path(spark, name)

@@ -11,13 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.archives import capture_index, write_archives
 from tidemark.llm.byte_models import predict_language, predict_quality
 from tidemark.llm.decontamination import contaminated
 from tidemark.llm.near_duplicates import near_duplicates
+from tidemark.llm.neighbours import nearest_neighbours
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.secrets import secret_spans
+from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.toxicity import predict_toxicity
 from tidemark.llm.training import held_out
+from tidemark.session import scratch_path
 from tidemark.sources.tables import read_table
 
 
@@ -91,3 +95,24 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to files, and describe each document as read back from them."""
+    path = scratch_path(spark, "token-ids")
+    write_token_files(read_table(spark, folder, "documents"), path, vocabulary("byte_bpe_50k.json"), end_id=0)
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return read_token_files(spark, path).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+
+
+def page_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, and list every capture as read back from them."""
+    path = scratch_path(spark, "archives")
+    write_archives(spark, read_table(spark, folder, "pages"), path)
+    return capture_index(spark, path)
