@@ -2,9 +2,9 @@
 
 Documents with the same words are one text from the start. Signatures of five-word shingles are cut
 into bands, and texts that agree in a band share a bucket. Each text of a bucket is compared with the
-bucket's first text; texts that this leaves in different classes are then compared with every text of
-their bucket outside their class. So no two texts of a class are compared needlessly, and no pair that
-shares a bucket and could join two classes is left out.
+bucket's first text. While a bucket still holds several classes, its texts outside the largest class are
+compared with more and more of the others. So a large group soon becomes one class and isn't compared in
+all pairs, and no pair that shares a bucket and could join two classes is left out.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.bagminhash import signatures
@@ -55,24 +55,45 @@ def near_duplicates(
     close = F.expr(f"least(size, other_size) >= {similarity} * greatest(size, other_size)")
     pairs = shared.select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"), "size", F.col("first.size").alias("other_size"))
     pairs = _stored(spark, pairs.where(close & F.expr("a <> b")).select("a", "b").distinct(), "pairs")
-    links = _stored(spark, _verified(spark, documents, pairs, similarity), "links")
+    # Only documents that share a bucket are ever compared. Their number grows with the corpus, so this join is
+    # always shuffled; their texts are stored once for all comparisons.
+    wanted = shared.select("doc_id").distinct().hint("merge")
+    held = _stored(spark, documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "held")
+    links = _stored(spark, _verified(held, pairs, similarity), "links")
     classes = connected_components(spark, links)
 
-    # Buckets that still hold several classes: compare all texts outside the largest with the others.
-    members = shared.select("bucket", "doc_id", "size").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = _stored(spark, members.withColumn("component", F.coalesce("component", "doc_id")), "members")
-    counts = members.groupBy("bucket", "component").count()
-    main = counts.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("classes"))
-    mixed = members.join(main.where("classes > 1").select("bucket", "main.component").withColumnRenamed("component", "main"), "bucket")
-    outside = mixed.where("component <> main").select(
-        "bucket", F.col("doc_id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component")
-    )
-    rest = mixed.join(outside, "bucket").where(close & F.expr("component <> other_component"))
-    rest = rest.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-    rest = _stored(spark, rest.join(pairs, ["a", "b"], "left_anti"), "pairs")
-    more = _stored(spark, _verified(spark, documents, rest, similarity), "links")
-    if not more.isEmpty():
-        classes = connected_components(spark, links.union(more))
+    # Buckets that still hold several classes: compare each text outside the largest class with those that follow it
+    # in the bucket, a few at first and then ever more, until all were compared or have come into one class.
+    ranked = shared.select("bucket", "doc_id", "size", F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id")).alias("place"))
+    members, step, reach = _stored(spark, ranked, "members"), 1, 8
+    while True:
+        known = members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        known = known.withColumn("component", F.coalesce("component", "doc_id"))
+        counts = known.groupBy("bucket", "component").count()
+        mixed = counts.groupBy("bucket").agg(
+            F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("classes"), F.sum("count").alias("texts")
+        )
+        mixed = mixed.where(f"classes > 1 and texts > {step}").drop("classes")
+        members = _stored(spark, known.join(mixed, "bucket"), "members")
+        if members.isEmpty():
+            break
+        # Going round the bucket, so that every pair is met from either side.
+        offsets = F.explode(F.sequence(F.lit(step), F.least(F.col("texts") - 1, F.lit(reach))))
+        outside = members.where("component <> main").withColumn("offset", offsets).select(
+            "bucket",
+            F.expr("cast((place - 1 + offset) % texts + 1 as int)").alias("place"),
+            F.col("doc_id").alias("other"),
+            F.col("size").alias("other_size"),
+            F.col("component").alias("other_component"),
+        )
+        rest = members.join(outside, ["bucket", "place"]).where(close & F.expr("component <> other_component"))
+        rest = rest.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+        more = _stored(spark, _verified(held, rest.join(pairs, ["a", "b"], "left_anti"), similarity), "links")
+        if not more.isEmpty():
+            links = links.union(more)
+            classes = connected_components(spark, links)
+        members = members.select("bucket", "doc_id", "size", "place")
+        step, reach = reach + 1, reach * 4
 
     named = texts.select("content", F.col("t.doc_id").alias("node")).join(classes, "node", "left")
     named = named.select("content", F.coalesce("component", "node").alias("class_id"))
@@ -141,7 +162,7 @@ def _contents(words: np.ndarray, firsts: np.ndarray) -> list[bytes]:
     return [row.tobytes() for row in np.stack(sums, axis=1)]
 
 
-def _verified(spark: SparkSession, documents: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+def _verified(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose texts have the wanted similarity."""
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,8 +173,6 @@ def _verified(spark: SparkSession, documents: DataFrame, pairs: DataFrame, simil
                 close = multiset_similarity(lefts[start:end], rights[start:end]) >= similarity
                 yield batch.slice(start, end - start).select(["a", "b"]).filter(pa.array(close))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = _stored(spark, documents.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
     joined = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(kept, "a long, b long")
 
