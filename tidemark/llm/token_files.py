@@ -19,7 +19,7 @@ from tidemark.llm.id_coder import decode, encode
 from tidemark.llm.tokens import text_batches, tokenizer
 
 #: A segment ends with the document that brings it to so many ids.
-SEGMENT_IDS = 1 << 22
+SEGMENT_IDS = 1 << 21
 
 
 def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id: int, segment_ids: int = SEGMENT_IDS) -> None:

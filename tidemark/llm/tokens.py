@@ -21,7 +21,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SIGN = r"!-/:-@\[-`{-~"
 _PIECES = re.compile(f" ?[A-Za-z]+(?=[{_SIGN}])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _WORDS = re.compile(f"[A-Za-z]+(?=[{_SIGN}])|[^{_SPACE}]+")
-_MOST_PIECES = 600_000
+_MOST_PIECES = 350_000
 
 
 class PieceTokenizer:
@@ -83,7 +83,7 @@ def ids_crc32(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4", copy=False).tobytes())
 
 
-def text_batches(texts: list[str | None], most_characters: int = 1 << 22) -> Iterator[tuple[int, int]]:
+def text_batches(texts: list[str | None], most_characters: int = 1 << 21) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about ``most_characters`` at most, or a single longer text."""
     start = size = 0
     for row, text in enumerate(texts):
