@@ -16,7 +16,7 @@ from tidemark.sources import store
 def copy_folder(src: str, dst) -> str:
     dst.mkdir(parents=True, exist_ok=True)
     for t in FEED_TABLES:
-        shutil.copy(f"{src}/{t}.parquet", dst / f"{t}.parquet")
+        shutil.copyfile(f"{src}/{t}.parquet", dst / f"{t}.parquet")
     return str(dst)
 
 

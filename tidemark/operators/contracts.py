@@ -110,7 +110,11 @@ def drift_summary(issues: DataFrame, runs: DataFrame) -> DataFrame:
         F.count(F.when(F.col("issue") == "added", 1)).cast("int").alias("added"),
         F.count(F.when(F.col("issue") == "type_mismatch", 1)).cast("int").alias("mismatched"),
     )
-    out = runs.select(*RUN_KEYS).distinct().join(counts, RUN_KEYS, "left").fillna(0, ["missing", "added", "mismatched"])
+    # The row for the stored state has no feed, so keys are compared null-safely.
+    wanted, counts = runs.select(*RUN_KEYS).distinct().alias("r"), counts.alias("c")
+    same = F.expr(" and ".join(f"r.{key} <=> c.{key}" for key in RUN_KEYS))
+    out = wanted.join(counts, same, "left").select("r.*", "missing", "added", "mismatched")
+    out = out.fillna(0, ["missing", "added", "mismatched"])
     return out.withColumn("passed", (F.col("missing") + F.col("added") + F.col("mismatched")) == 0)
 
 

@@ -252,7 +252,7 @@ def state_bootstrap(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.plans.replay_queries import passing_runs
 
     d = FeedData(spark, root)
-    new_feeds = d.tables.feeds.select("feed_id").join(d.state.select("feed_id"), "feed_id", "left_anti")
+    new_feeds = d.tables.feeds.select("feed_id").join(d.state.select("feed_id").distinct(), "feed_id", "left_anti")
     runs = applied_runs(d.published.join(new_feeds, "feed_id", "left_semi"), passing_runs(d))
     first = runs.where(F.col("run_seq") == 1)
     snaps = run_snapshots(typed_records(d.published_records), first)

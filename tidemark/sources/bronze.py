@@ -114,8 +114,17 @@ def _is_object(v: Column) -> Column:
 
 
 def body_items(body: Column) -> Column:
-    """The elements of a JSON array body as ``array<variant>``; NULL when the body is not an array."""
-    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+    """The elements of a JSON array body as ``array<variant>``; NULL when the body is not an array.
+
+    One record that repeats a field name keeps the whole body from being parsed at once. Such a body is
+    parsed element by element, and the odd record keeps its contract fields, as text.
+    """
+    fields = ", ".join(f"`{field}` string" for field in RECORD_FIELDS)
+    single = F.transform(
+        F.from_json(body, "array<string>"),
+        lambda item: F.coalesce(F.try_parse_json(item), F.try_parse_json(F.to_json(F.from_json(item, fields)))),
+    )
+    return F.coalesce(F.try_variant_get(F.try_parse_json(body), "$", "array<variant>"), single)
 
 
 def object_count(items: Column) -> Column:

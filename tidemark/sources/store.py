@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,10 +190,9 @@ class VersionedStore:
         v = (self.current_version() or 0) + 1 if version is None else version
         known = version is not None
         path = self._new_path(v)
-        counted = Observation(f"rows_v{v}")
-        rows_df = df.select(*self.schema.fieldNames()).observe(counted, F.count(F.lit(1)).alias("rows"))
-        write_partitioned(rows_df, path, self.partition_by)
-        rows = counted.get["rows"]
+        write_partitioned(df.select(*self.schema.fieldNames()), path, self.partition_by)
+        # Counted from the written files' footers; an empty table leaves no file.
+        rows = read_partitioned(self.spark, path, self.schema, self.partition_by).count()
         published = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame([(v, path, rows, published)], VERSION_SCHEMA)
         append_manifest(entry, self.manifest_path, ["version"], check=not known)
