@@ -20,12 +20,12 @@ from tidemark.llm.training import labelled_sample
 from tidemark.llm.words import hashed_words
 
 #: At most so many labelled documents serve as examples, and so many terms tell them apart.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 8000
 TERMS = 4096
 NEIGHBOURS = 15
 STEM_LETTERS = 5
 USES = 4
-BLOCK = 64
+BLOCK = 1024
 
 #: Chi-square with one degree of freedom at a chance of about one in two million.
 _LEAST_CHI_SQUARE = 27.0
