@@ -2,9 +2,9 @@
 
 Documents with the same words are one text from the start. Signatures of five-word shingles are cut
 into bands, and texts that agree in a band share a bucket. Each text of a bucket is compared with the
-bucket's first text. While a bucket still holds several classes, its texts outside the largest class are
-compared with more and more of the others. So a large group soon becomes one class and isn't compared in
-all pairs, and no pair that shares a bucket and could join two classes is left out.
+bucket's first and last text. Where a bucket still holds several classes, its texts outside the largest
+class are compared with those that share one of their rarest shingles: two texts as similar as wanted
+always do, so no link is lost, and a large group is never compared in all pairs.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from tidemark.session import scratch_path
 SIMILARITY = 0.8
 BANDS = 28
 BAND_ROWS = 6
+#: Shingles are counted in a table of this fixed size, which orders them from rare to common.
+_COUNTERS = 1 << 22
 
 
 def near_duplicates(
@@ -49,12 +51,14 @@ def near_duplicates(
     # Copies: one text stands for all documents with the same words.
     texts = _stored(spark, signed.where("size > 0").groupBy("content").agg(F.min(F.struct("doc_id", "size", "bands")).alias("t")), "texts")
     buckets = texts.select("t.doc_id", "t.size", F.explode("t.bands").alias("bucket"))
-    firsts = buckets.groupBy("bucket").agg(F.min(F.struct("doc_id", "size")).alias("first"), F.count("*").alias("texts"))
-    shared = _stored(spark, buckets.join(firsts.where("texts > 1").select("bucket", "first"), "bucket"), "shared")
-
-    close = F.expr(f"least(size, other_size) >= {similarity} * greatest(size, other_size)")
-    pairs = shared.select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b"), "size", F.col("first.size").alias("other_size"))
-    pairs = _stored(spark, pairs.where(close & F.expr("a <> b")).select("a", "b").distinct(), "pairs")
+    ends = F.array(F.min(F.struct("doc_id", "size")), F.max(F.struct("doc_id", "size"))).alias("ends")
+    ends = buckets.groupBy("bucket").agg(ends, F.count("*").alias("texts")).where("texts > 1")
+    shared = _stored(spark, buckets.join(ends, "bucket"), "shared")
+
+    pairs = shared.select("doc_id", "size", F.explode("ends").alias("end")).where("doc_id <> end.doc_id")
+    pairs = pairs.where(f"least(size, end.size) >= {similarity} * greatest(size, end.size)")
+    pairs = pairs.select(F.least("doc_id", "end.doc_id").alias("a"), F.greatest("doc_id", "end.doc_id").alias("b"))
+    pairs = _stored(spark, pairs.distinct(), "pairs")
     # Only documents that share a bucket are ever compared. Their number grows with the corpus, so this join is
     # always shuffled; their texts are stored once for all comparisons.
     wanted = shared.select("doc_id").distinct().hint("merge")
@@ -62,38 +66,18 @@ def near_duplicates(
     links = _stored(spark, _verified(held, pairs, similarity), "links")
     classes = connected_components(spark, links)
 
-    # Buckets that still hold several classes: compare each text outside the largest class with those that follow it
-    # in the bucket, a few at first and then ever more, until all were compared or have come into one class.
-    ranked = shared.select("bucket", "doc_id", "size", F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id")).alias("place"))
-    members, step, reach = _stored(spark, ranked, "members"), 1, 8
-    while True:
-        known = members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        known = known.withColumn("component", F.coalesce("component", "doc_id"))
-        counts = known.groupBy("bucket", "component").count()
-        mixed = counts.groupBy("bucket").agg(
-            F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("classes"), F.sum("count").alias("texts")
-        )
-        mixed = mixed.where(f"classes > 1 and texts > {step}").drop("classes")
-        members = _stored(spark, known.join(mixed, "bucket"), "members")
-        if members.isEmpty():
-            break
-        # Going round the bucket, so that every pair is met from either side.
-        offsets = F.explode(F.sequence(F.lit(step), F.least(F.col("texts") - 1, F.lit(reach))))
-        outside = members.where("component <> main").withColumn("offset", offsets).select(
-            "bucket",
-            F.expr("cast((place - 1 + offset) % texts + 1 as int)").alias("place"),
-            F.col("doc_id").alias("other"),
-            F.col("size").alias("other_size"),
-            F.col("component").alias("other_component"),
-        )
-        rest = members.join(outside, ["bucket", "place"]).where(close & F.expr("component <> other_component"))
-        rest = rest.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-        more = _stored(spark, _verified(held, rest.join(pairs, ["a", "b"], "left_anti"), similarity), "links")
-        if not more.isEmpty():
-            links = links.union(more)
-            classes = connected_components(spark, links)
-        members = members.select("bucket", "doc_id", "size", "place")
-        step, reach = reach + 1, reach * 4
+    # In buckets of up to three texts, all pairs have been compared by now.
+    known = shared.where("texts > 3").select("bucket", "doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    known = known.withColumn("component", F.coalesce("component", "doc_id"))
+    counts = known.groupBy("bucket", "component").count()
+    mixed = counts.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("classes"))
+    split = known.join(mixed.where("classes > 1"), "bucket")
+    split = split.groupBy("doc_id", "component").agg(F.max(F.expr("component <> main")).alias("outside"))
+    split = _stored(spark, held.join(split, "doc_id"), "split")
+    rest = _sharing_rare_shingles(spark, split, similarity).join(pairs, ["a", "b"], "left_anti")
+    more = _stored(spark, _verified(held, rest, similarity), "links")
+    if not more.isEmpty():
+        classes = connected_components(spark, links.union(more))
 
     named = texts.select("content", F.col("t.doc_id").alias("node")).join(classes, "node", "left")
     named = named.select("content", F.coalesce("component", "node").alias("class_id"))
@@ -162,6 +146,61 @@ def _contents(words: np.ndarray, firsts: np.ndarray) -> list[bytes]:
     return [row.tobytes() for row in np.stack(sums, axis=1)]
 
 
+def _commonness(texts: DataFrame) -> np.ndarray:
+    """How many texts hold a shingle, as a power of two, for each counter; shingles may share a counter."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(_COUNTERS, np.int64)
+        for batch in batches:
+            held = batch["text"].to_pylist()
+            for start, end in text_batches(held):
+                values, _, _ = counted_shingles(*hashed_words(held[start:end]))
+                slots, counts = np.unique(values % np.uint64(_COUNTERS), return_counts=True)
+                found[slots.astype(np.int64)] += counts
+        slots = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(found[slots])], ["slot", "texts"])
+
+    counts = texts.select("text").mapInArrow(counted, "slot long, texts long").groupBy("slot").agg(F.sum("texts").alias("texts"))
+    common = counts.where("texts > 1").select(F.col("slot").cast("int"), F.log2("texts").cast("byte").alias("power")).toArrow()
+    powers = np.zeros(_COUNTERS, np.int8)
+    powers[common["slot"].to_numpy()] = common["power"].to_numpy()
+    return powers
+
+
+def _sharing_rare_shingles(spark: SparkSession, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (doc_id, text, component, outside) of different components that may be similar enough.
+
+    At least one of the two is ``outside``. With the shingles of all texts in one order, rare ones first, a
+    pair's first common shingle must leave enough shingles after it in both texts. So only the first fifth of
+    a text's shingles (at a similarity of 0.8) can be that shingle. A repeated shingle counts as several.
+    """
+    powers = _commonness(texts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = batch["text"].to_pylist()
+            for start, end in text_batches(held):
+                values, counts, firsts = counted_shingles(*hashed_words(held[start:end]))
+                owner = np.repeat(np.repeat(np.arange(end - start), np.diff(firsts)), counts)
+                repeat = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+                shingle = np.repeat(values, counts)
+                keys = mix(shingle | repeat.astype(np.uint64) << np.uint64(44))
+                order = np.lexsort((keys, powers[(shingle % np.uint64(_COUNTERS)).astype(np.int64)], owner))
+                sizes = np.bincount(owner, minlength=end - start)
+                size = sizes[owner]
+                left = np.cumsum(sizes)[owner] - np.arange(len(owner))
+                early = left >= similarity * size - 1e-6
+                rows = batch.slice(start, end - start).select(["doc_id", "component", "outside"]).take(pa.array(owner[early]))
+                columns = [*rows.columns, pa.array(keys[order][early].view(np.int64)), pa.array(size[early]), pa.array(left[early])]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "component", "outside", "shingle", "size", "left"])
+
+    schema = "doc_id long, component long, outside boolean, shingle long, size long, left long"
+    rare = _stored(spark, texts.select("doc_id", "text", "component", "outside").mapInArrow(rarest, schema), "rare")
+    pairs = rare.where("outside").alias("x").join(rare.alias("y"), "shingle").where("x.component <> y.component")
+    pairs = pairs.where(f"least(x.left, y.left) >= {similarity / (1 + similarity)} * (x.size + y.size) - 1e-6")
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose texts have the wanted similarity."""
 
