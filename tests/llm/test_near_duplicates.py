@@ -61,5 +61,17 @@ def test_a_large_group_of_near_copies_is_one_class(spark, documents):
     assert {row.class_id for row in near_duplicates(spark, documents(texts)).collect()} == {0}
 
 
+def test_a_group_with_close_and_distant_copies(spark, documents):
+    draw = random.Random(8)
+    texts = []
+    for n in range(150):
+        words = [f"word{n}" for n in range(120)]
+        for place in draw.sample(range(120), draw.randrange(1, 9)):
+            words[place] = f"odd{draw.randrange(10**6)}"
+        texts.append(" ".join(words))
+    found = {row.doc_id: row.class_id for row in near_duplicates(spark, documents(texts)).collect()}
+    assert found == classes_by_all_pairs(texts) and len(set(found.values())) > 20
+
+
 def test_an_empty_table_gives_no_rows(spark, documents):
     assert near_duplicates(spark, documents([])).collect() == []
