@@ -160,6 +160,17 @@ def enforce(summary: DataFrame, label: str = "snapshot") -> None:
         )
 
 
+def enforce_table(df: DataFrame, contract: DataFrame, allowed: list[str]) -> None:
+    """Raise :class:`SchemaDriftError` naming every column of ``df`` that differs from its contract.
+
+    Columns in ``allowed`` may be there although the contract doesn't list them.
+    """
+    found = [r for r in table_drift(df, contract).collect() if r["issue"] != "added" or r["column_name"] not in allowed]
+    if found:
+        columns = sorted(f"{r['column_name']} ({r['issue']}, expected {r['expected']}, found {r['actual']})" for r in found)
+        raise SchemaDriftError("the table drifted from its contract: " + "; ".join(columns))
+
+
 def accepted_additions(evolution: DataFrame, allowed: list[str]) -> list[str]:
     """Allowed fields that some accepted run adds; a short list read on the driver."""
     rows = evolution.where("accepted").select(F.explode("added_columns").alias("c")).distinct().collect()

@@ -98,8 +98,8 @@ class SilverResult:
 def silver(d: FeedData, wh: Warehouse, base: DataFrame | None = None) -> SilverResult:
     """Merge each feed's latest published run into the state and store the new version.
 
-    Feeds whose latest run drifts from the snapshot contract keep their state;
-    records with rejected keys are quarantined; when no feed has a change the
+    A state whose columns differ from the state contract raises an error. Feeds
+    whose latest run drifts from the snapshot contract keep their state; records with rejected keys are quarantined; when no feed has a change the
     state is not rewritten. The new version is published only after it is
     fully written.
     """
@@ -114,8 +114,10 @@ def silver(d: FeedData, wh: Warehouse, base: DataFrame | None = None) -> SilverR
 
 
 def _silver(d: FeedData, wh: Warehouse, state: DataFrame) -> SilverResult:
+    # The state also names the feed of each row, which its contract doesn't list.
+    contracts.enforce_table(state, contracts.contract_columns(d.tables.schema_contract, "state"), allowed=["feed_id"])
     contract = contracts.contract_columns(d.tables.schema_contract, "snapshot")
-    drift = contracts.drift(contracts.profile(d.latest_raw_records), d.latest, contract)
+    drift =contracts.drift(contracts.profile(d.latest_raw_records), d.latest, contract)
     check = contracts.drift_summary(drift, d.latest)
     runs = d.latest.join(check.where("passed").select(*RUN_KEYS), RUN_KEYS, "left_semi")
     snapshot = d.snapshot.join(runs.select("feed_id"), "feed_id", "left_semi")
@@ -129,7 +131,8 @@ def _silver(d: FeedData, wh: Warehouse, state: DataFrame) -> SilverResult:
         changed = rows.where(actions).limit(1).count() > 0
         versions = store.VersionedStore(d.spark, wh.silver, ["state"])
         if not changed:
-            return SilverResult(state.select(*STATE_COLUMNS), False, versions.current_version())
+            unchanged = state.select(*STATE_COLUMNS).withColumn("id", F.lower("id"))
+            return SilverResult(unchanged, False, versions.current_version())
         v = versions.write(cdc.merge(snapshot, state, runs, rows))
     finally:
         rows.unpersist()
@@ -234,7 +237,9 @@ def full_replace(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(scratch_path(spark, "warehouse"))
     versions = store.VersionedStore(spark, wh.silver, ["state"])
     versions.write(d.state.select(*STATE_COLUMNS))
-    silver(d, wh, base=versions.read(1))
+    result = silver(d, wh, base=versions.read(1))
+    if not result.changed:
+        versions.write(result.state)
     return versions.read()
 
 

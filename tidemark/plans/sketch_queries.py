@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import sketches
 from tidemark.plans.context import FeedData
@@ -11,8 +12,11 @@ from tidemark.sources.bronze import typed_records
 
 
 def approx_distinct_entities(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct keys each feed has shown across its published runs."""
-    return sketches.distinct_keys(typed_records(FeedData(spark, root).published_records))
+    """Estimated distinct keys each feed has shown across its published runs; 0 for runs without a valid key."""
+    d = FeedData(spark, root)
+    found = sketches.distinct_keys(typed_records(d.published_records))
+    keys = F.coalesce("distinct_keys", F.lit(0)).cast("bigint").alias("distinct_keys")
+    return d.published.select("feed_id").distinct().join(found, "feed_id", "left").select("feed_id", keys)
 
 
 def approx_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -86,14 +86,14 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, parti
 def land_pages(pages: DataFrame, path: str) -> None:
     """Land page bodies unparsed, partitioned by feed, run and page.
 
-    Pages already in the store are skipped, so a restarted landing never
-    stores a page twice.
+    Copies already in the store are skipped, so a restarted landing never
+    stores a copy twice. A copy that landed later is added and counts from then on.
     """
     rows = pages.select(*RAW_SCHEMA.fieldNames())
     spark = pages.sparkSession
     if path_exists(spark, path):
         landed = read_partitioned(spark, path, RAW_SCHEMA, ["feed_id", "run_id", "page"])
-        rows = rows.join(landed.select("feed_id", "run_id", "page"), ["feed_id", "run_id", "page"], "left_anti")
+        rows = rows.alias("l").join(landed.alias("r"), _same_copy(), "left_anti")
     encoded = rows.select("*", *[partition_value(F.col(c)).alias(f"p_{c}") for c in ("feed_id", "run_id", "page")])
     (
         encoded.repartition("p_feed_id", "p_run_id", "p_page")
@@ -103,8 +103,15 @@ def land_pages(pages: DataFrame, path: str) -> None:
     )
 
 
+def _same_copy() -> Column:
+    return F.expr("l.feed_id <=> r.feed_id and l.run_id <=> r.run_id and l.page <=> r.page and l.landed_at <=> r.landed_at")
+
+
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    return read_partitioned(spark, path, RAW_SCHEMA, ["feed_id", "run_id", "page"])
+    """The copy of each page that landed last."""
+    landed = read_partitioned(spark, path, RAW_SCHEMA, ["feed_id", "run_id", "page"])
+    newest = landed.groupBy("feed_id", "run_id", "page").agg(F.max("landed_at").alias("landed_at"))
+    return landed.alias("l").join(newest.alias("r"), _same_copy(), "left_semi")
 
 
 # Append-only manifests ------------------------------------------------------

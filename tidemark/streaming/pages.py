@@ -31,25 +31,38 @@ def start_page_parser(pages: DataFrame, sink: str, checkpoint: str, available_no
     """Start a streaming query that parses a stream of raw pages into ``sink``."""
 
     log = CommitLog(pages.sparkSession, sink)
+    copies = _copy_log(pages.sparkSession, sink)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         name = f"batch{batch_id:09d}"
-        target = log.new_path(name)
-        parse_batch(batch).withColumn("batch", F.lit(batch_id)).write.parquet(target)
-        log.commit(name, target)
+        landed = batch.groupBy(*PAGE_KEYS).agg(F.max(F.struct("landed_at", "requested_at")).alias("c"))
+        landed = landed.select(*PAGE_KEYS, "c.landed_at", "c.requested_at")
+        # Records first: they stay hidden until their page's copy is committed.
+        for rows, to in ((parse_batch(batch), log), (landed, copies)):
+            target = to.new_path(name)
+            rows.withColumn("batch", F.lit(batch_id)).write.parquet(target)
+            to.commit(name, target)
 
     writer = pages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _copy_log(spark: SparkSession, sink: str) -> CommitLog:
+    """Every landed copy of a page, also those that hold no record."""
+    return CommitLog(spark, f"{sink}/copies")
+
+
 def parsed_records(spark: SparkSession, sink: str) -> DataFrame:
-    """Records of the newest copy of each page across all batches written to ``sink``."""
-    paths = CommitLog(spark, sink).latest()
-    if not paths:
+    """Records of the newest copy of each page across all batches written to ``sink``.
+
+    A newest copy without records leaves the page without rows.
+    """
+    paths, copies = CommitLog(spark, sink).latest(), _copy_log(spark, sink).latest()
+    if not copies:
         return None
     records = spark.read.parquet(*paths)
-    newest = records.groupBy(*PAGE_KEYS).agg(
+    newest = spark.read.parquet(*copies).groupBy(*PAGE_KEYS).agg(
         F.max(F.struct("landed_at", "requested_at", "batch")).alias("_w")
     ).select(*PAGE_KEYS, F.col("_w.landed_at").alias("landed_at"), F.col("_w.requested_at").alias("requested_at"),
              F.col("_w.batch").alias("batch"))
