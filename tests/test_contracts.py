@@ -62,9 +62,10 @@ def test_enforce_names_every_kind(spark, contract):
         "feed_id bigint, run_id string, page int, body string",
     )
     runs = pages.select("feed_id", "run_id").distinct()
-    summary = contracts.drift_summary(contracts.drift(contracts.profile(page_records(pages)), runs, contract), runs)
-    with pytest.raises(contracts.SchemaDriftError, match="missing=1 added=1 mismatched=2"):
-        contracts.enforce(summary)
+    issues = contracts.drift(contracts.profile(page_records(pages)), runs, contract)
+    named = r"1/r: address_3 \(missing\), address_3 \(type_mismatch\), phone \(type_mismatch\), rating_hint \(added\)"
+    with pytest.raises(contracts.SchemaDriftError, match=named):
+        contracts.enforce(issues)
 
 
 def test_allowed_addition_is_carried_into_the_state(spark, contract):

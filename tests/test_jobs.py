@@ -44,8 +44,8 @@ def test_second_merge_of_the_same_run_writes_nothing(spark, sf01, tmp_path):
 def test_rejected_keys_are_quarantined(spark, sf01, tmp_path):
     wh = jobs.Warehouse(str(tmp_path / "wh"))
     jobs.silver(FeedData(spark, sf01), wh)
-    reasons = {r["reason"] for r in spark.read.parquet(wh.quarantine).collect()}
-    assert reasons and reasons <= {"null", "malformed", "conflict"}
+    reasons = {r["reason"] for r in store.read_quarantine(spark, wh.quarantine).collect()}
+    assert reasons and reasons <= {"null", "malformed", "conflict", "contract"}
 
 
 def test_failed_write_keeps_the_previous_version(spark, tmp_path):

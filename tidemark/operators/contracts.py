@@ -144,20 +144,17 @@ class SchemaDriftError(ValueError):
     """A run or table drifted from its contract."""
 
 
-def enforce(summary: DataFrame, label: str = "snapshot") -> None:
-    """Raise :class:`SchemaDriftError` naming all three kinds of drift when any run fails.
+def enforce(issues: DataFrame, label: str = "snapshot") -> None:
+    """Raise :class:`SchemaDriftError` naming every drifted column of every run, if there is any.
 
-    Only the failing runs' counts (a few rows per run) reach the driver.
+    ``issues`` is the result of :func:`drift`; only its few rows per drifted run reach the driver.
     """
-    failing = summary.where(~F.col("passed")).collect()
-    if failing:
-        lines = [
-            f"{r['feed_id']}/{r['run_id']}: missing={r['missing']} added={r['added']} mismatched={r['mismatched']}"
-            for r in failing
-        ]
-        raise SchemaDriftError(
-            f"{label} drifted from its contract (missing columns, added columns, type mismatches): " + "; ".join(lines)
-        )
+    found = issues.groupBy(*RUN_KEYS).agg(
+        F.array_sort(F.collect_set(F.concat_ws(" ", "column_name", F.concat(F.lit("("), "issue", F.lit(")"))))).alias("columns")
+    )
+    lines = [f"{r['feed_id']}/{r['run_id']}: {', '.join(r['columns'])}" for r in found.orderBy(*RUN_KEYS).collect()]
+    if lines:
+        raise SchemaDriftError(f"{label} drifted from its contract: " + "; ".join(lines))
 
 
 def enforce_table(df: DataFrame, contract: DataFrame, allowed: list[str]) -> None:

@@ -50,6 +50,17 @@ def accept_keys(records: DataFrame, by: Sequence[str] = ("feed_id", "run_id"), c
     )
 
 
+def refused_records(records: DataFrame, passing: DataFrame) -> DataFrame:
+    """Every record the merge leaves out, with its ``reason``.
+
+    All records of a run that isn't in ``passing`` are refused for 'contract'; in other runs the
+    reasons are those of :func:`rejected_records`.
+    """
+    by = ["feed_id", "run_id"]
+    drifted = records.join(passing, by, "left_anti").withColumn("reason", F.lit("contract"))
+    return rejected_records(records.join(passing, by, "left_semi")).unionByName(drifted)
+
+
 def rejected_records(records: DataFrame, by: Sequence[str] = ("feed_id", "run_id")) -> DataFrame:
     """Every rejected record with its ``reason``: 'null', 'malformed' or 'conflict'."""
     basic = records.withColumn(

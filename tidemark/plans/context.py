@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.snapshot import accept_keys
+from tidemark.schema import STATE_SCHEMA
+from tidemark.sources import store
 from tidemark.sources.bronze import (
     RUN_KEYS,
     counted_pages,
@@ -20,16 +23,29 @@ from tidemark.sources.tables import Tables
 
 
 class FeedData:
-    """The input tables of one folder and the frames every stage derives from them."""
+    """The input tables of one folder and the frames every stage derives from them.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a ``day``, only fetch runs started on that day are seen.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, day: dt.date | None = None):
         self.spark = spark
         self.root = root
+        self.day = day
         self.tables = Tables(spark, root)
+        if day:
+            for name in ("fetch_runs", "raw_pages"):
+                self.tables.keep(name, self._of_day())
+
+    def _of_day(self) -> Column:
+        return F.col("run_id").startswith(f"{self.day:%Y%m%d}-") if self.day else F.lit(True)
 
-    @property
+    @cached_property
     def state(self) -> DataFrame:
-        return self.tables.current_values
+        """The state to start from; empty in a folder that has none yet."""
+        if store.path_exists(self.spark, f"{self.root.rstrip('/')}/current_values.parquet"):
+            return self.tables.current_values
+        return self.spark.createDataFrame([], STATE_SCHEMA)
 
     @cached_property
     def published(self) -> DataFrame:
@@ -93,5 +109,25 @@ class FeedData:
         return runs.select("feed_id", "run_id", "run_ts")
 
 
+class LandedData(FeedData):
+    """The same frames over what the bronze stage has landed and published."""
+
+    def __init__(self, source: FeedData, pages_path: str, manifest_path: str):
+        super().__init__(source.spark, source.root, source.day)
+        self._pages_path = pages_path
+        self._manifest_path = manifest_path
+
+    @cached_property
+    def published(self) -> DataFrame:
+        return self.spark.read.parquet(self._manifest_path).where(self._of_day()).select(*RUN_KEYS, "run_ts", "committed_at")
+
+    @cached_property
+    def counted(self) -> DataFrame:
+        return store.read_landed(self.spark, self._pages_path).where(self._of_day())
+
+    def pages_of(self, runs: DataFrame) -> DataFrame:
+        return self.counted.join(runs.select(*RUN_KEYS, "run_ts"), RUN_KEYS)
+
+
 def lower_id(df: DataFrame) -> DataFrame:
     return df.withColumn("id", F.lower("id"))

@@ -15,14 +15,14 @@ from pyspark.sql import types as T
 
 from tidemark.operators import cdc, contracts, ingest
 from tidemark.operators.aggregates import count_by
-from tidemark.operators.snapshot import rejected_records
+from tidemark.operators.snapshot import refused_records
 from tidemark.plans import bronze_queries
-from tidemark.plans.context import FeedData
+from tidemark.plans.context import FeedData, LandedData
 from tidemark.plans.gold_queries import GOLD_DIMENSIONS
 from tidemark.schema import ACTIONS, STATE_COLUMNS, STATE_SCHEMA, STILL_DELETED
 from tidemark.session import scratch_path
 from tidemark.sources import store
-from tidemark.sources.bronze import PAGE_KEYS, RUN_KEYS, typed_records
+from tidemark.sources.bronze import RUN_KEYS, typed_records
 
 GOLD_SCHEMA = T.StructType(
     [
@@ -62,6 +62,10 @@ class Warehouse:
     def gold(self, dimension: str) -> str:
         return f"{self.root}/gold/{dimension}"
 
+    @property
+    def daily_counts(self) -> str:
+        return f"{self.root}/gold/by_day"
+
 
 # Bronze ---------------------------------------------------------------------
 
@@ -95,34 +99,41 @@ class SilverResult:
     version: int | None
 
 
-def silver(d: FeedData, wh: Warehouse, base: DataFrame | None = None) -> SilverResult:
+def silver(d: FeedData, wh: Warehouse, base: DataFrame | None = None, strict: bool = False) -> SilverResult:
     """Merge each feed's latest published run into the state and store the new version.
 
-    A state whose columns differ from the state contract raises an error. Feeds
-    whose latest run drifts from the snapshot contract keep their state; records with rejected keys are quarantined; when no feed has a change the
-    state is not rewritten. The new version is published only after it is
-    fully written.
+    The state is ``base``, else the last version stored here, else the folder's
+    stored state. A state whose columns differ from the state contract raises an
+    error. Feeds whose latest run drifts from the snapshot contract keep their
+    state (with ``strict``, an error names the drifted columns instead); refused
+    records are quarantined. When no feed has a change the state is not
+    rewritten. The new version is published only after it is fully written.
     """
-    state = d.state if base is None else base
+    state = store.VersionedStore(d.spark, wh.silver, ["state"]).read() if base is None else base
+    state = d.state if state is None else state
     # The latest run's pages feed the contract check, the quarantine and the merge;
     # they are read and de-duplicated once.
     pages = d.latest_pages.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _silver(d, wh, state)
+        return _silver(d, wh, state, strict)
     finally:
         pages.unpersist()
 
 
-def _silver(d: FeedData, wh: Warehouse, state: DataFrame) -> SilverResult:
+def _silver(d: FeedData, wh: Warehouse, state: DataFrame, strict: bool) -> SilverResult:
     # The state also names the feed of each row, which its contract doesn't list.
     contracts.enforce_table(state, contracts.contract_columns(d.tables.schema_contract, "state"), allowed=["feed_id"])
     contract = contracts.contract_columns(d.tables.schema_contract, "snapshot")
-    drift =contracts.drift(contracts.profile(d.latest_raw_records), d.latest, contract)
-    check = contracts.drift_summary(drift, d.latest)
-    runs = d.latest.join(check.where("passed").select(*RUN_KEYS), RUN_KEYS, "left_semi")
+    drift = contracts.drift(contracts.profile(d.latest_raw_records), d.latest, contract)
+    if strict:
+        contracts.enforce(drift)
+    # One row per feed: stored once, as every later step reads it.
+    checked = scratch_path(d.spark, "passing-runs")
+    passing = contracts.drift_summary(drift, d.latest).where("passed")
+    d.latest.join(passing.select(*RUN_KEYS), RUN_KEYS, "left_semi").write.parquet(checked)
+    runs = d.spark.read.parquet(checked)
     snapshot = d.snapshot.join(runs.select("feed_id"), "feed_id", "left_semi")
-    rejected = rejected_records(d.latest_records).join(runs.select(*RUN_KEYS), RUN_KEYS, "left_semi")
-    rejected.select(*PAGE_KEYS, "position", "id", "reason").write.mode("append").parquet(wh.quarantine)
+    store.quarantine(refused_records(d.latest_records, runs.select(*RUN_KEYS)), d.latest, wh.quarantine)
 
     # The classified rows feed both the change gate and the new version.
     rows = cdc.classified(snapshot, state, runs).persist(StorageLevel.MEMORY_AND_DISK)
@@ -179,10 +190,11 @@ class DayResult:
 def run_day(d: FeedData, wh: Warehouse) -> DayResult:
     """Bronze, then silver, then gold; an exception in a stage stops the later ones.
 
-    Gold runs even when silver changed nothing; ``changed`` reports whether it did.
+    Silver reads the pages and the manifest that bronze stored, and continues from the state that it
+    stored last. Gold runs even when silver changed nothing; ``changed`` reports whether it did.
     """
     runs = bronze(d, wh)
-    result = silver(d, wh)
+    result = silver(LandedData(d, wh.raw, wh.manifest), wh)
     aggregates = gold(result.state, wh)
     return DayResult(runs, result.changed, aggregates)
 
@@ -192,6 +204,42 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     return run_day(FeedData(spark, root), Warehouse(scratch_path(spark, "warehouse"))).aggregates
 
 
+def backfill(spark: SparkSession, root: str, wh: Warehouse) -> DataFrame:
+    """The day's stages for every date with a published run, oldest first; returns every date's aggregates.
+
+    A date's aggregates are committed under the date. A backfill that runs again repeats the last
+    committed date, which changes nothing, and goes on with later ones.
+    """
+    log = store.CommitLog(spark, wh.daily_counts)
+    last = log.last_name() or ""
+    # One row per date ever fetched.
+    dates = FeedData(spark, root).published.select(F.to_date("run_ts").alias("day")).where("day is not null").distinct()
+    for day in sorted(row["day"] for row in dates.collect() if row["day"].isoformat() >= last):
+        counts = run_day(FeedData(spark, root, day), wh).aggregates
+        target = log.new_path(day.isoformat())
+        counts.select(F.lit(day).alias("run_date"), "*").write.parquet(target)
+        log.commit(day.isoformat(), target)
+    paths = log.latest()
+    schema = T.StructType([T.StructField("run_date", T.DateType()), *GOLD_SCHEMA.fields])
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def daily_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Live counts after every date on record, each date continuing from the state of the one before."""
+    return backfill(spark, root, Warehouse(scratch_path(spark, "warehouse")))
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Refused records per feed, run and reason over all published runs, counted from the quarantine store."""
+    from tidemark.plans.replay_queries import passing_runs
+
+    d = FeedData(spark, root)
+    path = Warehouse(scratch_path(spark, "warehouse")).quarantine
+    refused = refused_records(typed_records(d.published_records), passing_runs(d).select(*RUN_KEYS))
+    store.quarantine(refused, d.published, path)
+    return store.read_quarantine(spark, path).groupBy(*RUN_KEYS, "reason").agg(F.count(F.lit(1)).alias("records"))
+
+
 def gold_skip_when_unchanged(spark: SparkSession, root: str) -> DataFrame:
     """Run silver, and store the aggregates only when it changed the state.
 

@@ -239,6 +239,41 @@ class CommitLog:
         latest = log.groupBy("name").agg(F.max_by("path", "committed_at").alias("path"))
         return [r["path"] for r in latest.collect()]
 
+    def last_name(self) -> str | None:
+        """The greatest name committed so far."""
+        return read_manifest(self.spark, f"{self.root}/_commits", self.SCHEMA).agg(F.max("name")).collect()[0][0]
+
+
+# Quarantine -----------------------------------------------------------------
+
+REFUSED_SCHEMA = "feed_id long, run_id string, page int, position int, id string, reason string"
+
+
+def quarantine(refused: DataFrame, runs: DataFrame, path: str) -> None:
+    """Store the refused records of ``runs``, leaving out runs that the store covers already.
+
+    One commit shows an attempt's records and the runs it covers together, so a
+    stage that runs again, or stops half-way, never stores a record twice.
+    """
+    spark, log = refused.sparkSession, CommitLog(refused.sparkSession, path)
+    covered = log.latest()
+    runs = runs.select("feed_id", "run_id")
+    if covered:
+        stored = spark.read.parquet(*[f"{attempt}/runs" for attempt in covered])
+        runs = runs.join(stored, ["feed_id", "run_id"], "left_anti")
+    name = uuid.uuid4().hex
+    target = log.new_path(name)
+    runs.write.parquet(f"{target}/runs")
+    new = refused.join(spark.read.parquet(f"{target}/runs"), ["feed_id", "run_id"], "left_semi")
+    new.select("feed_id", "run_id", "page", F.col("position").cast("int"), "id", "reason").write.parquet(f"{target}/records")
+    log.commit(name, target)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Every refused record with its feed, run, page, position, id as written and reason."""
+    paths = [f"{attempt}/records" for attempt in CommitLog(spark, path).latest()]
+    return spark.read.schema(REFUSED_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], REFUSED_SCHEMA)
+
 
 def write_aggregate(df: DataFrame, path: str) -> None:
     """Store an aggregate as a single Parquet file at the fixed location ``path``.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -18,6 +18,10 @@ class Tables:
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
+    def keep(self, name: str, condition: Column) -> None:
+        """Narrow table ``name`` to the rows that meet the condition."""
+        self._cache[name] = getattr(self, name).where(condition)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name in ("spark", "root"):
             raise AttributeError(name)
