@@ -56,6 +56,7 @@ APPLIED_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType()),
         T.StructField("run_ts", T.TimestampNTZType()),
         T.StructField("step", T.IntegerType()),
+        T.StructField("passed", T.BooleanType()),
     ]
 )
 
@@ -67,7 +68,9 @@ class Replay:
     State version ``k`` is the state after step ``k``; version 0 is the
     starting state. A run is recorded as applied only after its step's state
     version is published, so a stopped replay resumes at the first step not
-    recorded, and a later call applies only runs that arrived since.
+    recorded, and a later call applies only runs that arrived since. A run that
+    arrives after later runs of its feed takes the feed back to the version
+    before those, and they are applied again after it.
     """
 
     spark: SparkSession
@@ -86,14 +89,37 @@ class Replay:
         return f"{self.root}/_applied"
 
     def applied(self) -> DataFrame:
-        """``(feed_id, run_id, run_ts, step)`` of every applied run."""
+        """``(feed_id, run_id, run_ts, step)`` of every applied run; the last step of a run applied again."""
+        last = self._steps().groupBy(*RUN_KEYS, "run_ts").agg(F.max(F.struct("step", "passed")).alias("_last"))
+        return last.where("_last.passed").select(*RUN_KEYS, "run_ts", "_last.step")
+
+    def _steps(self) -> DataFrame:
         return read_manifest(self.spark, self.applied_path, APPLIED_SCHEMA)
 
+    def with_repeats(self, due: DataFrame) -> DataFrame:
+        """The runs that are due, and the applied runs that come after one of them in their feed."""
+        first = due.groupBy("feed_id").agg(F.min("run_id").alias("_first"))
+        later = self.applied().join(first, "feed_id").where(F.col("run_id") > F.col("_first"))
+        return due.select(*RUN_KEYS, "run_ts").unionByName(later.select(*RUN_KEYS, "run_ts")).distinct()
+
+    def _before(self, pending: DataFrame, done: int) -> DataFrame:
+        """The state to apply ``pending`` to: each feed as it stood before any of these runs."""
+        again = pending.join(self.applied().select(*RUN_KEYS, "step"), RUN_KEYS)
+        back = {r["feed_id"]: r["step"] - 1 for r in again.groupBy("feed_id").agg(F.min("step").alias("step")).collect()}
+        current = self.states.read(done)
+        if not back:
+            return current
+        state = current.where(~F.col("feed_id").isin(*back))
+        for version in sorted(set(back.values())):
+            feeds = [feed for feed, step in back.items() if step == version]
+            state = state.unionByName(self.states.read(version).where(F.col("feed_id").isin(*feeds)))
+        return state
+
     def runs(self) -> DataFrame:
         return self.applied()
 
     def done_steps(self) -> int:
-        return self.applied().agg(F.max("step")).collect()[0][0] or 0
+        return self._steps().agg(F.max("step")).collect()[0][0] or 0
 
     @property
     def change_log(self) -> CommitLog:
@@ -103,32 +129,42 @@ class Replay:
         paths = self.change_log.latest()
         if not paths:
             return self.spark.createDataFrame([], CHANGE_SCHEMA)
-        return self.spark.read.schema(CHANGE_SCHEMA).parquet(*paths)
+        # Changes of a run that was applied again count from its last step only.
+        log = self.spark.read.schema(CHANGE_SCHEMA).parquet(*paths)
+        return log.join(self.applied().select(*RUN_KEYS, "step"), [*RUN_KEYS, "step"], "left_semi").select(*log.columns)
 
-    def run(self, state: DataFrame, records: DataFrame, runs: DataFrame) -> DataFrame:
+    def run(self, state: DataFrame, records: DataFrame, runs: DataFrame, again: bool = False) -> DataFrame:
         """Fold every run of ``runs`` not yet applied into the stored state; return the final state.
 
         ``records`` are typed records of published runs and ``runs`` is
         :func:`applied_runs`. Pending runs of a feed are applied in run id
-        order, the k-th pending run of every feed in step ``done + k``.
+        order, the k-th pending run of every feed in step ``done + k``. With
+        ``again``, all of ``runs`` are applied, also those applied before; they
+        must then hold every later applied run of their feeds (see
+        :meth:`with_repeats`) and tell in ``passed`` whether a run is still to be
+        applied: one that isn't is taken out of the state.
         """
         spark = self.spark
         done = self.done_steps()
         if done == 0 and self.states.current_version() is None:
             self.states.write(state, version=0)
-        pending = runs.select(*RUN_KEYS, "run_ts").join(self.applied().select(*RUN_KEYS), RUN_KEYS, "left_anti")
+        pending = runs.select(*RUN_KEYS, "run_ts", F.col("passed") if again else F.lit(True).alias("passed"))
+        if not again:
+            pending = pending.join(self.applied().select(*RUN_KEYS), RUN_KEYS, "left_anti")
         batch = f"{self.root}/batches/{uuid.uuid4().hex[:12]}"
         ordered_runs(pending).write.parquet(f"{batch}/runs")
         pending = spark.read.parquet(f"{batch}/runs")
         steps = pending.agg(F.max("run_seq")).collect()[0][0] or 0
-        current = self.states.read(done)
+        current = self._before(pending, done)
         if steps == 0:
             return current.withColumn("id", F.lower("id")).select(*STATE_COLUMNS)
-        run_snapshots(records, pending).write.partitionBy("run_seq").parquet(f"{batch}/snapshots")
-        snapshots = spark.read.parquet(f"{batch}/snapshots")
+        run_snapshots(records, pending.where("passed")).write.partitionBy("run_seq").parquet(f"{batch}/snapshots")
+        schema = run_snapshots(records, pending).schema
+        snapshots = spark.read.schema(schema).parquet(f"{batch}/snapshots")
         for k in range(1, steps + 1):
             step = done + k
-            step_runs = pending.where(F.col("run_seq") == k).select(*RUN_KEYS, "run_ts")
+            of_step = pending.where(F.col("run_seq") == k).select(*RUN_KEYS, "run_ts", F.lit(step).alias("step"), "passed")
+            step_runs = of_step.where("passed").select(*RUN_KEYS, "run_ts")
             snap = snapshots.where(F.col("run_seq") == k)
             # The classified rows feed both the change log and the new version.
             rows = cdc.classified(snap, current, step_runs).persist(StorageLevel.MEMORY_AND_DISK)
@@ -139,7 +175,7 @@ class Replay:
             self.change_log.commit(name, target)
             self.states.write(cdc.merge(snap, current, step_runs, rows), version=step)
             rows.unpersist()
-            append_manifest(step_runs.withColumn("step", F.lit(step)), self.applied_path, RUN_KEYS, check=False)
+            append_manifest(of_step, self.applied_path, RUN_KEYS, check=False)
             current = self.states.read(step)
         return current.withColumn("id", F.lower("id")).select(*STATE_COLUMNS)
 
