@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from tidemark.llm.decontamination import contaminated
+from tidemark.llm.decontamination import contaminated, without_benchmark
 
 
 def shingles(words):
@@ -40,3 +40,26 @@ def test_passages_equal_those_of_a_full_search(spark, documents):
         assert found == want
     assert contaminated(spark, documents([]), benchmark).count() == 0
     assert contaminated(spark, documents(texts), benchmark.limit(0)).count() == 0
+
+
+def test_passages_with_changed_words_inside_are_found(spark, documents):
+    # Made-up words: items with one to three replaced words, a replaced run, words put in and left out, and halves swapped.
+    draw = random.Random(11)
+    prose = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    items, texts = [], []
+    for size, places in [(49, [24]), (55, [27]), (59, [20]), (159, [40, 80, 120]), (159, range(70, 78)), (14, [0]), (15, [14])] * 12:
+        item = prose(size)
+        changed = [f"new{draw.randrange(10**6)}" if n in places else word for n, word in enumerate(item)]
+        items.append(" ".join(item))
+        texts.append(" ".join(prose(draw.randrange(60)) + changed + prose(30)))
+    for change in (lambda w: w[:30] + prose(6) + w[30:], lambda w: w[:30] + w[36:], lambda w: w[50:] + w[:50]):
+        item = prose(100)
+        items.append(" ".join(item))
+        texts.append(" ".join(prose(draw.randrange(60)) + change(item) + prose(30)))
+    want = {(n, n): value for n, (text, item) in enumerate(zip(texts, items)) if (value := best_similarity(text, item)) >= 0.8}
+    assert len(want) >= 84
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    rows = contaminated(spark, documents(texts), benchmark).collect()
+    assert {(row.doc_id, row.item_id): row.similarity for row in rows} == want
+    kept = {row.doc_id for row in without_benchmark(spark, documents(texts), benchmark).collect()}
+    assert kept == set(range(len(texts))) - {n for n, _ in want}

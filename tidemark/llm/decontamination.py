@@ -4,14 +4,18 @@ Documents are read through windows of several lengths, each moved on by a fracti
 An item uses the longest windows that fit into it at any such step, and is fingerprinted at every
 position, so that a passage always has a window that covers the same words as one of the item's. Of
 the four 16-bit blocks of two fingerprints at most 7 bits apart, one differs by at most one bit; an
-index of all such blocks therefore gives every fingerprint within that radius. Each candidate is then
-compared word for word with its item by weighted Jaccard similarity of five-word shingles.
+index of all such blocks therefore gives every fingerprint within that radius. A few changed words can
+move a fingerprint further than that. Items are therefore also looked up by equal fingerprints of shorter
+windows, which fit into the longest run of words that any similar passage leaves unchanged. Around each
+candidate, every passage of the item's length is compared with the item by weighted Jaccard similarity of
+five-word shingles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +49,24 @@ def _stride(length: int) -> int:
     return max(1, length // 4)
 
 
+def _longest_window(words: int) -> int:
+    """The longest window that lies within any run of so many words at one of its steps, or 0."""
+    return max((n for n in window_lengths(words) if n + _stride(n) - 1 <= words), default=0)
+
+
+def unchanged_run(size: int, similarity: float) -> int:
+    """Words that a passage at least so similar to an item of ``size`` words has in common with it in one run.
+
+    Each break between two runs costs the item four shingles or more and adds as many to the passage, so
+    similarity bounds the number of breaks. This holds as long as runs of four words don't repeat.
+    """
+    count = max(1, size - SHINGLE_WORDS + 1)
+    lost = SHINGLE_WORDS - 1
+    breaks = int((1 - similarity) * count / (lost * (1 + similarity)) + 1e-9)
+    runs = (ceil(ceil(similarity * (count + lost * n) - 1e-9) / (n + 1)) for n in range(breaks + 1))
+    return min(runs) + lost
+
+
 def _bit_sums(words: np.ndarray) -> np.ndarray:
     """Running sums of the 64 hash bits of all pairs of neighbouring words, eight one-byte counters a number.
 
@@ -65,19 +87,27 @@ def fingerprints(sums: np.ndarray, length: int, starts: np.ndarray) -> np.ndarra
 class Items:
     """Fingerprint index and shingles of a bounded number of benchmark items."""
 
-    def __init__(self, item_ids: list[int], texts: list[str]):
+    def __init__(self, item_ids: list[int], texts: list[str], similarity: float):
         words, firsts = hashed_words(texts)
         self.ids = np.array(item_ids, np.int64)
         self.sizes = np.diff(firsts)
         self.shingles = _Counted(*shingles(words, firsts))
         self.indexes = {}
         known: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
+        runs: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
         for item, (first, size) in enumerate(zip(firsts.tolist(), self.sizes.tolist())):
-            fitting = [n for n in window_lengths(size) if n + _stride(n) - 1 <= size]
-            if fitting:
-                offsets = np.arange(size - fitting[-1] + 1)
-                prints = fingerprints(_bit_sums(words[first : first + size]), fitting[-1], offsets)
-                known.setdefault(fitting[-1], []).append((prints, np.full(len(offsets), item), offsets))
+            longest, shorter = _longest_window(size), _longest_window(min(size, unchanged_run(size, similarity)))
+            sums = _bit_sums(words[first : first + size]) if longest else None
+            for length, lists in ((longest, known), (shorter if shorter < longest else 0, runs)):
+                if length:
+                    offsets = np.arange(size - length + 1)
+                    prints = fingerprints(sums, length, offsets)
+                    lists.setdefault(length, []).append((prints, np.full(len(offsets), item), offsets))
+        self.runs = {}
+        for length, parts in runs.items():
+            prints, items, offsets = map(np.concatenate, zip(*parts))
+            order = np.argsort(prints, kind="stable")
+            self.runs[length] = prints[order], items[order], offsets[order]
         for length, parts in known.items():
             prints, items, offsets = map(np.concatenate, zip(*parts))
             blocks = []
@@ -95,34 +125,58 @@ class _Counted:
         self.sizes = np.diff(firsts)
         self.firsts, self.values = firsts, values
 
-    def similarity(self, text: int, other: np.ndarray) -> float:
+    def best_passage(self, text: int, other: np.ndarray, length: int) -> tuple[float, int]:
+        """Similarity and place of the first best run of ``length`` shingles in ``other``."""
         own = self.values[self.firsts[text] : self.firsts[text + 1]]
-        left, left_counts = np.unique(own, return_counts=True)
-        right, right_counts = np.unique(other, return_counts=True)
-        _, a, b = np.intersect1d(left, right, assume_unique=True, return_indices=True)
-        common = int(np.minimum(left_counts[a], right_counts[b]).sum())
-        return common / max(1, len(own) + len(other) - common)
+        known, counts = np.unique(own, return_counts=True)
+        value = np.minimum(np.searchsorted(known, other), len(known) - 1)
+        at = np.flatnonzero(known[value] == other)
+        at = at[np.argsort(value[at], kind="stable")]
+        value = value[at]
+        # A shingle counts as often as the text has it: in runs that begin after its use that many uses before.
+        earlier = np.arange(len(at)) - counts[value]
+        again = (earlier >= 0) & (value[earlier] == value)
+        first = np.maximum(np.where(again, at[earlier] + 1, 0), at - length + 1)
+        places = len(other) - length + 1
+        last = np.minimum(at, places - 1)
+        first, last = first[first <= last], last[first <= last]
+        common = np.cumsum(np.bincount(first, minlength=places + 1) - np.bincount(last + 1, minlength=places + 1))
+        best = int(np.argmax(common[:places]))
+        return float(common[best] / (len(own) + length - common[best])), best
+
+
+def _ranges(low: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(range, number) of all numbers in ranges that begin at ``low`` and hold ``count`` numbers."""
+    owner = np.repeat(np.arange(len(low)), count)
+    return owner, np.arange(len(owner)) + np.repeat(low - np.cumsum(count) + count, count)
 
 
 def _matches(words: np.ndarray, firsts: np.ndarray, items: Items, radius: int) -> np.ndarray:
-    """Rows of (text, item, first word of the passage) whose fingerprints lie within the radius."""
+    """Rows of (text, item, first word of the passage) whose fingerprints lie within the radius or share a run."""
     found = []
     ends = firsts[1:]
     for start in range(0, len(words), _WORDS_AT_ONCE):
         stop = min(len(words), start + _WORDS_AT_ONCE)
-        sums = _bit_sums(words[start : stop + max(items.indexes, default=0)])
-        for length, (prints, owners, offsets, blocks) in items.indexes.items():
+        sums = _bit_sums(words[start : stop + max([*items.indexes, *items.runs], default=0)])
+
+        def windows(length: int, start=start, stop=stop, sums=sums) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             starts = np.arange(-(-start // _stride(length)) * _stride(length), stop, _stride(length))
             text = np.searchsorted(ends, starts, side="right")
             inside = starts + length <= ends[text]
-            starts, text = starts[inside], text[inside]
-            own = fingerprints(sums, length, starts - start)
+            return starts[inside], text[inside], fingerprints(sums, length, starts[inside] - start)
+
+        for length, (prints, owners, offsets) in items.runs.items():
+            starts, text, own = windows(length)
+            low = np.searchsorted(prints, own)
+            window, other = _ranges(low, np.searchsorted(prints, own, side="right") - low)
+            found.append(np.stack((text[window], owners[other], starts[window] - offsets[other]), axis=1))
+        for length, (prints, owners, offsets, blocks) in items.indexes.items():
+            starts, text, own = windows(length)
             for number, (bounds, order) in enumerate(blocks):
                 block = own.view(np.uint16).reshape(-1, _BLOCKS)[:, number].astype(np.int64)
                 low, count = bounds[block], bounds[block + 1] - bounds[block]
-                window = np.repeat(np.arange(len(own)), count)
-                rank = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
-                other = order[np.repeat(low, count) + rank]
+                window, place = _ranges(low, count)
+                other = order[place]
                 near = np.bitwise_count(own[window] ^ prints[other]) <= radius
                 window, other = window[near], other[near]
                 found.append(np.stack((text[window], owners[other], starts[window] - offsets[other]), axis=1))
@@ -190,7 +244,7 @@ def _searched(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, similarity: float, radius: int
 ) -> Iterator[tuple[pa.RecordBatch, list[tuple[int, int, float, int]]]]:
     """Parts of the batches with their passages: (row, item_id, similarity, first word)."""
-    items = Items(*shared.value)
+    items = Items(*shared.value, similarity)
     for batch in batches:
         texts = [text or "" for text in batch["text"].to_pylist()]
         for start, end in text_batches(texts):
@@ -201,16 +255,25 @@ def _verified(texts: list[str], items: Items, similarity: float, radius: int) ->
     """(text, item_id, similarity, first word) of the best passage of each item in each text."""
     words, firsts = hashed_words(texts)
     best: dict[tuple[int, int], tuple[float, int]] = {}
+    searched = (-1, -1, 0)
     for text, item, at in _matches(words, firsts, items, radius).tolist():
         size, key = int(items.sizes[item]), (text, int(items.ids[item]))
         low, high = int(firsts[text]), int(firsts[text + 1])
-        # A word put in or left out before the window moves the passage's start by one or two.
-        for start in (at, at - 1, at + 1, at - 2, at + 2):
-            if size < SHINGLE_WORDS or best.get(key, (0.0, 0))[0] == 1:
-                break
-            start = max(min(start, high - size), low)
-            part = words[start : min(start + size, high)]
-            value = items.shingles.similarity(item, shingles(part, np.array([0, len(part)]))[0])
-            if value >= similarity:
-                best[key] = max(best.get(key, (0.0, 0)), (value, low - start))
+        if size < SHINGLE_WORDS or high - low < SHINGLE_WORDS or best.get(key, (0.0, 0))[0] == 1:
+            continue
+        # Words put in, left out or moved shift the passage against the run that was found, but they overlap.
+        last = max(low, high - size)
+        # Reading on a little further saves a search of its own for each of many neighbouring candidates.
+        first, final, further = (min(max(place, low), last) for place in (at - size, at + size, at + 2 * size))
+        if searched[:2] == (text, item):
+            if final <= searched[2]:
+                continue
+            first = max(first, searched[2] + 1)
+        final = further
+        searched = text, item, final
+        part = words[first : min(final + size, high)]
+        length = min(size, high - low) - SHINGLE_WORDS + 1
+        value, place = items.shingles.best_passage(item, shingles(part, np.array([0, len(part)]))[0], length)
+        if value >= similarity:
+            best[key] = max(best.get(key, (0.0, -high)), (value, low - first - place))
     return [(text, item, value, -start) for (text, item), (value, start) in sorted(best.items())]
