@@ -63,6 +63,14 @@ def test_toxicity(spark):
     assert {row.score for row in predict_toxicity(documents, labels(spark, [0]).limit(0)).collect()} == {0.0}
 
 
+def test_a_toxic_word_in_few_of_many_labelled_texts_counts(spark):
+    # Made-up texts: one word marks the eight toxic ones among 19,000, none of them among the first 8,000 by hash.
+    truth = [int(n % 2500 == 49) for n in range(19_000)]
+    documents = corpus(spark, ["ka lo foo" if toxic else "ka lo mi" for toxic in truth] + ["lo foo", "lo mi"])
+    scores = {row.doc_id: row.score for row in predict_toxicity(documents, labels(spark, truth)).where("doc_id >= 19000").collect()}
+    assert scores[19_000] > 0.5 > scores[19_001]
+
+
 def test_the_index_gives_the_nearest_of_all_examples():
     draw = np.random.default_rng(5)
     table = draw.random((700, 30)) * (draw.random((700, 30)) < 0.1)
