@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.archives import capture_index, write_archives
 from tidemark.llm.byte_models import predict_language, predict_quality
+from tidemark.llm.clustering import cluster_vectors
 from tidemark.llm.decontamination import contaminated
+from tidemark.llm.hard_negatives import hard_negatives
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.neighbours import nearest_neighbours
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.secrets import secret_spans
+from tidemark.llm.simhash import simhash_components
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.toxicity import predict_toxicity
 from tidemark.llm.training import held_out
@@ -116,3 +119,21 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "archives")
     write_archives(spark, read_table(spark, folder, "pages"), path)
     return capture_index(spark, path)
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the smallest document reachable over near-equal ones."""
+    found = simhash_components(spark, read_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def training_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. Every seventh label is moved on by one, as if it were mislabelled."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector, and how tight it is."""
+    return cluster_vectors(spark, read_table(spark, folder, "embeddings"))
