@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.bronze import RUN_KEYS, json_type, record_fields
+from tidemark.sources.bronze import RUN_KEYS
 
 # JSON types each contract type accepts; a JSON null fits every type.
 ACCEPTED_JSON_TYPES = {
@@ -40,12 +40,9 @@ def contract_columns(schema_contract: DataFrame, contract: str) -> DataFrame:
 
 def profile(records: DataFrame) -> DataFrame:
     """``(feed_id, run_id, field, json_type, records)``: records carrying each field with each type."""
-    fields = record_fields(records.select(*RUN_KEYS, "rec"))
-    return (
-        fields.select(*RUN_KEYS, "field", json_type(F.col("value")).alias("json_type"))
-        .groupBy(*RUN_KEYS, "field", "json_type")
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
+    shapes = records.groupBy(*RUN_KEYS, "shape").agg(F.count(F.lit(1)).alias("records"))
+    fields = shapes.select(*RUN_KEYS, "records", F.explode(F.from_json("shape", "map<string,string>")).alias("field", "json_type"))
+    return fields.groupBy(*RUN_KEYS, "field", "json_type").agg(F.sum("records").alias("records"))
 
 
 def expand_contract(runs: DataFrame, contract: DataFrame) -> DataFrame:
@@ -177,8 +174,7 @@ def accepted_additions(evolution: DataFrame, allowed: list[str]) -> list[str]:
 def carry_added_fields(state: DataFrame, records: DataFrame, names: list[str]) -> DataFrame:
     """The state with each added field as a new text column.
 
-    A stored key present in ``records`` (parsed records with ``rec`` of the
-    accepted runs) takes the field's value from its record; every other row,
+    A stored key present in ``records`` (parsed records of the accepted runs) takes the field's value from its record; every other row,
     older ones included, gets NULL. Copies of a key in several records
     contribute their greatest value.
     """
@@ -187,8 +183,8 @@ def carry_added_fields(state: DataFrame, records: DataFrame, names: list[str]) -
     values = (
         records.select(
             "feed_id",
-            F.lower(F.trim(F.col("_fields.id"))).alias("_key"),
-            *[F.try_variant_get("rec", f"$.{n}", "string").alias(n) for n in names],
+            F.lower(F.trim(F.col("fields.id"))).alias("_key"),
+            *[F.col("extra")[n].alias(n) for n in names],
         )
         .where(F.col("_key").isNotNull())
         .groupBy("feed_id", "_key")

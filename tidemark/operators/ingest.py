@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import format_run_id, json_total, page_count, parse_run_id
-from tidemark.sources.bronze import PAGE_KEYS, RUN_KEYS, body_items, object_count
+from tidemark.sources.bronze import PAGE_KEYS, RUN_KEYS
+from tidemark.sources.page_json import page_contents
 
 
 def run_metadata(fetch_runs: DataFrame) -> DataFrame:
@@ -50,13 +51,7 @@ def page_plan(fetch_runs: DataFrame, feeds: DataFrame) -> DataFrame:
 
 def page_health(counted: DataFrame) -> DataFrame:
     """Per counted page: whether its body is empty text, whether it is a JSON array, and its objects."""
-    items = body_items(F.col("body"))
-    return counted.select(
-        *PAGE_KEYS,
-        (F.col("body") == "").alias("is_empty"),
-        items.isNotNull().alias("is_array"),
-        F.coalesce(object_count(items), F.lit(0)).alias("objects"),
-    )
+    return page_contents(counted.select(*PAGE_KEYS, "body"))
 
 
 def run_page_stats(health: DataFrame, plans: DataFrame | None = None) -> DataFrame:

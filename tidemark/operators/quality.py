@@ -9,11 +9,6 @@ from tidemark.schema import RECORD_FIELDS, TEXT_VALUE_COLUMNS, VALUE_COLUMNS
 from tidemark.sources.bronze import RUN_KEYS
 
 
-def _missing_or_null(field: str):
-    v = F.try_variant_get("rec", f"$.{field}", "variant")
-    return v.isNull() | F.is_variant_null(v)
-
-
 def null_profile(records: DataFrame, runs: DataFrame, fields=RECORD_FIELDS) -> DataFrame:
     """Per run and contract field: records where it is missing or null, and the others.
 
@@ -22,7 +17,7 @@ def null_profile(records: DataFrame, runs: DataFrame, fields=RECORD_FIELDS) -> D
     """
     counts = records.groupBy(*RUN_KEYS).agg(
         F.count(F.lit(1)).alias("_records"),
-        *[F.count(F.when(_missing_or_null(f), 1)).alias(f"n_{f}") for f in fields],
+        *[F.count(F.when(F.col(f"fields.{f}").isNull(), 1)).alias(f"n_{f}") for f in fields],
     )
     per_run = runs.select(*RUN_KEYS).distinct().join(counts, RUN_KEYS, "left").fillna(0)
     stacked = F.explode(

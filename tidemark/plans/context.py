@@ -84,12 +84,12 @@ class FeedData:
 
     @cached_property
     def published_records(self) -> DataFrame:
-        """Typed records of every published run (``rec`` kept for field-level checks)."""
+        """Records of every published run, as parsed."""
         return page_records(self.published_pages)
 
     @cached_property
     def latest_raw_records(self) -> DataFrame:
-        """Records of each feed's latest published run, as VARIANTs (``rec``)."""
+        """Records of each feed's latest published run, as parsed."""
         return page_records(self.latest_pages)
 
     @cached_property

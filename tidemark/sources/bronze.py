@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import normalize_key, parse_run_id
 from tidemark.schema import DOUBLE_COLUMNS, RECORD_FIELDS
+from tidemark.sources.page_json import parse_pages
 
 RUN_KEYS = ["feed_id", "run_id"]
-
-# The sixteen contract fields read as text in one cast of a record.
-RECORD_TEXT = "struct<" + ",".join(f"{f}:string" for f in RECORD_FIELDS) + ">"
 PAGE_KEYS = ["feed_id", "run_id", "page"]
 
 
@@ -91,45 +89,8 @@ def published_pages(raw_pages: DataFrame, published: DataFrame) -> DataFrame:
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """Explode page bodies into records, one row per JSON object of a body that is an array.
-
-    Adds ``position`` (0-based index in the array) and ``rec``, the record as a
-    VARIANT. Bodies that are empty, cut off or not arrays give no rows;
-    array elements that are not objects are skipped.
-    """
-    parsed = pages.withColumn("_items", body_items(F.col("body"))).drop("body")
-    exploded = parsed.select(
-        *[c for c in parsed.columns if c != "_items"],
-        F.posexplode("_items").alias("position", "rec"),
-    )
-    # One cast reads all contract fields as text; it is NULL exactly when the element is not an object.
-    return exploded.withColumn("_fields", F.try_variant_get("rec", "$", RECORD_TEXT)).where(
-        F.col("_fields").isNotNull()
-    )
-
-
-def _is_object(v: Column) -> Column:
-    """True when a VARIANT holds a JSON object (an empty-struct cast succeeds only for objects)."""
-    return F.try_variant_get(v, "$", "struct<>").isNotNull()
-
-
-def body_items(body: Column) -> Column:
-    """The elements of a JSON array body as ``array<variant>``; NULL when the body is not an array.
-
-    One record that repeats a field name keeps the whole body from being parsed at once. Such a body is
-    parsed element by element, and the odd record keeps its contract fields, as text.
-    """
-    fields = ", ".join(f"`{field}` string" for field in RECORD_FIELDS)
-    single = F.transform(
-        F.from_json(body, "array<string>"),
-        lambda item: F.coalesce(F.try_parse_json(item), F.try_parse_json(F.to_json(F.from_json(item, fields)))),
-    )
-    return F.coalesce(F.try_variant_get(F.try_parse_json(body), "$", "array<variant>"), single)
-
-
-def object_count(items: Column) -> Column:
-    """How many elements of an ``array<variant>`` are JSON objects."""
-    return F.size(F.filter(items, _is_object))
+    """The records in the bodies of ``pages``, one row each; see :func:`tidemark.sources.page_json.parse_pages`."""
+    return parse_pages(pages)
 
 
 def field_value(fields: Column, field: str) -> Column:
@@ -146,38 +107,8 @@ def typed_records(records: DataFrame) -> DataFrame:
     """Records with the sixteen contract fields as typed columns and the ``key``.
 
     ``key`` is the id trimmed and lower-cased; the raw ``id`` is kept as written.
-    Extra fields stay only inside ``rec`` when it is kept.
+    Fields outside the contract are dropped.
     """
-    base = [c for c in records.columns if c not in ("rec", "_fields")]
-    fields = [field_value(F.col("_fields"), f).alias(f) for f in RECORD_FIELDS]
+    base = [c for c in records.columns if c not in ("fields", "extra", "shape")]
+    fields = [field_value(F.col("fields"), f).alias(f) for f in RECORD_FIELDS]
     return records.select(*base, *fields).withColumn("key", normalize_key("id"))
-
-
-def record_fields(records: DataFrame) -> DataFrame:
-    """One row per (record, field) with the field's name and JSON value as a VARIANT."""
-    base = [c for c in records.columns if c not in ("rec", "_fields")]
-    return records.select(
-        *base,
-        F.explode(F.try_variant_get("rec", "$", "map<string,variant>")).alias("field", "value"),
-    )
-
-
-def json_type(value: Column) -> Column:
-    """JSON type name of a VARIANT value.
-
-    'integer' for a number written without fraction or exponent, 'decimal' for
-    other numbers, else 'string', 'boolean', 'null', 'object' or 'array'.
-    Huge integers are held as DECIMAL(p, 0) with p of 19 or more.
-    """
-    t = F.schema_of_variant(value)
-    scale0 = t.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$")
-    return (
-        F.when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | scale0, "integer")
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "decimal")
-        .when(t == "STRING", "string")
-        .when(t == "BOOLEAN", "boolean")
-        .when(t == "VOID", "null")
-        .when(t.startswith("OBJECT"), "object")
-        .when(t.startswith("ARRAY"), "array")
-        .otherwise(F.lower(t))
-    )
