@@ -12,7 +12,7 @@ from tidemark.operators.aggregates import count_by
 from tidemark.operators.contracts import SchemaDriftError
 from tidemark.plans import jobs
 from tidemark.plans.bronze_queries import key_validation, run_summary
-from tidemark.plans.context import FeedData
+from tidemark.plans.context import FeedData, LandedData
 from tidemark.plans.replay_queries import doubtful_deletes, history_of, passing_runs, replay_runs
 from tidemark.schema import STATE_COLUMNS, STATE_SCHEMA
 from tidemark.session import scratch_path
@@ -100,3 +100,13 @@ def test_doubtful_deletes_come_from_incomplete_runs(spark, sf01):
     state = {(r.feed_id, r.id): r.deleted_at for r in replay_runs(spark, root).collect()}
     assert all(state[key] is not None for key in gone)
 
+
+
+def test_a_day_opens_only_its_own_pages(spark, data_dir, tmp_path):
+    d = FeedData(spark, f"{data_dir}/sf0.001")
+    store.land_pages(d.counted, str(tmp_path / "pages"))
+    day = d.published.agg(F.max(F.to_date("run_ts"))).first()[0]
+    landed = LandedData(FeedData(spark, d.root, day), str(tmp_path / "pages"), "").counted
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(p_run_id" in plan and f"v{day:%Y%m%d}-" in plan
+    assert landed.count() == d.counted.where(F.col("run_id").startswith(f"{day:%Y%m%d}-")).count() > 0

@@ -37,8 +37,13 @@ class FeedData:
             for name in ("fetch_runs", "raw_pages"):
                 self.tables.keep(name, self._of_day())
 
+    @property
+    def run_prefix(self) -> str:
+        """What the ids of all runs seen begin with."""
+        return f"{self.day:%Y%m%d}-" if self.day else ""
+
     def _of_day(self) -> Column:
-        return F.col("run_id").startswith(f"{self.day:%Y%m%d}-") if self.day else F.lit(True)
+        return F.col("run_id").startswith(self.run_prefix)
 
     @cached_property
     def state(self) -> DataFrame:
@@ -123,7 +128,7 @@ class LandedData(FeedData):
 
     @cached_property
     def counted(self) -> DataFrame:
-        return store.read_landed(self.spark, self._pages_path).where(self._of_day())
+        return store.read_landed(self.spark, self._pages_path, self.run_prefix)
 
     def pages_of(self, runs: DataFrame) -> DataFrame:
         return self.counted.join(runs.select(*RUN_KEYS, "run_ts"), RUN_KEYS)

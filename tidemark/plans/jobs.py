@@ -19,6 +19,7 @@ from tidemark.operators.snapshot import refused_records
 from tidemark.plans import bronze_queries
 from tidemark.plans.context import FeedData, LandedData
 from tidemark.plans.gold_queries import GOLD_DIMENSIONS
+from tidemark.plans.warehouse import Warehouse
 from tidemark.schema import ACTIONS, STATE_COLUMNS, STATE_SCHEMA, STILL_DELETED
 from tidemark.session import scratch_path
 from tidemark.sources import store
@@ -33,40 +34,6 @@ GOLD_SCHEMA = T.StructType(
 )
 
 
-@dataclass
-class Warehouse:
-    """Folders of one deployment under a shared root."""
-
-    root: str
-
-    @property
-    def raw(self) -> str:
-        return f"{self.root}/bronze/pages"
-
-    @property
-    def metadata(self) -> str:
-        return f"{self.root}/bronze/metadata"
-
-    @property
-    def manifest(self) -> str:
-        return f"{self.root}/bronze/_runs"
-
-    @property
-    def silver(self) -> str:
-        return f"{self.root}/silver/current_values"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/silver/quarantine"
-
-    def gold(self, dimension: str) -> str:
-        return f"{self.root}/gold/{dimension}"
-
-    @property
-    def daily_counts(self) -> str:
-        return f"{self.root}/gold/by_day"
-
-
 # Bronze ---------------------------------------------------------------------
 
 
@@ -77,7 +44,7 @@ def bronze(d: FeedData, wh: Warehouse) -> DataFrame:
     skipped, so a restart never lands a page twice; the manifest is appended
     last and only with runs whose page loop ended. Returns the run summary.
     """
-    store.land_pages(d.counted, wh.raw)
+    store.land_pages(d.counted, wh.raw, d.run_prefix)
     meta = ingest.run_metadata(d.tables.fetch_runs).where(F.col("meta_body").isNotNull())
     store.append_manifest(meta.select(*RUN_KEYS, "meta_body"), wh.metadata, RUN_KEYS)
     store.append_manifest(bronze_queries.manifest_rows(d), wh.manifest, RUN_KEYS)

@@ -11,13 +11,14 @@ Register it once with :func:`register` and read
 with ``spark.read.format("paged_json").options(...).load()``. Options:
 ``url``, ``pages``, ``per_page`` (200), ``sort`` (``id:asc``), ``headers``
 (a JSON object), ``partitions``, ``attempts`` (5), ``retry_delay`` (3),
-``timeout`` (30) and ``transport``: ``http`` (default) or ``files``, which
-serves recorded responses from ``files_root/page=<n>/`` instead of the
-network.
+``page_delay`` (a pause after each page, 1 over HTTP), ``timeout`` (30) and
+``transport``: ``http`` (default) or ``files``, which serves recorded
+responses from ``files_root/page=<n>/`` instead of the network.
 """
 
 from __future__ import annotations
 
+import http.client
 import json
 import os
 import time
@@ -79,7 +80,7 @@ def fetch_with_retry(get, attempts: int, delay: float, sleep=time.sleep) -> tupl
             if status < 400:
                 return body, attempt, status
             last = f"HTTP {status}"
-        except (OSError, urllib.error.URLError) as e:
+        except (OSError, http.client.HTTPException) as e:
             last = repr(e)
         if attempt < attempts:
             sleep(delay)
@@ -105,6 +106,7 @@ class PagedReader(DataSourceReader):
         attempts = int(o.get("attempts", "5"))
         delay = float(o.get("retry_delay", "3"))
         timeout = float(o.get("timeout", "30"))
+        pause = float(o.get("page_delay", "1" if o.get("transport", "http") == "http" else "0"))
         headers = json.loads(o.get("headers", "{}"))
         for page in range(partition.first, partition.last + 1):
             params = {"per_page": self.per_page, "sort": self.sort, "page": page}
@@ -114,6 +116,7 @@ class PagedReader(DataSourceReader):
                 get = partial(http_get, o["url"], params, headers, timeout)
             body, used, status = fetch_with_retry(get, attempts, delay)
             yield page, body, used, status
+            time.sleep(pause)
 
 
 def register(spark) -> None:

@@ -83,16 +83,25 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, parti
 # Raw page store -------------------------------------------------------------
 
 
-def land_pages(pages: DataFrame, path: str) -> None:
+def _landed(spark: SparkSession, path: str, runs: str) -> DataFrame:
+    """All landed copies of runs whose id begins with ``runs``; folders of other runs are not opened."""
+    keys = [f"p_{key}" for key in ("feed_id", "run_id", "page")]
+    schema = T.StructType([*RAW_SCHEMA.fields, *[T.StructField(key, T.StringType()) for key in keys]])
+    rows = spark.read.schema(schema).parquet(path)
+    return (rows.where(F.col("p_run_id").startswith(f"v{runs}")) if runs else rows).select(*RAW_SCHEMA.fieldNames())
+
+
+def land_pages(pages: DataFrame, path: str, runs: str = "") -> None:
     """Land page bodies unparsed, partitioned by feed, run and page.
 
     Copies already in the store are skipped, so a restarted landing never
     stores a copy twice. A copy that landed later is added and counts from then on.
+    If the ids of all runs in ``pages`` begin with ``runs``, only such runs are compared.
     """
     rows = pages.select(*RAW_SCHEMA.fieldNames())
     spark = pages.sparkSession
     if path_exists(spark, path):
-        landed = read_partitioned(spark, path, RAW_SCHEMA, ["feed_id", "run_id", "page"])
+        landed = _landed(spark, path, runs)
         rows = rows.alias("l").join(landed.alias("r"), _same_copy(), "left_anti")
     encoded = rows.select("*", *[partition_value(F.col(c)).alias(f"p_{c}") for c in ("feed_id", "run_id", "page")])
     (
@@ -107,9 +116,9 @@ def _same_copy() -> Column:
     return F.expr("l.feed_id <=> r.feed_id and l.run_id <=> r.run_id and l.page <=> r.page and l.landed_at <=> r.landed_at")
 
 
-def read_landed(spark: SparkSession, path: str) -> DataFrame:
-    """The copy of each page that landed last."""
-    landed = read_partitioned(spark, path, RAW_SCHEMA, ["feed_id", "run_id", "page"])
+def read_landed(spark: SparkSession, path: str, runs: str = "") -> DataFrame:
+    """The copy of each page that landed last, of runs whose id begins with ``runs``."""
+    landed = _landed(spark, path, runs)
     newest = landed.groupBy("feed_id", "run_id", "page").agg(F.max("landed_at").alias("landed_at"))
     return landed.alias("l").join(newest.alias("r"), _same_copy(), "left_semi")
 
