@@ -35,8 +35,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import changed_columns
+from tidemark.functions import changed_columns, values_differ
 from tidemark.schema import (
+    ACTIONS,
     DELETE,
     INSERT,
     REINSTATE,
@@ -48,6 +49,7 @@ from tidemark.schema import (
 )
 
 JOIN_KEYS = ["feed_id", "_key"]
+MOVEMENTS = ["opened", "closed", "moved_in", "moved_out"]
 
 
 def _snapshot_side(snapshot: DataFrame) -> DataFrame:
@@ -229,6 +231,33 @@ def merge(snapshot: DataFrame, state: DataFrame, runs: DataFrame, rows: DataFram
     return rows.select(*_next_row(F.col("change_type"))).unionByName(untouched)
 
 
+def changed_state(rows: DataFrame) -> DataFrame:
+    """All rows of the keys that a merge changes, as they read afterwards; ``rows`` are classified."""
+    return rows.where(F.col("change_type").isin(*ACTIONS)).select(*_next_row(F.col("change_type")))
+
+
+def movements(rows: DataFrame, dimensions: list[str]) -> DataFrame:
+    """What a merge does to the live counts of each value of ``dimensions``; ``rows`` are classified.
+
+    Returns dimension, value, opened (rows live only after the merge), closed (live only before), and moved_in and
+    moved_out (live rows that changed to or from the value). Only changed rows are counted.
+    """
+    before = F.struct(*[F.col(name) for name in dimensions], (~F.col("_is_b") & F.col("deleted_at").isNull()).alias("live"))
+    after = rows.where(F.col("change_type").isin(*ACTIONS)).select(before.alias("before"), *_next_row(F.col("change_type")))
+    was, now = F.col("before.live"), F.col("deleted_at").isNull()
+    steps = []
+    for name in dimensions:
+        old, new = F.col(f"before.{name}"), F.col(name)
+        moved = was & now & values_differ(new, old)
+        flags = [(old, F.lit(False), was & ~now, F.lit(False), moved), (new, now & ~was, F.lit(False), moved, F.lit(False))]
+        for value, *counted in flags:
+            parts = [flag.cast("long").alias(kind) for flag, kind in zip(counted, MOVEMENTS)]
+            steps.append(F.struct(F.lit(name).alias("dimension"), value.alias("value"), *parts))
+    steps = after.select(F.explode(F.array(*steps)).alias("step")).select("step.*")
+    sums = steps.groupBy("dimension", "value").agg(*[F.sum(kind).alias(kind) for kind in MOVEMENTS])
+    return sums.where(" + ".join(MOVEMENTS) + " > 0")
+
+
 def key_changes(snapshot: DataFrame, state: DataFrame, runs: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Key-level change log of one merge: each key's change and its values after it.
 

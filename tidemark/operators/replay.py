@@ -65,8 +65,8 @@ APPLIED_SCHEMA = T.StructType(
 class Replay:
     """A replay folder: state versions, per-step change logs, and the manifest of applied runs.
 
-    State version ``k`` is the state after step ``k``; version 0 is the
-    starting state. A run is recorded as applied only after its step's state
+    State version ``k`` is the state after step ``k``, stored as what the step
+    changed; version 0 is the starting state. A run is recorded as applied only after its step's state
     version is published, so a stopped replay resumes at the first step not
     recorded, and a later call applies only runs that arrived since. A run that
     arrives after later runs of its feed takes the feed back to the version
@@ -147,7 +147,7 @@ class Replay:
         spark = self.spark
         done = self.done_steps()
         if done == 0 and self.states.current_version() is None:
-            self.states.write(state, version=0)
+            self.states.write(state.withColumn("id", F.lower("id")), version=0)
         pending = runs.select(*RUN_KEYS, "run_ts", F.col("passed") if again else F.lit(True).alias("passed"))
         if not again:
             pending = pending.join(self.applied().select(*RUN_KEYS), RUN_KEYS, "left_anti")
@@ -173,7 +173,10 @@ class Replay:
             target = self.change_log.new_path(name)
             changes.write.parquet(target)
             self.change_log.commit(name, target)
-            self.states.write(cdc.merge(snap, current, step_runs, rows), version=step)
+            if again and k == 1:  # the state may combine feeds of several versions
+                self.states.write(cdc.merge(snap, current, step_runs, rows), version=step)
+            else:
+                self.states.write_changes(cdc.changed_state(rows), version=step)
             rows.unpersist()
             append_manifest(of_step, self.applied_path, RUN_KEYS, check=False)
             current = self.states.read(step)

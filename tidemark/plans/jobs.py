@@ -74,20 +74,22 @@ def silver(d: FeedData, wh: Warehouse, base: DataFrame | None = None, strict: bo
     error. Feeds whose latest run drifts from the snapshot contract keep their
     state (with ``strict``, an error names the drifted columns instead); refused
     records are quarantined. When no feed has a change the state is not
-    rewritten. The new version is published only after it is fully written.
+    rewritten. A version after the first is stored as its changed rows, beside
+    what they do to the live counts. It is published only after it is fully written.
     """
     state = store.VersionedStore(d.spark, wh.silver, ["state"]).read() if base is None else base
+    stored = base is None and state is not None
     state = d.state if state is None else state
     # The latest run's pages feed the contract check, the quarantine and the merge;
     # they are read and de-duplicated once.
     pages = d.latest_pages.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _silver(d, wh, state, strict)
+        return _silver(d, wh, state, strict, stored)
     finally:
         pages.unpersist()
 
 
-def _silver(d: FeedData, wh: Warehouse, state: DataFrame, strict: bool) -> SilverResult:
+def _silver(d: FeedData, wh: Warehouse, state: DataFrame, strict: bool, stored: bool) -> SilverResult:
     # The state also names the feed of each row, which its contract doesn't list.
     contracts.enforce_table(state, contracts.contract_columns(d.tables.schema_contract, "state"), allowed=["feed_id"])
     contract = contracts.contract_columns(d.tables.schema_contract, "snapshot")
@@ -111,7 +113,14 @@ def _silver(d: FeedData, wh: Warehouse, state: DataFrame, strict: bool) -> Silve
         if not changed:
             unchanged = state.select(*STATE_COLUMNS).withColumn("id", F.lower("id"))
             return SilverResult(unchanged, False, versions.current_version())
-        v = versions.write(cdc.merge(snapshot, state, runs, rows))
+        if stored:
+            v = versions.write_changes(cdc.changed_state(rows))
+            log = store.CommitLog(d.spark, wh.movements)
+            target = log.new_path(f"{v:06d}")
+            cdc.movements(rows, GOLD_DIMENSIONS).write.parquet(target)
+            log.commit(f"{v:06d}", target)
+        else:
+            v = versions.write(cdc.merge(snapshot, state, runs, rows))
     finally:
         rows.unpersist()
     return SilverResult(versions.read(v), True, v)

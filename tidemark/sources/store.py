@@ -40,9 +40,15 @@ VERSION_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("published_at", T.TimestampNTZType()),
+        # Whether ``path`` holds only the rows of keys that changed since the version before.
+        T.StructField("changes_only", T.BooleanType()),
     ]
 )
 
+#: After so many versions stored as changes, or once these hold half as many rows as the last whole version, the next
+#: version is stored whole, so that reading stays cheap.
+MOST_CHANGE_SETS = 8
+
 
 def partition_value(c: Column) -> Column:
     """Folder value of a partition: 'v' + text, NULL kept NULL, so '' and NULL stay apart."""
@@ -150,7 +156,7 @@ def append_manifest(rows: DataFrame, path: str, keys: list[str], check: bool = T
         new.unpersist()
 
 
-def read_manifest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_manifest(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
@@ -160,12 +166,16 @@ def read_manifest(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 class VersionedStore:
-    """State stored as whole versions; the manifest names the current one.
+    """State stored in versions; a manifest names the folders of each.
 
     A new version is written to its own folder first and published by
     appending a manifest row afterwards. Readers resolve the latest published
     version, so they never see a half-written one, and emptied partitions of
     an older version cannot leak into a newer one.
+
+    A version may be stored as the rows of those keys (feed_id, id) that changed
+    since the version before. It is read as the last whole version before it,
+    with each changed key's rows replaced by its latest ones.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: list[str] | None = None,
@@ -186,34 +196,88 @@ class VersionedStore:
         row = self.versions().agg(F.max("version").alias("v")).collect()[0]
         return row["v"]
 
+    def _folders(self, after: int, until: int) -> tuple[dict, dict]:
+        """Manifest rows of whole versions and of change sets in a range of versions, the latest commit of each."""
+        whole, changes = {}, {}
+        rows = self.versions().where((F.col("version") > after) & (F.col("version") <= until))
+        for row in rows.orderBy("published_at").collect():
+            (changes if row["changes_only"] else whole)[row["version"]] = row
+        return whole, changes
+
+    def _basis(self, version: int) -> tuple[dict, list]:
+        """The last whole version up to ``version``, and the change sets after it in order."""
+        # A whole version is never further back than this.
+        whole, changes = self._folders(version - MOST_CHANGE_SETS - 1, version)
+        if not whole:
+            raise LookupError(f"no version {version} in {self.root}")
+        return whole[max(whole)], [changes[v] for v in sorted(changes) if v > max(whole)]
+
+    def _rows(self, path: str) -> DataFrame:
+        return read_partitioned(self.spark, path, self.schema, self.partition_by)
+
     def read(self, version: int | None = None) -> DataFrame | None:
         """The rows of a version (the current one by default); None when nothing is published."""
         v = self.current_version() if version is None else version
         if v is None:
             return None
-        return read_partitioned(self.spark, self.path_of(v), self.schema, self.partition_by)
-
-    def path_of(self, version: int) -> str:
-        """Folder of a published version; the latest commit wins if a version was written twice."""
-        rows = self.versions().where(F.col("version") == version)
-        return rows.agg(F.max_by("path", "published_at")).collect()[0][0]
+        whole, changes = self._basis(v)
+        if not changes:
+            return self._rows(whole["path"])
+        latest = self._latest(changes)
+        changed = latest.select("feed_id", "id").distinct()
+        return self._rows(whole["path"]).join(changed, ["feed_id", "id"], "left_anti").select(latest.columns).unionByName(latest)
+
+    def _latest(self, changes: list) -> DataFrame:
+        """The rows of each changed key as the last of the given change sets has them."""
+        if len(changes) == 1:
+            return self._rows(changes[0]["path"])
+        sets = [self._rows(row["path"]).withColumn("_set", F.lit(row["version"])) for row in changes]
+        rows = sets[0]
+        for more in sets[1:]:
+            rows = rows.unionByName(more)
+        last = rows.groupBy("feed_id", "id").agg(F.max("_set").alias("_set"))
+        return rows.join(last, ["feed_id", "id", "_set"], "left_semi").select(*self.schema.fieldNames())
+
+    def changed_keys(self, after: int, until: int) -> DataFrame | None:
+        """(feed_id, id) of every key changed by a version in the range; None where a version was only stored whole."""
+        _, changes = self._folders(after, until)
+        if len(changes) < until - after:
+            return None
+        keys = self.spark.createDataFrame([], "feed_id long, id string")
+        for row in changes.values():
+            keys = keys.union(self._rows(row["path"]).select("feed_id", "id"))
+        return keys.distinct()
 
-    def _new_path(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
+    def _write(self, df: DataFrame, version: int, changes_only: bool) -> int:
+        path = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:12]}"
+        write_partitioned(df.select(*self.schema.fieldNames()), path, self.partition_by)
+        # Counted from the written files' footers; an empty table leaves no file.
+        rows = self._rows(path).count()
+        published = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        entry = self.spark.createDataFrame([(version, path, rows, published, changes_only)], VERSION_SCHEMA)
+        append_manifest(entry, self.manifest_path, ["version"], check=False)
+        return rows
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as the next version (or the given one), then publish it."""
         v = (self.current_version() or 0) + 1 if version is None else version
-        known = version is not None
-        path = self._new_path(v)
-        write_partitioned(df.select(*self.schema.fieldNames()), path, self.partition_by)
-        # Counted from the written files' footers; an empty table leaves no file.
-        rows = read_partitioned(self.spark, path, self.schema, self.partition_by).count()
-        published = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(v, path, rows, published)], VERSION_SCHEMA)
-        append_manifest(entry, self.manifest_path, ["version"], check=not known)
+        self._write(df, v, changes_only=False)
         return v
 
+    def write_changes(self, changed: DataFrame, version: int | None = None) -> int:
+        """Publish the next version (or the given one) by all rows that its changed keys have now.
+
+        Ids must be stored as they are compared, in lower case.
+        """
+        current = self.current_version() if version is None else version - 1
+        whole, changes = self._basis(current)
+        rows = sum(row["rows"] for row in changes)
+        if len(changes) >= MOST_CHANGE_SETS - 1 or 2 * rows > whole["rows"]:
+            # The current version is stored once more, whole, before the new one builds on it.
+            self._write(self.read(current), current, changes_only=False)
+        self._write(changed, current + 1, changes_only=True)
+        return current + 1
+
 
 class CommitLog:
     """An append-only log of completed writes: which folder holds each named piece.
@@ -248,6 +312,11 @@ class CommitLog:
         latest = log.groupBy("name").agg(F.max_by("path", "committed_at").alias("path"))
         return [r["path"] for r in latest.collect()]
 
+    def path_of(self, name: str) -> str:
+        """The committed folder of one name."""
+        log = read_manifest(self.spark, f"{self.root}/_commits", self.SCHEMA).where(F.col("name") == name)
+        return log.agg(F.max_by("path", "committed_at")).collect()[0][0]
+
     def last_name(self) -> str | None:
         """The greatest name committed so far."""
         return read_manifest(self.spark, f"{self.root}/_commits", self.SCHEMA).agg(F.max("name")).collect()[0][0]
