@@ -9,7 +9,7 @@ from tidemark.llm.byte_models import predict_language, predict_quality, with_kno
 from tidemark.llm.toxicity import ExampleIndex, predict_toxicity
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ta"], "bb": ["sch", "ein", "ung", "der"]}
-ODD = [None, "", "12 34 !!", "ka " * 40_000]
+ODD = [None, "", "12 34 !! ½ ²", "ka " * 40_000]
 
 
 def prose(draw, language, words=60):

@@ -63,3 +63,12 @@ def test_passages_with_changed_words_inside_are_found(spark, documents):
     assert {(row.doc_id, row.item_id): row.similarity for row in rows} == want
     kept = {row.doc_id for row in without_benchmark(spark, documents(texts), benchmark).collect()}
     assert kept == set(range(len(texts))) - {n for n, _ in want}
+
+
+def test_items_of_few_words_are_found(spark, documents):
+    items = ["Lone", "two words", "all three here", "now four words here", "five words are enough here", "Two  WORDS", "..."]
+    texts = ["a lone text with two, words", "words two", "all three", "x all three here now four words here", "lone", None, "two words two words", "five words are"]
+    rows = contaminated(spark, documents(texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    found = sorted((row.doc_id, row.item_id, row.first_word) for row in rows)
+    assert found == [(0, 0, 1), (0, 1, 4), (0, 5, 4), (3, 2, 1), (3, 3, 4), (4, 0, 0), (6, 1, 0), (6, 5, 0)]
+    assert {row.similarity for row in rows} == {1.0}

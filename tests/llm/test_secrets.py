@@ -1,11 +1,12 @@
 """Secrets in texts. All credentials here are made up for the test."""
 
 import re
+import time
 
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tidemark.llm.secrets import find_secrets, mask, secret_spans, without_secrets
+from tidemark.llm.secrets import find_endpoints, find_secrets, mask, secret_spans, without_secrets
 
 KEY = "AKIA" + "Q" * 16
 BARE = "aZ9/" * 10
@@ -48,3 +49,17 @@ def test_tables_keep_their_rows(documents):
     masked = {row.doc_id: row.text for row in without_secrets(documents(texts)).collect()}
     assert masked == {0: None, 1: "", 2: "plain", 3: "é [secret], [secret]!", 4: "x " * 50_000 + "[secret]"}
     assert secret_spans(documents([])).count() == without_secrets(documents([])).count() == 0
+
+
+@given(st.lists(st.sampled_from(["a", "b1", ".", "-", "+", ":", "://", ":80", "9", "A", "_", " ", "..", ":123456", "é"]), max_size=12))
+def test_endpoints_are_those_of_the_plain_pattern(parts):
+    text = "".join(parts)
+    plain = r"[a-z][a-z0-9+.-]*://[A-Za-z0-9_.-]+(?::[0-9]+)?|\b[a-z0-9-]+(?:\.[a-z0-9-]+)+:[0-9]{2,5}\b"
+    assert find_endpoints(text) == [("endpoint", *match.span()) for match in re.finditer(plain, text)]
+
+
+def test_time_grows_with_the_text_alone():
+    for filler in ("x" * 10**6, "a-" * 500_000, "1." * 500_000):
+        start = time.process_time()
+        found = find_secrets(f"{KEY} password=abc123 db.example.org:80 {filler} {filler}:80")
+        assert [kind for kind, _, _ in found[:3]] == ["access", "secret", "endpoint"] and time.process_time() - start < 5

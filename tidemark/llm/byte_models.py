@@ -22,9 +22,14 @@ QUALITY_WINDOW = 384
 OVERLAP = 8
 UNDETERMINED = "und"
 
+# Also matches fractions and raised digits, so a find is checked again.
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(text: str | None) -> bool:
+    return any(found[0].isalpha() for found in _LETTER.finditer(text or ""))
+
+
 class TextClassifier:
     """A byte network with the names of its classes; texts are scored over windows that cover them whole."""
 
@@ -82,7 +87,7 @@ def _language_model(documents: DataFrame, labels: DataFrame, sample_rows: int) -
 
     def predicted(texts: list[str | None]) -> list[pa.Array]:
         found = model.probabilities(texts)
-        known = np.array([bool(text and model.names and _LETTER.search(text)) for text in texts], bool)
+        known = np.array([bool(model.names) and has_letter(text) for text in texts], bool)
         best = found.argmax(axis=1)
         names = [str(model.names[at]) if sure else UNDETERMINED for at, sure in zip(best, known)]
         return [pa.array(names, pa.string()), pa.array(np.where(known, found.max(axis=1), 0.0).astype(float))]

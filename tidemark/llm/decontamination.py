@@ -8,7 +8,7 @@ index of all such blocks therefore gives every fingerprint within that radius. A
 move a fingerprint further than that. Items are therefore also looked up by equal fingerprints of shorter
 windows, which fit into the longest run of words that any similar passage leaves unchanged. Around each
 candidate, every passage of the item's length is compared with the item by weighted Jaccard similarity of
-five-word shingles.
+five-word shingles. An item of fewer than five words is a single shingle, which a document has or hasn't.
 """
 
 from __future__ import annotations
@@ -92,10 +92,20 @@ class Items:
         self.ids = np.array(item_ids, np.int64)
         self.sizes = np.diff(firsts)
         self.shingles = _Counted(*shingles(words, firsts))
+        # Items of one to four words by their only shingle, for each number of words.
+        self.short = {}
+        for size in range(1, SHINGLE_WORDS):
+            owners = np.flatnonzero(self.sizes == size)
+            if len(owners):
+                values = self.shingles.values[self.shingles.firsts[owners]]
+                order = np.argsort(values, kind="stable")
+                self.short[size] = values[order], owners[order]
         self.indexes = {}
         known: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
         runs: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
         for item, (first, size) in enumerate(zip(firsts.tolist(), self.sizes.tolist())):
+            if size < SHINGLE_WORDS:
+                continue
             longest, shorter = _longest_window(size), _longest_window(min(size, unchanged_run(size, similarity)))
             sums = _bit_sums(words[first : first + size]) if longest else None
             for length, lists in ((longest, known), (shorter if shorter < longest else 0, runs)):
@@ -183,6 +193,17 @@ def _matches(words: np.ndarray, firsts: np.ndarray, items: Items, radius: int) -
     return np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 3), np.int64)
 
 
+def _short_matches(words: np.ndarray, firsts: np.ndarray, items: Items) -> Iterator[tuple[int, int, int]]:
+    """(text, item, first word) of the items of fewer than five words, at their first place in each text."""
+    for size, (known, owners) in items.short.items():
+        values, bounds = shingles(words, firsts, size)
+        low = np.searchsorted(known, values)
+        at, other = _ranges(low, np.searchsorted(known, values, side="right") - low)
+        text = np.searchsorted(bounds, at, side="right") - 1
+        _, first = np.unique(np.stack((text, other)), axis=1, return_index=True)
+        yield from zip(text[first].tolist(), owners[other[first]].tolist(), (at - bounds[text])[first].tolist())
+
+
 def contaminated(
     spark: SparkSession,
     documents: DataFrame,
@@ -194,9 +215,9 @@ def contaminated(
     """Documents (doc_id, text) that hold a passage of ``benchmark`` (item_id, text).
 
     Returns a row for each such document and item: doc_id, item_id, similarity of the best passage
-    and first_word, its position in the document. Documents without a passage give no row. Null texts,
-    and items of fewer than five words, match nothing; repeated rows match each time, repeated items
-    once for each item_id. Other columns of both tables are ignored.
+    and first_word, its position in the document. Documents without a passage give no row. An item of fewer
+    than five words matches where all its words follow each other. Null texts and items without a word match
+    nothing; repeated rows match each time, repeated items once for each item_id. Other columns of both tables are ignored.
 
     Items are read in blocks of bounded size, and each block is looked for in one pass over all documents.
     """
@@ -259,7 +280,7 @@ def _verified(texts: list[str], items: Items, similarity: float, radius: int) ->
     for text, item, at in _matches(words, firsts, items, radius).tolist():
         size, key = int(items.sizes[item]), (text, int(items.ids[item]))
         low, high = int(firsts[text]), int(firsts[text + 1])
-        if size < SHINGLE_WORDS or high - low < SHINGLE_WORDS or best.get(key, (0.0, 0))[0] == 1:
+        if high - low < SHINGLE_WORDS or best.get(key, (0.0, 0))[0] == 1:
             continue
         # Words put in, left out or moved shift the passage against the run that was found, but they overlap.
         last = max(low, high - size)
@@ -276,4 +297,7 @@ def _verified(texts: list[str], items: Items, similarity: float, radius: int) ->
         value, place = items.shingles.best_passage(item, shingles(part, np.array([0, len(part)]))[0], length)
         if value >= similarity:
             best[key] = max(best.get(key, (0.0, -high)), (value, low - first - place))
+    for text, item, start in _short_matches(words, firsts, items):
+        key = text, int(items.ids[item])
+        best[key] = max(best.get(key, (0.0, 0)), (1.0, -start))
     return [(text, item, value, -start) for (text, item), (value, start) in sorted(best.items())]

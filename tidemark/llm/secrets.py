@@ -31,7 +31,11 @@ _ACCOUNT = re.compile(
 )
 _ACCOUNT_NAMES = ("user", "login", "account", "client_id", "access_key_id")
 _BARE = re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
-_ENDPOINT = re.compile(r"[a-z][a-z0-9+.-]*://[A-Za-z0-9_.-]+(?::[0-9]+)?|\b[a-z0-9-]+(?:\.[a-z0-9-]+)+:[0-9]{2,5}\b")
+_HOST = re.compile(r"[a-z0-9+.-]+")
+_ADDRESS = re.compile(r"://[A-Za-z0-9_.-]+(?::[0-9]+)?")
+_PORT = re.compile(r":[0-9]{2,5}\b")
+_BREAK = re.compile(r"\+|\.\.|\.$")
+_EDGE = re.compile(r"\b(?=[a-z0-9-])")
 
 Span = tuple[str, int, int]
 _KINDS = ("assign", "access", "hex", "account", "secret", "endpoint")
@@ -58,6 +62,35 @@ class _Parts:
         return False
 
 
+def find_endpoints(text: str) -> list[Span]:
+    """URLs up to their port, and host names with a port. The time taken grows with the text, not with its square."""
+    found, done = [], 0
+    if "://" not in text and not _PORT.search(text):
+        return found
+    for run in _HOST.finditer(text):
+        start, end = max(run.start(), done), run.end()
+        if start >= end or text[end : end + 1] != ":":
+            continue
+        address, port = _ADDRESS.match(text, end), _PORT.match(text, end)
+        if address:
+            start = next((at for at in range(start, end) if text[at].isalpha()), end)
+        elif port:
+            start = _host_start(text, start, end)
+        if (address or port) and start < end:
+            done = (address or port).end()
+            found.append(("endpoint", start, done))
+    return found
+
+
+def _host_start(text: str, start: int, end: int) -> int:
+    """Where the longest host name begins that ends at ``end``: labels between single dots, from a word's edge on."""
+    for gap in _BREAK.finditer(text, start, end):
+        start = gap.end()
+    last = text.rfind(".", start, end)
+    edge = _EDGE.search(text, start, end)
+    return edge.start() if edge and edge.start() < last else end
+
+
 def find_secrets(text: str, scope: int = SCOPE) -> list[Span]:
     """All spans (kind, start, end) by start, then by kind; positions are code points, the end exclusive.
 
@@ -81,7 +114,7 @@ def find_secrets(text: str, scope: int = SCOPE) -> list[Span]:
         weak += [s for s in (("secret", *m.span()) for m in _BARE.finditer(text)) if not _overlaps(taken, s)]
         weak = [span for span in weak if holders.near(span, scope)]
         secrets = _Parts(clear + weak)
-        endpoints = [("endpoint", *match.span()) for match in _ENDPOINT.finditer(text)] if secrets.spans else []
+        endpoints = find_endpoints(text) if secrets.spans else []
         found += weak + [span for span in accounts if secrets.near(span, scope)]
         found += [span for span in endpoints if secrets.near(span, scope) and holders.near(span, scope)]
     return sorted(found, key=lambda span: (span[1], _KINDS.index(span[0]), span[2]))
