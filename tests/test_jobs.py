@@ -29,6 +29,9 @@ def test_drifted_runs_leave_the_state_unchanged(spark, data_dir, tmp_path):
     drifted.to_parquet(f"{root}/schema_contract.parquet", index=False)
     result = jobs.silver(FeedData(spark, root), jobs.Warehouse(str(tmp_path / "wh")))
     assert not result.changed and result.version is None
+    drift = spark.read.parquet(jobs.Warehouse(str(tmp_path / "wh")).drift)
+    refused = {row.run_id for row in drift.where("column_name = 'not_sent' and issue = 'missing'").collect()}
+    assert refused == {row.run_id for row in FeedData(spark, root).latest.collect()}
     assert_same_bag(spark_rows(result.state), spark_rows(FeedData(spark, root).state.select(*STATE_COLUMNS)))
 
 
@@ -83,3 +86,17 @@ def test_gold_is_skipped_when_nothing_changed(spark, data_dir, tmp_path):
     settled.write.mode("overwrite").parquet(f"{root}/current_values.parquet")
     row = jobs.gold_skip_when_unchanged(spark, root).collect()[0]
     assert (row["changed"], row["gold_written"], row["rows"]) == (False, False, None)
+
+
+def test_an_aggregate_replaces_the_one_before_at_its_path(spark, tmp_path):
+    path = tmp_path / "gold"
+    for names in (["a", "b"], ["c"], []):
+        rows = spark.createDataFrame([(name, 1) for name in names], "state string, total_count long")
+        store.write_aggregate(rows, str(path))
+        assert [row.state for row in spark.read.parquet(str(path)).orderBy("state").collect()] == names
+        assert [file.name for file in path.iterdir() if not file.name.startswith(".")] == ["aggregate.parquet"]
+
+
+def test_full_replace_leaves_no_row_of_the_version_before(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    assert_same_bag(spark_rows(jobs.full_replace(spark, root)), spark_rows(jobs.silver_job(spark, root)))

@@ -22,6 +22,7 @@ from tidemark.plans.gold_queries import GOLD_DIMENSIONS
 from tidemark.plans.warehouse import Warehouse
 from tidemark.schema import ACTIONS, STATE_COLUMNS, STATE_SCHEMA, STILL_DELETED
 from tidemark.session import scratch_path
+from tidemark.session import stored as stored_rows
 from tidemark.sources import store
 from tidemark.sources.bronze import RUN_KEYS, typed_records
 
@@ -72,8 +73,8 @@ def silver(d: FeedData, wh: Warehouse, base: DataFrame | None = None, strict: bo
     The state is ``base``, else the last version stored here, else the folder's
     stored state. A state whose columns differ from the state contract raises an
     error. Feeds whose latest run drifts from the snapshot contract keep their
-    state (with ``strict``, an error names the drifted columns instead); refused
-    records are quarantined. When no feed has a change the state is not
+    state, and their drifted columns are stored (with ``strict``, an error names
+    them instead); refused records are quarantined. When no feed has a change the state is not
     rewritten. A version after the first is stored as its changed rows, beside
     what they do to the live counts. It is published only after it is fully written.
     """
@@ -96,6 +97,8 @@ def _silver(d: FeedData, wh: Warehouse, state: DataFrame, strict: bool, stored:
     drift = contracts.drift(contracts.profile(d.latest_raw_records), d.latest, contract)
     if strict:
         contracts.enforce(drift)
+    drift = stored_rows(d.spark, drift, "drift")
+    store.append_manifest(drift, wh.drift, [*RUN_KEYS, "column_name", "issue"])
     # One row per feed: stored once, as every later step reads it.
     checked = scratch_path(d.spark, "passing-runs")
     passing = contracts.drift_summary(drift, d.latest).where("passed")

@@ -354,21 +354,28 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_aggregate(df: DataFrame, path: str) -> None:
-    """Store an aggregate as a single Parquet file at the fixed location ``path``.
+    """Store an aggregate as the one Parquet file in the folder ``path``, in place of the one before.
 
-    Each write adds a new one-file folder under ``path`` and commits it, so
-    :func:`read_aggregate` returns exactly the latest aggregate and readers
-    never see a half-written one. Aggregates hold one row per group, so a
-    single file is small by construction.
+    The file is written aside first and then takes its place in one step, so any Parquet reader of the folder gets
+    a whole aggregate. Aggregates hold one row per group, so a single file is small by construction.
     """
-    log = CommitLog(df.sparkSession, path)
-    target = log.new_path("aggregate")
-    df.coalesce(1).write.parquet(target)
-    log.commit("aggregate", target)
+    spark = df.sparkSession
+    aside = f"{path}/_new-{uuid.uuid4().hex[:12]}"  # readers pass over names that begin with an underscore
+    df.coalesce(1).write.parquet(aside)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(aside)
+    files = folder.getFileSystem(conf)
+    written = files.globStatus(hadoop.Path(f"{aside}/part-*"))[0].getPath()
+    how = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    how[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(written.toUri(), conf)
+    context.rename(written, files.makeQualified(hadoop.Path(f"{path}/aggregate.parquet")), how)
+    files.delete(folder, True)
 
 
 def read_aggregate(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(*CommitLog(spark, path).latest())
+    return spark.read.parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
