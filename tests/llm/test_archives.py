@@ -5,6 +5,7 @@ import random
 from base64 import b32encode
 from heapq import merge
 
+from tidemark.llm import archives
 from tidemark.llm.archives import capture_index, url_key, write_archives
 from tidemark.llm.loser_tree import merge_runs
 from tidemark.session import scratch_path
@@ -22,7 +23,7 @@ def test_keys_sort_by_domain():
     assert url_key("") == ""
 
 
-def test_captures_equal_their_pages(spark):
+def test_captures_equal_their_pages(spark, monkeypatch):
     record = "WARC/1.1\r\nContent-Length: 3\r\n\r\n"
     bodies = [None, "", "a", "é\r\n\r\n", "a", record, "a\n", record, "x" * 300_000] + [f"<p>{n % 7}" for n in range(40)]
     pages = [(n, None if n == 3 else f"http://h{n % 5}.org/ a\n{n}", body, "x") for n, body in enumerate(bodies)]
@@ -40,6 +41,17 @@ def test_captures_equal_their_pages(spark):
         assert (row.payload_bytes, row.payload_digest) == (len(data), b32encode(hashlib.sha1(data).digest()).decode())
     order = [(row.url_key, row.captured_at, row.page_id) for row in rows]
     assert order == sorted(order)
+    monkeypatch.setattr(archives, "CAPTURES_PER_RANGE", 10)
+    ranges = capture_index(spark, path)
+    assert ranges.rdd.getNumPartitions() == 5 and [(row.url_key, row.captured_at, row.page_id) for row in ranges.collect()] == order
     path = scratch_path(spark, "warc")
     write_archives(spark, pages.limit(0), path)
     assert capture_index(spark, path).count() == 0
+
+
+def test_a_page_written_twice_is_listed_twice(spark):
+    pages = spark.createDataFrame([(1, "http://a.org", "x"), (1, "http://a.org", "x"), (2, "http://a.org", "x")], "page_id long, url string, html string")
+    path = scratch_path(spark, "warc")
+    write_archives(spark, pages, path)
+    found = [(row.page_id, row.record_type, row.refers_to) for row in capture_index(spark, path).collect()]
+    assert found == [(1, "revisit", 2), (1, "revisit", 2), (2, "response", None)]

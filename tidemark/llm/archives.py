@@ -13,6 +13,7 @@ import re
 from base64 import b32encode
 from collections.abc import Iterator
 from io import BytesIO
+from itertools import groupby, islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -20,9 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.loser_tree import merge_runs
-from tidemark.session import scratch_path
+from tidemark.session import scratch_path, stored
 
 RECORDS_PER_FILE = 10_000
+#: About so many captures are merged by one task, which holds them as Arrow data.
+CAPTURES_PER_RANGE = 200_000
 #: Repeated payloads are looked up in memory up to this number, and by a shuffled join beyond it.
 MOST_IN_MEMORY = 500_000
 FIRST_CAPTURE = "2026-01-01 00:00:00"
@@ -106,7 +109,10 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
 
     Returns page_id, payload_bytes, payload_digest (SHA-1 in base32; both of the full payload), record_type,
     refers_to (the page a revisit refers to), url_key and captured_at. Payloads are checked against their
-    digests. A page without an address has an empty key.
+    digests. A page without an address has an empty key. A page that was written twice is listed twice.
+
+    The sorted captures of each file are a run. Spark splits all runs into ranges of bounded size and sorts each
+    range by run, on disk if need be; a loser tree then merges the runs of a range.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,29 +133,34 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
                 yield _batch(rows)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One partition of the index from its part of every run."""
-        parts: dict[str, list[tuple]] = {}
+        """One partition of the index from its part of every run; these come one after the other, each in order."""
+        parts: dict[str, list[pa.RecordBatch]] = {}
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                parts.setdefault(row[3], []).append(row)
-        for part in parts.values():
-            part.sort(key=lambda row: row[:3])  # a shuffle may deliver a run's pieces in any order
-        rows: list[tuple] = []
-        for row in merge_runs(parts.values()):
-            rows.append(row)
-            if len(rows) == 10_000:
-                yield _batch(rows)
-                rows = []
-        if rows:
+            at = 0
+            for name, same in groupby(batch["run"].to_pylist()):
+                size = sum(1 for _ in same)
+                parts.setdefault(name, []).append(batch.slice(at, size))
+                at += size
+        merging = merge_runs(map(_rows, parts.values()))
+        while rows := list(islice(merging, 10_000)):
             yield _batch(rows)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("path", "content")
-    captures = files.mapInArrow(runs, _CAPTURES).repartitionByRange("url_key", "captured_at", "page_id")
-    return captures.mapInArrow(merged, _CAPTURES).select(
+    captures = stored(spark, files.mapInArrow(runs, _CAPTURES), "capture-runs")
+    order = ["url_key", "captured_at", "page_id"]
+    ranges = captures.repartitionByRange(1 + captures.count() // CAPTURES_PER_RANGE, *order)
+    return ranges.sortWithinPartitions("run", *order).mapInArrow(merged, _CAPTURES).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
     )
 
 
+def _rows(batches: list[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of a run, of which only a few at a time become Python values."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            yield from zip(*(column.to_pylist() for column in batch.slice(at, 256).columns))
+
+
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     names = [field.split()[0] for field in _CAPTURES.split(", ")]
     kinds = [pa.int64() if field.endswith("long") else pa.string() for field in _CAPTURES.split(", ")]
