@@ -7,6 +7,7 @@ import pytest
 
 from tidemark.llm.byte_models import predict_language, predict_quality, with_known_language
 from tidemark.llm.toxicity import ExampleIndex, predict_toxicity
+from tidemark.llm.training import text_passages
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ta"], "bb": ["sch", "ein", "ung", "der"]}
 ODD = [None, "", "12 34 !! ½ ²", "ka " * 40_000]
@@ -40,6 +41,24 @@ def test_languages_and_odd_texts(spark):
     assert with_known_language(documents.limit(0)).count() == 0
 
 
+def test_a_rare_language_is_learned(spark):
+    draw = random.Random(4)
+    truth = ["bb" if n % 100 == 7 else "aa" for n in range(2000)]
+    documents = corpus(spark, [prose(draw, language, 30) for language in truth])
+    found = predict_language(documents, labels(spark, truth[:1000]), sample_rows=40).where("doc_id >= 1000").collect()
+    assert np.mean([row.lang_pred == "bb" for row in found if truth[row.doc_id] == "bb"]) >= 0.9
+
+
+def test_learning_sees_whole_texts(spark):
+    texts = ["abcdefghij" * 3, "xy", "", None, "0123456789" * 50]
+    sample = corpus(spark, texts).join(labels(spark, [1, 0, 1, 0, 1]), "doc_id")
+    (first, *_), short, empty, long = [passages for passages, _ in text_passages(sample, 10, 4)]
+    assert first == "abcdefghij" and short == ["xy"] and empty == [""]
+    assert len(long) == 4 and long[0].startswith("0") and long[-1].endswith("9")
+    whole = text_passages(sample, 10, 50)
+    assert "".join(whole[0][0]) == texts[0] and "".join(whole[3][0]) == texts[4]
+
+
 def test_quality(spark):
     draw = random.Random(2)
     truth = [n % 3 and 1 for n in range(240)]

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.byte_network import ByteNetwork, windows
 from tidemark.llm.tokens import text_batches
-from tidemark.llm.training import labelled_sample, text_slices
+from tidemark.llm.training import balanced_sample, text_passages
 
 #: At most so many labelled documents are learned from.
-SAMPLE_ROWS = 4000
+SAMPLE_ROWS = 8000
+#: Passages learned from in one text; they cover most texts whole and are spread over longer ones.
+PASSAGES = 16
 LANGUAGE_WINDOW = 192
 QUALITY_WINDOW = 384
 OVERLAP = 8
@@ -31,16 +33,19 @@ def has_letter(text: str | None) -> bool:
 
 
 class TextClassifier:
-    """A byte network with the names of its classes; texts are scored over windows that cover them whole."""
+    """A byte network with the names of its classes; texts are scored over windows that cover them whole.
 
-    def __init__(self, sample: list[tuple[str, object]], window: int):
+    It learns from (passages, class) of each text, by what the windows of a text say together.
+    """
+
+    def __init__(self, sample: list[tuple[list[str], object]], window: int):
         self.window = window
         self.names = sorted({label for _, label in sample})
         self.network = ByteNetwork(max(1, len(self.names)))
         if len(self.names) > 1:
-            codes, text = windows([text for text, _ in sample], window, window)
-            labels = np.array([self.names.index(label) for _, label in sample])
-            self.network.fit(codes, labels[text])
+            codes, passage = windows([passage for passages, _ in sample for passage in passages], window, window)
+            text = np.repeat(np.arange(len(sample)), [len(passages) for passages, _ in sample])[passage]
+            self.network.fit(codes, text, np.array([self.names.index(label) for _, label in sample]))
 
     def probabilities(self, texts: list[str | None]) -> np.ndarray:
         """A row for each text: the geometric mean of its windows' class probabilities, scaled to sum to one."""
@@ -82,8 +87,12 @@ def with_known_language(documents: DataFrame, least_score: float = 0.5, sample_r
     return documents.mapInArrow(known, documents.schema)
 
 
+def _fitted(documents: DataFrame, labels: DataFrame, sample_rows: int, window: int) -> TextClassifier:
+    return TextClassifier(text_passages(balanced_sample(documents, labels, sample_rows), window, PASSAGES), window)
+
+
 def _language_model(documents: DataFrame, labels: DataFrame, sample_rows: int) -> Callable[[list[str | None]], list[pa.Array]]:
-    model = TextClassifier(text_slices(labelled_sample(documents, labels, sample_rows), 2 * LANGUAGE_WINDOW), LANGUAGE_WINDOW)
+    model = _fitted(documents, labels, sample_rows, LANGUAGE_WINDOW)
 
     def predicted(texts: list[str | None]) -> list[pa.Array]:
         found = model.probabilities(texts)
@@ -102,7 +111,7 @@ def predict_quality(documents: DataFrame, labels: DataFrame, sample_rows: int =
     none, every score is that label, or one half. Other columns are ignored; repeated rows are scored each
     time; an empty table gives an empty result.
     """
-    model = TextClassifier(text_slices(labelled_sample(documents, labels, sample_rows), 2 * QUALITY_WINDOW), QUALITY_WINDOW)
+    model = _fitted(documents, labels, sample_rows, QUALITY_WINDOW)
     only = {0: 0.5, 1: float((model.names or [0])[0])}
 
     def predicted(texts: list[str | None]) -> list[pa.Array]:

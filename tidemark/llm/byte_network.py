@@ -14,6 +14,8 @@ import numpy as np
 WIDTHS = (3, 5)
 FILTERS = 12
 EMBEDDING = 8
+#: Windows of a text that a training step looks at together.
+DRAWN = 3
 
 
 def windows(texts: Sequence[str | None], length: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,15 +67,22 @@ class ByteNetwork:
             return np.empty((0, len(self.weights["bias"])), np.float32)
         return _softmax(np.concatenate(pooled) @ self.weights["output"] + self.weights["bias"])
 
-    def fit(self, codes: np.ndarray, labels: np.ndarray, steps: int = 1500, batch: int = 48, rate: float = 0.01) -> None:
-        """Adam on cross-entropy; every class is drawn equally often."""
+    def fit(self, codes: np.ndarray, text: np.ndarray, labels: np.ndarray, steps: int = 1500, batch: int = 32, rate: float = 0.01) -> None:
+        """Adam on the cross-entropy of whole texts; every class is drawn equally often.
+
+        ``text`` (ascending) numbers the text of each window and ``labels`` has one class for each text. A step
+        draws a few windows of each of its texts and compares their pooled result with the text's class.
+        """
         draw = np.random.default_rng(1)
         chance = 1 / np.bincount(labels)[labels]
         order = draw.choice(len(labels), (steps, batch), p=chance / chance.sum())
+        held = np.bincount(text, minlength=len(labels))
+        firsts = np.cumsum(held) - held
         means = {name: np.zeros_like(value) for name, value in self.weights.items()}
         squares = {name: np.zeros_like(value) for name, value in self.weights.items()}
         for step, rows in enumerate(order, 1):
-            slope = self._slopes(codes[rows], labels[rows])
+            drawn = firsts[rows, None] + (draw.random((batch, DRAWN)) * held[rows, None]).astype(np.int64)
+            slope = self._slopes(codes[drawn.ravel()], labels[rows])
             pace = rate * min(1, 2 * (1 - step / (steps + 1)))
             for name, value in slope.items():
                 means[name] += 0.1 * (value - means[name])
@@ -82,7 +91,11 @@ class ByteNetwork:
                 self.weights[name] -= (pace * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
 
     def _slopes(self, codes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradient of the mean loss; only the window position of a filter's largest response matters."""
+        """Gradient of the mean loss of texts with ``DRAWN`` windows each.
+
+        Only the window position of a filter's largest response matters. The geometric mean of the windows'
+        probabilities, scaled to sum to one, is the softmax of their mean features.
+        """
         embedding, count = self.weights["embedding"], len(codes)
         best = {width: self._responses(codes, width).argmax(axis=1) for width in WIDTHS}
         peaks = []
@@ -91,11 +104,12 @@ class ByteNetwork:
             peaks.append((width, at, covered))
         tops = [np.einsum("nfwe,wef->nf", covered, self.weights[f"filter{width}"]) for width, _, covered in peaks]
         pooled = np.tanh(np.concatenate(tops, axis=1))
-        error = _softmax(pooled @ self.weights["output"] + self.weights["bias"])
-        error[np.arange(count), labels] -= 1
-        error /= count
-        slopes = {"output": pooled.T @ error, "bias": error.sum(axis=0), "embedding": np.zeros_like(embedding)}
-        back = (error @ self.weights["output"].T) * (1 - pooled**2)
+        together = pooled.reshape(len(labels), DRAWN, -1).mean(axis=1)
+        error = _softmax(together @ self.weights["output"] + self.weights["bias"])
+        error[np.arange(len(labels)), labels] -= 1
+        error /= len(labels)
+        slopes = {"output": together.T @ error, "bias": error.sum(axis=0), "embedding": np.zeros_like(embedding)}
+        back = np.repeat(error @ self.weights["output"].T / DRAWN, DRAWN, axis=0) * (1 - pooled**2)
         for number, (width, at, covered) in enumerate(peaks):
             part = back[:, number * FILTERS : (number + 1) * FILTERS]
             slopes[f"filter{width}"] = np.einsum("nf,nfwe->wef", part, covered)
