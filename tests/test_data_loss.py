@@ -29,6 +29,18 @@ def test_many_listings_of_one_place_form_one_cluster(spark):
     assert clusters["m1"] == clusters["m2"] == clusters["m3"] == "m1"
 
 
+def test_listings_of_two_feeds_with_one_id_are_told_apart(spark):
+    # Made-up listings: feed 2 uses the id "a" for another place, and lists feed 1's place as "z".
+    hop, tap = {"name": "Hop Yard", "address_1": "1 Main St"}, {"name": "Alder Tap", "address_1": "9 Far Rd"}
+    keys = [(1, "a", hop), (2, "z", hop), (2, "a", tap), (3, "a", tap), (None, "q", tap), (4, "x", {**tap, "name": "Inn"})]
+    rows = [{"feed_id": feed, "id": key, "city": "Pell", **place} for feed, key, place in keys]
+    found = match_listings(spark.createDataFrame(rows, STATE_SCHEMA)).collect()
+    clusters = {(row.feed_id, row.id): (row.cluster_feed_id, row.cluster_id, row.cluster_size) for row in found}
+    assert clusters == {
+        (1, "a"): (1, "a", 2), (2, "z"): (1, "a", 2), (2, "a"): (2, "a", 3), (3, "a"): (2, "a", 3), (None, "q"): (2, "a", 3)
+    }
+
+
 def test_an_empty_state_can_be_stored(spark):
     store = VersionedStore(spark, scratch_path(spark, "empty"))
     assert store.write(spark.createDataFrame([], STATE_SCHEMA)) == 1
