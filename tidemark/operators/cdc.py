@@ -24,6 +24,12 @@ through unchanged. A key stored twice is tombstoned only if every copy is (so
 after a merge the live keys are exactly the snapshot's), and counts as changed
 only if every copy differs from the snapshot.
 
+``runs`` may tell two more things about each run. ``gaps`` lists the key ranges
+that its lost pages may have held; live keys absent from the run but inside such
+a range are unchanged, not deleted. ``given`` lists which of the ``added``
+columns (value columns beyond the fifteen) the run's records have; the others
+keep their stored values.
+
 The plan stacks snapshot rows and state rows and evaluates one window per
 ``(feed_id, key)``: each side is shuffled once, by key, and the snapshot is
 computed once. Key-level results group on that same partitioning, so no
@@ -32,6 +38,8 @@ further shuffle happens.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,13 +60,13 @@ JOIN_KEYS = ["feed_id", "_key"]
 MOVEMENTS = ["opened", "closed", "moved_in", "moved_out"]
 
 
-def _snapshot_side(snapshot: DataFrame) -> DataFrame:
+def _snapshot_side(snapshot: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     return snapshot.select(
         "feed_id",
         F.col("id").alias("_key"),
         F.col("run_id").alias("_run_id"),
         F.col("run_ts").alias("_run_ts"),
-        F.struct(*[F.col(c) for c in VALUE_COLUMNS]).alias("_b"),
+        F.struct(*VALUE_COLUMNS, *added).alias("_b"),
         F.lit(True).alias("_is_b"),
     )
 
@@ -69,13 +77,23 @@ def _state_side(state: DataFrame, runs: DataFrame) -> DataFrame:
     ``runs`` holds one row per feed; Spark broadcasts it when its measured
     size is small and shuffles it otherwise.
     """
-    applied = runs.select("feed_id", F.col("run_id").alias("_run_id"), F.col("run_ts").alias("_run_ts"))
-    return (
+    details = [F.col(c).alias(f"_{c}") for c in ("gaps", "given") if c in runs.columns]
+    applied = runs.select("feed_id", F.col("run_id").alias("_run_id"), F.col("run_ts").alias("_run_ts"), *details)
+    rows = (
         state.where(F.col("id").isNotNull())
         .join(applied, "feed_id")
         .withColumn("_key", F.lower("id"))
         .withColumn("_is_b", F.lit(False))
     )
+    if "gaps" in runs.columns:  # told here, so that the ranges aren't shuffled with every row
+        rows = rows.withColumn("_in_gap", F.exists("_gaps", _inside)).drop("_gaps")
+    return rows
+
+
+def _inside(gap: Column) -> Column:
+    """Whether a row's key lies between the ends of a gap; an end that is NULL is open."""
+    key = F.col("_key")
+    return (gap["low"].isNull() | (key > gap["low"])) & (gap["high"].isNull() | (key < gap["high"]))
 
 
 def _untouched_state(state: DataFrame, runs: DataFrame) -> DataFrame:
@@ -85,7 +103,7 @@ def _untouched_state(state: DataFrame, runs: DataFrame) -> DataFrame:
     return other_feeds.unionByName(state.where(F.col("id").isNull()))
 
 
-def classified(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFrame:
+def classified(snapshot: DataFrame, state: DataFrame, runs: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     """Snapshot rows and state rows of every key, side by side, with the key's change.
 
     Both sides are stacked and one window per ``(feed_id, key)`` gives every
@@ -96,7 +114,7 @@ def classified(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFr
     State rows (``_is_b`` false) carry ``change_type`` of their key; snapshot
     rows carry 'insert' when the key has no state row and NULL otherwise.
     """
-    b = _snapshot_side(snapshot)
+    b = _snapshot_side(snapshot, added)
     s = _state_side(state, runs).repartition(*JOIN_KEYS)
     rows = b.unionByName(s, allowMissingColumns=True)
     # One window spec (ordered snapshot row first) serves every key-level value, so Spark sorts once.
@@ -112,7 +130,7 @@ def classified(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFr
         "changed_columns",
         F.when(
             ~F.col("_is_b") & in_snapshot,
-            changed_columns((F.col(f"_snap.{c}"), F.col(c)) for c in VALUE_COLUMNS),
+            changed_columns((_snapshot_value(c, added), F.col(c)) for c in [*VALUE_COLUMNS, *added]),
         ),
     )
     stored_deleted = F.when(~F.col("_is_b"), F.col("deleted_at").isNotNull())
@@ -124,7 +142,8 @@ def classified(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> DataFr
     rows = rows.withColumn(
         "_key_row", F.row_number().over(Window.partitionBy(*JOIN_KEYS).orderBy(F.col("_is_b").desc())) == 1
     )
-    state_change = _change_type(in_snapshot, F.col("state_deleted"), F.col("key_changed"))
+    in_gap = F.col("_in_gap") if "gaps" in runs.columns else F.lit(False)
+    state_change = _change_type(in_snapshot, F.col("state_deleted"), F.col("key_changed"), in_gap)
     return (
         rows.withColumn(
             "change_type",
@@ -143,12 +162,21 @@ def aligned_rows(snapshot: DataFrame, state: DataFrame, runs: DataFrame) -> Data
     return classified(snapshot, state, runs).where(~F.col("_is_b"))
 
 
-def _change_type(in_snapshot: Column, deleted: Column, changed: Column) -> Column:
+def _snapshot_value(column: str, added: Sequence[str]) -> Column:
+    """The snapshot's value of a row's key; the row's own one for an added column that the run doesn't give."""
+    value = F.col(f"_snap.{column}")
+    if column not in added:
+        return value
+    return F.when(F.col("_is_b") | F.array_contains("_given", column), value).otherwise(F.col(column))
+
+
+def _change_type(in_snapshot: Column, deleted: Column, changed: Column, in_gap: Column) -> Column:
     return (
         F.when(in_snapshot & deleted, F.lit(REINSTATE))
         .when(in_snapshot & changed, F.lit(UPDATE))
         .when(in_snapshot, F.lit(UNCHANGED))
         .when(deleted, F.lit(STILL_DELETED))
+        .when(in_gap, F.lit(UNCHANGED))
         .otherwise(F.lit(DELETE))
     )
 
@@ -185,23 +213,24 @@ def diff(snapshot: DataFrame, state: DataFrame, runs: DataFrame, keep_unchanged:
     )
 
 
-def _next_row(ct: Column) -> list[Column]:
+def _next_row(ct: Column, added: Sequence[str] = ()) -> list[Column]:
     """Next-state columns of one classified row (a state row, or a snapshot row of a new key)."""
     is_b = F.col("_is_b")
     takes_snapshot = is_b | ct.isin(UPDATE, REINSTATE)
     ts = F.col("_run_ts")
-    values = [F.when(takes_snapshot, F.col(f"_snap.{c}")).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS]
+    values = {c: F.when(takes_snapshot, _snapshot_value(c, added)).otherwise(F.col(c)).alias(c) for c in [*VALUE_COLUMNS, *added]}
     touched = ct.isin(UPDATE, REINSTATE, DELETE)
     return [
         F.col("_key").alias("id"),
         F.col("feed_id"),
-        *values,
+        *[values[c] for c in VALUE_COLUMNS],
         F.when(is_b, ts).otherwise(F.col("created_at")).alias("created_at"),
         F.when(is_b | touched, ts).otherwise(F.col("updated_at")).alias("updated_at"),
         F.when(is_b | (ct == REINSTATE), F.lit(None).cast("timestamp_ntz"))
         .when(ct == DELETE, ts)
         .otherwise(F.col("deleted_at"))
         .alias("deleted_at"),
+        *[values[c] for c in added],
     ]
 
 
@@ -217,7 +246,9 @@ def changed_rows(snapshot: DataFrame, state: DataFrame, runs: DataFrame, change_
     return rows.select(*_next_row(F.col("change_type")))
 
 
-def merge(snapshot: DataFrame, state: DataFrame, runs: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+def merge(
+    snapshot: DataFrame, state: DataFrame, runs: DataFrame, rows: DataFrame | None = None, added: Sequence[str] = ()
+) -> DataFrame:
     """The next state: every state row, changed as its key requires, plus new keys.
 
     One projection of the classified rows (pass ``rows`` when they are
@@ -225,15 +256,15 @@ def merge(snapshot: DataFrame, state: DataFrame, runs: DataFrame, rows: DataFram
     Ids are written lower-cased; rows of feeds without a run pass through
     otherwise unchanged.
     """
-    rows = classified(snapshot, state, runs) if rows is None else rows
+    rows = classified(snapshot, state, runs, added) if rows is None else rows
     rows = rows.where(F.col("change_type").isNotNull())
-    untouched = _untouched_state(state, runs).withColumn("id", F.lower("id")).select(*STATE_COLUMNS)
-    return rows.select(*_next_row(F.col("change_type"))).unionByName(untouched)
+    untouched = _untouched_state(state, runs).withColumn("id", F.lower("id")).select(*STATE_COLUMNS, *added)
+    return rows.select(*_next_row(F.col("change_type"), added)).unionByName(untouched)
 
 
-def changed_state(rows: DataFrame) -> DataFrame:
+def changed_state(rows: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     """All rows of the keys that a merge changes, as they read afterwards; ``rows`` are classified."""
-    return rows.where(F.col("change_type").isin(*ACTIONS)).select(*_next_row(F.col("change_type")))
+    return rows.where(F.col("change_type").isin(*ACTIONS)).select(*_next_row(F.col("change_type"), added))
 
 
 def movements(rows: DataFrame, dimensions: list[str]) -> DataFrame:

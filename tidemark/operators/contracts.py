@@ -7,9 +7,12 @@ and numbers turn into text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.schema import KEY
 from tidemark.sources.bronze import RUN_KEYS
 
 # JSON types each contract type accepts; a JSON null fits every type.
@@ -115,6 +118,22 @@ def drift_summary(issues: DataFrame, runs: DataFrame) -> DataFrame:
     return out.withColumn("passed", (F.col("missing") + F.col("added") + F.col("mismatched")) == 0)
 
 
+def harmful(issues: DataFrame, allowed: Sequence[str]) -> DataFrame:
+    """The drift that can't be taken in: all but added fields in ``allowed`` and numbers in text columns.
+
+    A number is as good as its text there, but never as a key.
+    """
+    added = (F.col("issue") == "added") & F.col("column_name").isin(*allowed)
+    texts = F.array(*[F.lit(kind) for kind in ("string", "integer", "decimal")])
+    numbers = (
+        (F.col("issue") == "type_mismatch")
+        & (F.col("expected") == "VARCHAR")
+        & (F.col("column_name") != KEY)
+        & (F.size(F.array_except(F.split("actual", ","), texts)) == 0)
+    )
+    return issues.where(~F.coalesce(added | numbers, F.lit(False)))
+
+
 def table_drift(df: DataFrame, contract: DataFrame) -> DataFrame:
     """Drift of a typed table's columns from a contract, as ``(column_name, issue, expected, actual)``.
 

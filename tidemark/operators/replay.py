@@ -11,6 +11,7 @@ resumes after the last stored step.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators import cdc
 from tidemark.operators.snapshot import accept_keys
-from tidemark.schema import STATE_COLUMNS, VALUE_COLUMNS, value_type
+from tidemark.schema import STATE_COLUMNS, STATE_SCHEMA, VALUE_COLUMNS, value_type
 from tidemark.sources.bronze import RUN_KEYS, ordered_runs
 from tidemark.sources.store import CommitLog, VersionedStore, append_manifest, read_manifest
 
@@ -44,10 +45,10 @@ def applied_runs(published: DataFrame, passing: DataFrame | None = None, as_of=N
     return ordered_runs(runs.select(*RUN_KEYS, "run_ts"))
 
 
-def run_snapshots(records: DataFrame, runs: DataFrame) -> DataFrame:
+def run_snapshots(records: DataFrame, runs: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     """Accepted keys of every applied run, with the run's ``run_ts`` and ``run_seq``."""
     recs = records.join(runs.select(*RUN_KEYS, "run_seq"), RUN_KEYS)
-    return accept_keys(recs, by=("feed_id", "run_id"), carry=("run_ts", "run_seq"))
+    return accept_keys(recs, by=("feed_id", "run_id"), carry=("run_ts", "run_seq"), added=added)
 
 
 APPLIED_SCHEMA = T.StructType(
@@ -71,14 +72,19 @@ class Replay:
     recorded, and a later call applies only runs that arrived since. A run that
     arrives after later runs of its feed takes the feed back to the version
     before those, and they are applied again after it.
+
+    With ``added``, the state grows by these text columns: versions are stored with them from the first step on,
+    and earlier ones are read with NULL in them.
     """
 
     spark: SparkSession
     root: str
+    added: Sequence[str] = ()
 
     @property
     def states(self) -> VersionedStore:
-        return VersionedStore(self.spark, f"{self.root}/state", ["feed_id"])
+        grown = T.StructType([*STATE_SCHEMA, *[T.StructField(name, T.StringType()) for name in self.added]])
+        return VersionedStore(self.spark, f"{self.root}/state", ["feed_id"], grown)
 
     @property
     def changes_path(self) -> str:
@@ -142,13 +148,16 @@ class Replay:
         ``again``, all of ``runs`` are applied, also those applied before; they
         must then hold every later applied run of their feeds (see
         :meth:`with_repeats`) and tell in ``passed`` whether a run is still to be
-        applied: one that isn't is taken out of the state.
+        applied: one that isn't is taken out of the state. ``runs`` may also have the
+        columns ``gaps`` and ``given``, see :mod:`tidemark.operators.cdc`.
         """
         spark = self.spark
         done = self.done_steps()
         if done == 0 and self.states.current_version() is None:
-            self.states.write(state.withColumn("id", F.lower("id")), version=0)
-        pending = runs.select(*RUN_KEYS, "run_ts", F.col("passed") if again else F.lit(True).alias("passed"))
+            start = VersionedStore(spark, self.states.root, ["feed_id"])
+            start.write(state.withColumn("id", F.lower("id")), version=0)
+        details = [name for name in ("gaps", "given") if name in runs.columns]
+        pending = runs.select(*RUN_KEYS, "run_ts", F.col("passed") if again else F.lit(True).alias("passed"), *details)
         if not again:
             pending = pending.join(self.applied().select(*RUN_KEYS), RUN_KEYS, "left_anti")
         batch = f"{self.root}/batches/{uuid.uuid4().hex[:12]}"
@@ -157,30 +166,30 @@ class Replay:
         steps = pending.agg(F.max("run_seq")).collect()[0][0] or 0
         current = self._before(pending, done)
         if steps == 0:
-            return current.withColumn("id", F.lower("id")).select(*STATE_COLUMNS)
-        run_snapshots(records, pending.where("passed")).write.partitionBy("run_seq").parquet(f"{batch}/snapshots")
-        schema = run_snapshots(records, pending).schema
+            return current.withColumn("id", F.lower("id")).select(*STATE_COLUMNS, *self.added)
+        run_snapshots(records, pending.where("passed"), self.added).write.partitionBy("run_seq").parquet(f"{batch}/snapshots")
+        schema = run_snapshots(records, pending, self.added).schema
         snapshots = spark.read.schema(schema).parquet(f"{batch}/snapshots")
         for k in range(1, steps + 1):
             step = done + k
-            of_step = pending.where(F.col("run_seq") == k).select(*RUN_KEYS, "run_ts", F.lit(step).alias("step"), "passed")
-            step_runs = of_step.where("passed").select(*RUN_KEYS, "run_ts")
+            of_step = pending.where(F.col("run_seq") == k).select(*RUN_KEYS, "run_ts", F.lit(step).alias("step"), "passed", *details)
+            step_runs = of_step.where("passed").select(*RUN_KEYS, "run_ts", *details)
             snap = snapshots.where(F.col("run_seq") == k)
             # The classified rows feed both the change log and the new version.
-            rows = cdc.classified(snap, current, step_runs).persist(StorageLevel.MEMORY_AND_DISK)
+            rows = cdc.classified(snap, current, step_runs, self.added).persist(StorageLevel.MEMORY_AND_DISK)
             changes = cdc.key_changes(snap, current, step_runs, rows).withColumn("step", F.lit(step))
             name = f"step{step:06d}"
             target = self.change_log.new_path(name)
             changes.write.parquet(target)
             self.change_log.commit(name, target)
             if again and k == 1:  # the state may combine feeds of several versions
-                self.states.write(cdc.merge(snap, current, step_runs, rows), version=step)
+                self.states.write(cdc.merge(snap, current, step_runs, rows, self.added), version=step)
             else:
-                self.states.write_changes(cdc.changed_state(rows), version=step)
+                self.states.write_changes(cdc.changed_state(rows, self.added), version=step)
             rows.unpersist()
-            append_manifest(of_step, self.applied_path, RUN_KEYS, check=False)
+            append_manifest(of_step.drop(*details), self.applied_path, RUN_KEYS, check=False)
             current = self.states.read(step)
-        return current.withColumn("id", F.lower("id")).select(*STATE_COLUMNS)
+        return current.withColumn("id", F.lower("id")).select(*STATE_COLUMNS, *self.added)
 
     def live_before(self) -> DataFrame:
         """Live rows of each feed just before each applied run, from the stored versions."""

@@ -16,11 +16,9 @@ from tidemark.functions import is_uuid
 from tidemark.schema import VALUE_COLUMNS
 
 
-def _value_struct():
-    return F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-
-
-def key_groups(records: DataFrame, by: Sequence[str] = ("feed_id", "run_id"), carry: Sequence[str] = ()) -> DataFrame:
+def key_groups(
+    records: DataFrame, by: Sequence[str] = ("feed_id", "run_id"), carry: Sequence[str] = (), added: Sequence[str] = ()
+) -> DataFrame:
     """One row per well-formed key with its copy count and whether the copies agree.
 
     The least and greatest value structs are a plain aggregate, so copies of a
@@ -28,7 +26,7 @@ def key_groups(records: DataFrame, by: Sequence[str] = ("feed_id", "run_id"), ca
     are equal (NULL equal to NULL).
     """
     valid = records.where(F.col("key").isNotNull() & is_uuid("key"))
-    vals = _value_struct()
+    vals = F.struct(*VALUE_COLUMNS, *added)
     carried = [F.max(c).alias(c) for c in carry if c not in by]
     return (
         valid.groupBy(*by, "key")
@@ -37,16 +35,19 @@ def key_groups(records: DataFrame, by: Sequence[str] = ("feed_id", "run_id"), ca
     )
 
 
-def accept_keys(records: DataFrame, by: Sequence[str] = ("feed_id", "run_id"), carry: Sequence[str] = ()) -> DataFrame:
+def accept_keys(
+    records: DataFrame, by: Sequence[str] = ("feed_id", "run_id"), carry: Sequence[str] = (), added: Sequence[str] = ()
+) -> DataFrame:
     """Accepted snapshot: one row per accepted key, ``id`` being the normalised key.
 
     ``by`` names the grouping (normally feed and run); ``carry`` names columns
-    that are constant within a group and are kept.
+    that are constant within a group and are kept. Columns in ``added`` are
+    compared and kept like the fifteen value columns.
     """
-    groups = key_groups(records, by, carry)
+    groups = key_groups(records, by, carry, added)
     keep = [*by, *[c for c in carry if c not in by]]
     return groups.where("agree").select(
-        *keep, F.col("key").alias("id"), *[F.col(f"_lo.{c}").alias(c) for c in VALUE_COLUMNS], "copies"
+        *keep, F.col("key").alias("id"), *[F.col(f"_lo.{c}").alias(c) for c in [*VALUE_COLUMNS, *added]], "copies"
     )
 
 

@@ -16,6 +16,7 @@ attempt is simply never committed.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,8 @@ VERSION_SCHEMA = T.StructType(
         T.StructField("published_at", T.TimestampNTZType()),
         # Whether ``path`` holds only the rows of keys that changed since the version before.
         T.StructField("changes_only", T.BooleanType()),
+        # The version's columns, as the JSON text of a Spark schema.
+        T.StructField("columns", T.StringType()),
     ]
 )
 
@@ -176,6 +179,9 @@ class VersionedStore:
     A version may be stored as the rows of those keys (feed_id, id) that changed
     since the version before. It is read as the last whole version before it,
     with each changed key's rows replaced by its latest ones.
+
+    Every version is stored with its own schema. It is read with the columns of
+    this store and those it was written with; columns that came later are NULL.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: list[str] | None = None,
@@ -212,8 +218,16 @@ class VersionedStore:
             raise LookupError(f"no version {version} in {self.root}")
         return whole[max(whole)], [changes[v] for v in sorted(changes) if v > max(whole)]
 
-    def _rows(self, path: str) -> DataFrame:
-        return read_partitioned(self.spark, path, self.schema, self.partition_by)
+    def _rows(self, path: str, schema: T.StructType | None = None) -> DataFrame:
+        return read_partitioned(self.spark, path, schema or self.schema, self.partition_by)
+
+    def _columns(self, folders: list) -> T.StructType:
+        """The columns of this store, then those that only the given versions were written with."""
+        fields = {field.name: field for field in self.schema}
+        for row in folders:
+            for field in T.StructType.fromJson(json.loads(row["columns"])) if row["columns"] else ():
+                fields.setdefault(field.name, field)
+        return T.StructType(list(fields.values()))
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The rows of a version (the current one by default); None when nothing is published."""
@@ -221,22 +235,23 @@ class VersionedStore:
         if v is None:
             return None
         whole, changes = self._basis(v)
+        schema = self._columns([whole, *changes])
         if not changes:
-            return self._rows(whole["path"])
-        latest = self._latest(changes)
+            return self._rows(whole["path"], schema)
+        latest = self._latest(changes, schema)
         changed = latest.select("feed_id", "id").distinct()
-        return self._rows(whole["path"]).join(changed, ["feed_id", "id"], "left_anti").select(latest.columns).unionByName(latest)
+        return self._rows(whole["path"], schema).join(changed, ["feed_id", "id"], "left_anti").select(latest.columns).unionByName(latest)
 
-    def _latest(self, changes: list) -> DataFrame:
+    def _latest(self, changes: list, schema: T.StructType) -> DataFrame:
         """The rows of each changed key as the last of the given change sets has them."""
         if len(changes) == 1:
-            return self._rows(changes[0]["path"])
-        sets = [self._rows(row["path"]).withColumn("_set", F.lit(row["version"])) for row in changes]
+            return self._rows(changes[0]["path"], schema)
+        sets = [self._rows(row["path"], schema).withColumn("_set", F.lit(row["version"])) for row in changes]
         rows = sets[0]
         for more in sets[1:]:
             rows = rows.unionByName(more)
         last = rows.groupBy("feed_id", "id").agg(F.max("_set").alias("_set"))
-        return rows.join(last, ["feed_id", "id", "_set"], "left_semi").select(*self.schema.fieldNames())
+        return rows.join(last, ["feed_id", "id", "_set"], "left_semi").select(*schema.fieldNames())
 
     def changed_keys(self, after: int, until: int) -> DataFrame | None:
         """(feed_id, id) of every key changed by a version in the range; None where a version was only stored whole."""
@@ -254,7 +269,7 @@ class VersionedStore:
         # Counted from the written files' footers; an empty table leaves no file.
         rows = self._rows(path).count()
         published = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(version, path, rows, published, changes_only)], VERSION_SCHEMA)
+        entry = self.spark.createDataFrame([(version, path, rows, published, changes_only, self.schema.json())], VERSION_SCHEMA)
         append_manifest(entry, self.manifest_path, ["version"], check=False)
         return rows
 

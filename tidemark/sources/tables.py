@@ -22,6 +22,10 @@ class Tables:
         """Narrow table ``name`` to the rows that meet the condition."""
         self._cache[name] = getattr(self, name).where(condition)
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Use ``rows`` as table ``name``."""
+        self._cache[name] = rows
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name in ("spark", "root"):
             raise AttributeError(name)
