@@ -83,3 +83,14 @@ def test_a_retyped_column_is_named(spark):
     enforce_table(table, contract, allowed=["feed_id"])
     with pytest.raises(SchemaDriftError, match="latitude"):
         enforce_table(table.withColumn("latitude", table.latitude.cast("string")), contract, allowed=["feed_id"])
+
+
+def test_pages_of_a_run_share_files(spark):
+    path = scratch_path(spark, "landed")
+    pages = spark.range(1, 251).selectExpr(
+        "1L as feed_id", "'20260601-000000' as run_id", "cast(id as int) as page",
+        "timestamp_ntz'2026-06-01' as landed_at", "concat('[', id, ']') as body",
+    )
+    land_pages(pages, path)
+    assert len(spark.read.parquet(path).inputFiles()) == 3
+    assert {row.page: row.body for row in read_landed(spark, path).collect()} == {n: f"[{n}]" for n in range(1, 251)}
