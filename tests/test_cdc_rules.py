@@ -137,3 +137,11 @@ def test_key_acceptance(spark):
     assert accepted == {K[0]: 2, K[2]: 1}
     reasons = sorted((r["page"], r["position"], r["reason"]) for r in rejected_records(records).collect())
     assert reasons == [(1, 1, "conflict"), (1, 2, "null"), (1, 3, "malformed"), (2, 1, "conflict")]
+
+
+def test_a_merge_passes_over_the_rows_of_a_key_only_a_few_times(spark):
+    state = spark.createDataFrame([], STATE_SCHEMA)
+    runs = spark.createDataFrame([], "feed_id long, run_id string, run_ts timestamp_ntz")
+    snapshot = state.select("*", F.lit("").alias("run_id"), F.lit(None).cast("timestamp_ntz").alias("run_ts"))
+    plan = cdc.classified(snapshot, state, runs)._jdf.queryExecution().analyzed().toString()
+    assert 0 < sum(line.lstrip(" :+-").startswith("Window [") for line in plan.splitlines()) <= 3
