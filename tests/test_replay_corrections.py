@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from tidemark.operators import gaps
 from tidemark.operators.replay import Replay
 from tidemark.plans import replay_queries
 from tidemark.schema import DOUBLE_COLUMNS, RECORD_FIELDS, STATE_COLUMNS, STATE_SCHEMA
@@ -133,3 +134,11 @@ def test_late_pages_correct_the_merged_state(spark):
     same = {(feed, key(n)) for feed in (1, 3) for n in (1, 2)}
     assert live(2) == same | {(2, key(1)), (2, key(2))}
     assert live(None) == same | {(2, key(n)) for n in (1, 3, 5)} | {(4, key(1)), (4, key(2))}
+
+
+def test_only_bodies_of_pages_without_records_are_read_again(spark, monkeypatch):
+    read, contents = [], gaps.page_contents
+    monkeypatch.setattr(gaps, "page_contents", lambda pages: read.extend(row.page for row in pages.collect()) or contents(pages))
+    root = feed_folder(spark, [(1, 1, 0)], {(1, 1): (6, [[record(1), record(2)], "<html>", []])})
+    replay_queries.gap_safe_replay(spark, root)
+    assert sorted(read) == [2, 3]

@@ -10,24 +10,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.snapshot import accept_keys
-from tidemark.sources.bronze import PAGE_KEYS, RUN_KEYS
+from tidemark.session import stored
+from tidemark.sources.bronze import PAGE_KEYS, RUN_KEYS, counted_pages
 from tidemark.sources.page_json import page_contents
 
 
-def lost_pages(runs: DataFrame, pages: DataFrame, totals: DataFrame) -> DataFrame:
+def unread_pages(raw_pages: DataFrame, landed: DataFrame, records: DataFrame) -> DataFrame:
+    """``(feed_id, run_id, page)`` of the ``landed`` pages whose counted body is no JSON array.
+
+    A page that gave ``records`` is one, so only the bodies of the others, few in a sound feed, are looked at.
+    """
+    spark = raw_pages.sparkSession
+    silent = stored(spark, landed.join(records.select(*PAGE_KEYS), PAGE_KEYS, "left_anti"), "pages-without-records")
+    bodies = counted_pages(raw_pages.join(silent, PAGE_KEYS, "left_semi")).select(*PAGE_KEYS, "body")
+    return page_contents(bodies).where(~F.col("is_array")).select(*PAGE_KEYS)
+
+
+def lost_pages(runs: DataFrame, landed: DataFrame, unread: DataFrame, totals: DataFrame) -> DataFrame:
     """``(feed_id, run_id, page)`` of the pages of ``runs`` that are due or landed, but aren't a JSON array.
 
-    ``pages`` are counted pages, and ``totals`` says how many each run should have. Where a run's metadata
-    doesn't tell, the page after the last landed one is due, as nobody knows whether the run ended there.
+    ``landed`` names each landed page once, ``unread`` those of them that are no array, and ``totals`` says how many
+    each run should have. Where a run's metadata doesn't tell, the page after the last landed one is due, as nobody
+    knows whether the run ended there.
     """
-    landed = page_contents(pages.select(*PAGE_KEYS, "body"))
     last = landed.groupBy(*RUN_KEYS).agg(F.max("page").alias("last"))
     known = F.col("usable") & (F.col("pages") > 0)
     due = F.when(known, F.sequence(F.lit(1), F.col("pages"))).otherwise(F.array(F.coalesce("last", F.lit(0)) + 1))
     planned = runs.select(*RUN_KEYS).join(totals, RUN_KEYS, "left").join(last, RUN_KEYS, "left")
     wanted = planned.select(*RUN_KEYS, F.explode(due).alias("page"))
-    unread = landed.where(~F.col("is_array")).select(*PAGE_KEYS)
-    return wanted.join(landed.select(*PAGE_KEYS), PAGE_KEYS, "left_anti").unionByName(unread)
+    return wanted.join(landed, PAGE_KEYS, "left_anti").unionByName(unread)
 
 
 def key_gaps(lost: DataFrame, records: DataFrame) -> DataFrame:
