@@ -142,3 +142,11 @@ def test_only_bodies_of_pages_without_records_are_read_again(spark, monkeypatch)
     root = feed_folder(spark, [(1, 1, 0)], {(1, 1): (6, [[record(1), record(2)], "<html>", []])})
     replay_queries.gap_safe_replay(spark, root)
     assert sorted(read) == [2, 3]
+
+
+def test_histories_are_read_from_columns_with_values_of_changes_only(spark):
+    root = feed_folder(spark, [(1, 1, 0)], {(1, 1): (1, [[record(1)]]), (1, 2): (1, [[record(1, "new")]])})
+    h = replay_queries.history_of(spark, root)
+    assert [(row.run_seq, row.change_type, row.v.name) for row in h.events.collect()] == [(2, "update", "new")]
+    stored = spark.read.parquet(*h.presence.inputFiles())
+    assert stored.where("v is not null or after is not null").count() == 1
