@@ -7,7 +7,7 @@ import pytest
 
 from tidemark.operators import gaps
 from tidemark.operators.replay import Replay
-from tidemark.plans import replay_queries
+from tidemark.plans import jobs, replay_queries
 from tidemark.schema import DOUBLE_COLUMNS, RECORD_FIELDS, STATE_COLUMNS, STATE_SCHEMA
 from tidemark.session import scratch_path
 from tidemark.sources import store
@@ -150,3 +150,10 @@ def test_histories_are_read_from_columns_with_values_of_changes_only(spark):
     assert [(row.run_seq, row.change_type, row.v.name) for row in h.events.collect()] == [(2, "update", "new")]
     stored = spark.read.parquet(*h.presence.inputFiles())
     assert stored.where("v is not null or after is not null").count() == 1
+
+
+def test_daily_report_reads_no_page_twice(spark):
+    root = feed_folder(spark, [(1, 1, 0)], {(1, 1): (1, [[record(1), record(2)]])})
+    report = jobs.feed_daily_report(spark, root)
+    assert [(row.records, row.complete, row.changes) for row in report.collect()] == [(2, True, 1)]
+    assert not [name for name in report.inputFiles() if "raw_pages" in name]
