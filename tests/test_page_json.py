@@ -1,8 +1,10 @@
 """Page bodies read strictly, with the rows that each must give. All bodies are made up for the test."""
 
+import weakref
+
 from tidemark.operators import contracts, ingest
 from tidemark.sources.bronze import page_records, typed_records
-from tidemark.sources.page_json import read_body
+from tidemark.sources.page_json import count_objects, read_body
 
 # Each body with the ids of its records.
 BODIES = {
@@ -56,3 +58,18 @@ def test_profile_keeps_types_beside_a_repeated_name(spark):
         ("Added", "array", 2), ("id", "string", 4), ("latitude", "decimal", 2), ("latitude", "integer", 2),
         ("o", "object", 2), ("open", "boolean", 2), ("phone", "integer", 2), ("phone", "null", 2),
     ]
+
+
+def test_bodies_are_counted_one_at_a_time():
+    class Body(str):
+        """Text that can be watched."""
+
+    class Value:
+        def as_py(self):
+            assert sum(seen() is not None for seen in made) <= 1
+            body = Body('[{"id": "made up"}, 1]')
+            made.append(weakref.ref(body))
+            return body
+
+    made = []
+    assert count_objects([Value() for _ in range(5)]) == ([False] * 5, [1] * 5)
