@@ -28,7 +28,7 @@ from tidemark.sources.paged import FetchError, fetch_with_retry, http_get
 
 RESPONSE_SCHEMA = (
     "feed_id long, run_id string, page int, requested_at timestamp_ntz, landed_at timestamp_ntz, "
-    "body string, attempts int, error string"
+    "body string, attempts int, error string, status int"
 )
 PAGES_A_ROUND = 100
 
@@ -77,7 +77,7 @@ Answer = Callable[[dict, Pace], tuple[int, str]]
 
 
 def fetch(requests: DataFrame, answer: Answer = over_http, pace: Pace = Pace()) -> DataFrame:
-    """The responses to ``requests``, with the attempts each took and the last error of a failed one.
+    """The responses to ``requests``, with their status, the attempts each took and the last error of a failed one.
 
     Requests of a run that has ended are not made and give no row.
     """
@@ -91,12 +91,12 @@ def fetch(requests: DataFrame, answer: Answer = over_http, pace: Pace = Pace())
                     run, ended = (request["feed_id"], request["run_id"]), False
                 if ended:
                     continue
-                asked, body, error = _now(), None, None
+                asked, body, error, status = _now(), None, None, None
                 try:
-                    body, attempts, _ = fetch_with_retry(partial(answer, request, pace), pace.attempts, pace.retry_delay)
+                    body, attempts, status = fetch_with_retry(partial(answer, request, pace), pace.attempts, pace.retry_delay)
                 except FetchError as failure:
                     attempts, error = pace.attempts, str(failure)
-                responses.append((*run, request["page"], asked, _now(), body, attempts, error))
+                responses.append((*run, request["page"], asked, _now(), body, attempts, error, status))
                 ended = not body
                 if not ended:
                     time.sleep(pace.page_delay)
@@ -112,7 +112,7 @@ def _now() -> dt.datetime:
 
 
 def _responses(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.string(), pa.int32(), pa.timestamp("us"), pa.timestamp("us"), pa.string(), pa.int32(), pa.string()]
+    kinds = [pa.int64(), pa.string(), pa.int32(), pa.timestamp("us"), pa.timestamp("us"), pa.string(), pa.int32(), pa.string(), pa.int32()]
     names = [part.split()[0] for part in RESPONSE_SCHEMA.split(", ")]
     columns = zip(*rows) if rows else [[]] * len(names)
     return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], names)
@@ -125,7 +125,7 @@ def fetch_and_land(requests: DataFrame, pages_path: str, answer: Answer = over_h
     """
     spark = requests.sparkSession
     requests = stored(spark, requests.withColumn("round", F.floor(F.col("page") / PAGES_A_ROUND)), "requests")
-    outcomes = spark.createDataFrame([], f"{RESPONSE_SCHEMA}, is_text boolean").drop("requested_at", "landed_at", "body")
+    outcomes = spark.createDataFrame([], f"{RESPONSE_SCHEMA}, is_text boolean").drop("requested_at", "landed_at", "body", "status")
     # One row for each round of the longest run.
     for (number,) in sorted(requests.select("round").distinct().collect()):
         ended = outcomes.where("not is_text").select(*RUN_KEYS).distinct()
